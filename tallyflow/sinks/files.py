@@ -65,11 +65,20 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str =
      .option("compression", compression).csv(path))
 
 
+# Reading marks a bare empty field with this value, so only it becomes null and a
+# quoted empty field stays the empty string.
+_NULL_MARK = "\u0000"
+
+
 def read_delimited_files(spark: SparkSession, path: str, schema: StructType | str,
                          sep: str = ",") -> DataFrame:
-    """Read files written by :func:`write_delimited` with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).option("sep", sep).option("mode", "FAILFAST") \
-        .schema(schema).csv(path)
+    """Read files written by :func:`write_delimited` with a declared schema.
+
+    A bare empty field reads as null and a quoted empty field as ``""``.
+    """
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", _NULL_MARK)
+            .option("emptyValue", "").option("sep", sep).option("mode", "FAILFAST")
+            .schema(schema).csv(path))
 
 
 def write_run(df: DataFrame, path: str, by: Sequence[str] | str, run: str,
