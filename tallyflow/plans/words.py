@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions import split_fields
-from tallyflow.operators.extensions import count_with_mapper
+from tallyflow.operators.extensions import count_with_mapper, map_batches
 from tallyflow.operators.relational import explode_tokens, with_global_position
 from tallyflow.plans.tables import load
 
@@ -96,3 +96,39 @@ m AS (SELECT line, regexp_replace(line, ',+$', '') AS s FROM l),
 w AS (SELECT unnest(CASE WHEN line = '' THEN [''] WHEN s = '' THEN []::VARCHAR[]
              ELSE string_split(s, ',') END) AS word FROM m)
 SELECT word, count(*) AS count FROM w GROUP BY word"""
+
+
+# ---------------------------------------------------------------- per-partition batches
+
+def _adjacent_pairs(batches):
+    import pandas as pd
+    for batch in batches:
+        firsts, seconds = [], []
+        for words in batch["words"]:
+            if words is None:
+                continue
+            for a, b in zip(words[:-1], words[1:]):
+                firsts.append(a)
+                seconds.append(b)
+        yield pd.DataFrame({"first": firsts, "second": seconds})
+
+
+def word_pairs(lines: DataFrame, sep: str = ",", col: str = "line") -> DataFrame:
+    """Every pair of adjacent words of each line, computed per partition in Arrow batches.
+
+    The split is native; only the pairing runs in Python, one batch at a time.
+    """
+    words = lines.select(split_fields(F.col(col), sep).alias("words"))
+    return map_batches(words, _adjacent_pairs, "first string, second string")
+
+
+def run_partition_batch_transform(spark: SparkSession, folder: str) -> DataFrame:
+    return word_pairs(load(spark, folder, "text_lines"))
+
+
+WORD_PAIRS_SQL = rf"""
+WITH l AS (SELECT line, regexp_replace(line, ',+$', '') AS s FROM text_lines),
+w AS (SELECT CASE WHEN line = '' THEN [''] WHEN s = '' THEN []::VARCHAR[]
+             ELSE string_split(s, ',') END AS w FROM l),
+i AS (SELECT w, unnest(range(1, len(w))) AS k FROM w WHERE len(w) >= 2)
+SELECT w[k] AS first, w[k + 1] AS second FROM i"""
