@@ -71,14 +71,16 @@ _NULL_MARK = "\u0000"
 
 
 def read_delimited_files(spark: SparkSession, path: str, schema: StructType | str,
-                         sep: str = ",") -> DataFrame:
+                         sep: str = ",", multiline: bool = True) -> DataFrame:
     """Read files written by :func:`write_delimited` with a declared schema.
 
     A bare empty field reads as null and a quoted empty field as ``""``.
+    ``multiline`` lets quoted fields hold line breaks; it reads each file in
+    one task, which compressed files need anyway.
     """
     return (spark.read.options(**CSV_OPTIONS).option("nullValue", _NULL_MARK)
-            .option("emptyValue", "").option("sep", sep).option("mode", "FAILFAST")
-            .schema(schema).csv(path))
+            .option("emptyValue", "").option("multiLine", str(multiline).lower())
+            .option("sep", sep).option("mode", "FAILFAST").schema(schema).csv(path))
 
 
 def write_run(df: DataFrame, path: str, by: Sequence[str] | str, run: str,
