@@ -4,9 +4,10 @@ Records are JSON objects with ``hostname``, ``servicename``, ``time``,
 ``logtype`` and ``loginfo``. They arrive either as topic messages (binary key
 and value) or as a day-partitioned archive table of JSON text.
 
-Keyword rules are a small table. Every job that matches keywords checks the
-number of enabled keywords first and only then broadcasts them, so the
-per-record matching never shuffles the log data.
+Keyword rules are a small table. Every job that matches keywords counts the
+enabled keywords first and broadcasts them in chunks of a bounded size (one
+chunk for any realistic rule table), so the per-record matching never
+shuffles the log data and no broadcast grows without bound.
 
 Two alert semantics coexist on purpose:
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions import ALERT_LEVELS, contains_any, decode_payload, with_log_fields
+from tallyflow.operators.relational import with_global_position
 from tallyflow.plans.tables import load
 from tallyflow.sinks.metrics import metric_lines
 from tallyflow.sources.files import read_table
@@ -51,11 +53,46 @@ def alert_keywords(rules: DataFrame, max_keywords: int = MAX_KEYWORDS) -> DataFr
     return kw
 
 
+def keyword_chunks(rules: DataFrame, chunk_size: int = MAX_KEYWORDS) -> list[DataFrame]:
+    """Enabled, non-null keywords split into tables of at most ``chunk_size`` rows.
+
+    Each chunk is small enough to broadcast; together they hold every rule
+    row, so matching chunk by chunk is exact however long the rule list is.
+    """
+    kw = enabled_keywords(rules).where(F.col("keywords").isNotNull())
+    n = kw.count()
+    if n <= chunk_size:
+        return [kw]
+    chunks = -(-n // chunk_size)
+    # Positions in keyword order; equal keywords are interchangeable, so every
+    # chunk holds the same multiset of keywords each time it is evaluated.
+    numbered = with_global_position(kw, ["keywords"], "__pos") \
+        .withColumn("__chunk", F.floor((F.col("__pos") - 1) / chunk_size))
+    return [numbered.where(F.col("__chunk") == i).select("keywords") for i in range(chunks)]
+
+
 def keyword_array(keywords: DataFrame) -> DataFrame:
     """One row holding every keyword in an array column ``keywords``."""
     return keywords.agg(F.collect_list("keywords").alias("keywords"))
 
 
+def contains_any_keyword(logs: DataFrame, chunks: Sequence[DataFrame], text: str = "loginfo",
+                         out: str = "__hit") -> DataFrame:
+    """Add ``out``: whether ``text`` contains a keyword of any chunk (false for null text).
+
+    Each chunk is folded into a one-row array and broadcast; with no keyword at
+    all ``out`` is false and ``__has_keywords`` is false.
+    """
+    hit, has = F.lit(False), F.lit(False)
+    for i, chunk in enumerate(chunks):
+        name = f"__kws{i}"
+        logs = logs.crossJoin(F.broadcast(keyword_array(chunk)).withColumnRenamed("keywords", name))
+        hit = hit | contains_any(F.col(text), F.col(name))
+        has = has | (F.size(name) > 0)
+    logs = logs.withColumn(out, hit).withColumn("__has_keywords", has)
+    return logs.drop(*[f"__kws{i}" for i in range(len(chunks))])
+
+
 # ---------------------------------------------------------------- records
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -92,12 +129,21 @@ def warn_error_messages(archive: DataFrame, day: str | Sequence[str] | None = No
 
 
 def keyword_matches(archive: DataFrame, rules: DataFrame,
-                    day: str | Sequence[str] | None = None) -> DataFrame:
-    """One row per WARN or ERROR record and enabled rule row whose keyword it contains."""
+                    day: str | Sequence[str] | None = None,
+                    chunk_size: int = MAX_KEYWORDS) -> DataFrame:
+    """One row per WARN or ERROR record and enabled rule row whose keyword it contains.
+
+    A nested-loop join against each broadcast keyword chunk; the records are
+    never shuffled.
+    """
     records = warn_error_messages(archive, day).where(F.col("loginfo").isNotNull())
-    kw = F.broadcast(alert_keywords(rules))
-    return records.join(kw, records["loginfo"].contains(kw["keywords"])) \
-        .select("day", "loginfo", "keywords")
+    out = None
+    for chunk in keyword_chunks(rules, chunk_size):
+        kw = F.broadcast(chunk)
+        part = records.join(kw, records["loginfo"].contains(kw["keywords"])) \
+            .select("day", "loginfo", "keywords")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def daily_keyword_counts(archive: DataFrame, rules: DataFrame,
@@ -115,22 +161,23 @@ def level_counts(logs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return logs.groupBy(*keys, *LEVEL_KEYS).agg(F.count(F.lit(1)).alias("count"))
 
 
-def alert_counts(logs: DataFrame, keywords: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``keys``, host and service: records containing any keyword, zeros included.
+def alert_counts(logs: DataFrame, rules: DataFrame, keys: Sequence[str] = (),
+                 chunk_size: int = MAX_KEYWORDS) -> DataFrame:
+    """Per ``keys``, host and service: records containing any enabled keyword, zeros included.
 
-    ``keywords`` is the checked keyword table; it is folded into a one-row
-    array and broadcast. With no keyword there are no rows at all.
+    Keywords are broadcast in bounded chunks (see :func:`keyword_chunks`) and
+    every record is tested against all of them in one pass. With no enabled
+    keyword there are no rows at all.
     """
-    kw = F.broadcast(keyword_array(keywords)).withColumnRenamed("keywords", "__kws")
-    flagged = logs.crossJoin(kw).where(F.size("__kws") > 0)
-    hit = contains_any(F.col("loginfo"), F.col("__kws")).cast("long")
-    return (flagged.groupBy(*keys, *GROUP_KEYS).agg(F.sum(hit).alias("count"))
+    flagged = contains_any_keyword(logs, keyword_chunks(rules, chunk_size)) \
+        .where(F.col("__has_keywords"))
+    return (flagged.groupBy(*keys, *GROUP_KEYS).agg(F.sum(F.col("__hit").cast("long")).alias("count"))
             .select(*keys, *GROUP_KEYS, F.lit("alert").alias("logtype"), "count"))
 
 
-def monitor_counts(logs: DataFrame, keywords: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def monitor_counts(logs: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Level counts followed by alert counts, in one table of (host, service, logtype, count)."""
-    return level_counts(logs, keys).unionByName(alert_counts(logs, keywords, keys))
+    return level_counts(logs, keys).unionByName(alert_counts(logs, rules, keys))
 
 
 def archive_level_counts(archive: DataFrame) -> DataFrame:
@@ -140,10 +187,23 @@ def archive_level_counts(archive: DataFrame) -> DataFrame:
 
 def archive_daily_alerts(archive: DataFrame, rules: DataFrame) -> DataFrame:
     """Per day, host and service: records of any level containing an enabled keyword."""
-    counts = alert_counts(archive_records(archive), alert_keywords(rules), ["day"])
+    counts = alert_counts(archive_records(archive), rules, ["day"])
     return counts.select("day", "hostname", "servicename", F.col("count").alias("alerts"))
 
 
+# Levels that count as errors in the error-rate report.
+ERROR_LEVELS = ("ERROR", "FATAL")
+
+
+def error_rate_by_service(archive: DataFrame) -> DataFrame:
+    """Per landing day, host and service: records, ERROR/FATAL records and their share."""
+    recs = archive_records(archive)
+    is_error = F.col("logtype").isin(*ERROR_LEVELS).cast("long")
+    counts = recs.groupBy("day", *GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum(is_error), F.lit(0)).alias("errors"))
+    return counts.withColumn("error_rate", F.col("errors") / F.col("records"))
+
+
 # ---------------------------------------------------------------- runs over a data folder
 
 def run_enabled_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +233,10 @@ def run_archive_daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
                                 load(spark, folder, "alert_rules"))
 
 
+def run_error_rate_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    return error_rate_by_service(load(spark, folder, "role_log_archive"))
+
+
 def run_parse_role_logs(spark: SparkSession, folder: str) -> DataFrame:
     return parse_role_logs(load(spark, folder, "log_messages"))
 
@@ -184,7 +248,7 @@ def run_decode_message_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def run_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Level and alert counts of the whole message table as one batch of metric lines."""
     logs = parse_role_logs(load(spark, folder, "log_messages"))
-    counts = monitor_counts(logs, alert_keywords(load(spark, folder, "alert_rules")))
+    counts = monitor_counts(logs, load(spark, folder, "alert_rules"))
     return metric_lines(counts)
 
 
@@ -285,3 +349,9 @@ SELECT concat('logtype_count,host_service_logtype=', {_ESCAPED}, ' count=', CAST
   AS line FROM c"""
 
 MESSAGE_COUNT_SQL = "SELECT count(*) AS messages FROM log_messages"
+
+ERROR_RATE_BY_SERVICE_SQL = f"""WITH {_RECORDS}
+SELECT day, hostname, servicename, count(*) AS records,
+  count(*) FILTER (WHERE logtype IN ('ERROR', 'FATAL')) AS errors,
+  count(*) FILTER (WHERE logtype IN ('ERROR', 'FATAL')) / count(*) AS error_rate
+FROM rec GROUP BY day, hostname, servicename"""

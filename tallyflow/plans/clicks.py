@@ -174,6 +174,22 @@ def products_name_like(products: DataFrame, prefix: str = "Lo") -> DataFrame:
         .select("product_id", "product_name", "extend_info")
 
 
+def late_click_share(clicks: DataFrame) -> DataFrame:
+    """Per landing day, clicks and the share whose own action day is earlier.
+
+    ``action_time`` is ``yyyy-MM-dd HH:mm:ss`` (``/`` also accepted between
+    date parts); clicks without a readable time are counted but never late.
+    """
+    text = F.regexp_replace("action_time", "/", "-")
+    acted = F.to_date(F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+                             F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))))
+    landed = F.try_to_date(F.col("create_day"), "yyyy-MM-dd")
+    late = F.coalesce((acted < landed).cast("long"), F.lit(0))
+    counts = clicks.groupBy("create_day").agg(F.count(F.lit(1)).alias("clicks"),
+                                              F.sum(late).alias("late_clicks"))
+    return counts.withColumn("late_share", F.col("late_clicks") / F.col("clicks"))
+
+
 # ---------------------------------------------------------------- runs over a data folder
 
 def run_top_products_by_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,6 +242,10 @@ def run_city_product_click_counts(spark: SparkSession, folder: str) -> DataFrame
     return city_product_click_counts(load(spark, folder, "user_click"))
 
 
+def run_late_click_share(spark: SparkSession, folder: str) -> DataFrame:
+    return late_click_share(load(spark, folder, "user_click"))
+
+
 def run_products_name_like(spark: SparkSession, folder: str) -> DataFrame:
     return products_name_like(load(spark, folder, "product_info"))
 
@@ -330,3 +350,13 @@ PRODUCTS_NAME_LIKE_SQL = """
 SELECT product_id, product_name, extend_info FROM product_info
 WHERE starts_with(product_name, 'Lo')
 """
+
+LATE_CLICK_SHARE_SQL = r"""
+WITH t AS (SELECT create_day, replace(action_time, '/', '-') AS a FROM user_click),
+d AS (SELECT create_day, CASE WHEN regexp_full_match(a, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+        THEN CAST(try_strptime(a, '%Y-%m-%d %H:%M:%S') AS DATE) END AS acted,
+        CAST(try_strptime(create_day, '%Y-%m-%d') AS DATE) AS landed FROM t)
+SELECT create_day, count(*) AS clicks,
+  CAST(coalesce(sum(CASE WHEN acted < landed THEN 1 ELSE 0 END), 0) AS BIGINT) AS late_clicks,
+  coalesce(sum(CASE WHEN acted < landed THEN 1 ELSE 0 END), 0) / count(*) AS late_share
+FROM d GROUP BY create_day"""

@@ -74,6 +74,8 @@ CASES = {
     "archive_daily_alerts": (alerts.run_archive_daily_alerts, alerts.ARCHIVE_DAILY_ALERTS_SQL),
     "parse_role_logs": (alerts.run_parse_role_logs, alerts.PARSE_ROLE_LOGS_SQL),
     "metric_lines": (alerts.run_metric_lines, alerts.METRIC_LINES_SQL),
+    "error_rate_by_service": (alerts.run_error_rate_by_service, alerts.ERROR_RATE_BY_SERVICE_SQL),
+    "late_click_share": (clicks.run_late_click_share, clicks.LATE_CLICK_SHARE_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_ROOT, f))]

@@ -158,3 +158,23 @@ def test_filter_and_projection_helpers(spark):
     assert R.with_partition_id(df).columns[-1] == "partition_id"
     lines = spark.createDataFrame([("a\tb\tc\td",), ("a\tb\tc",), ("a\tb\tc\td\t",)], "l string")
     assert R.filter_field_count(lines, "l", "\t", 4).count() == 2
+
+
+def test_keyword_chunks_cover_every_rule_row(spark):
+    from tallyflow.plans.alerts import alert_counts, keyword_chunks, keyword_matches
+    # Rule rows and archive records made up for the test.
+    rules = spark.createDataFrame([(f"k{i % 7}", 1) for i in range(23)] + [(None, 1), ("x", 0)],
+                                  "keywords string, isenable int")
+    chunks = keyword_chunks(rules, chunk_size=5)
+    assert len(chunks) == 5
+    assert sorted(r[0] for c in chunks for r in c.collect()) == sorted(f"k{i % 7}" for i in range(23))
+    archive = spark.createDataFrame(
+        [('{"hostname":"h","servicename":"s","logtype":"WARN","loginfo":"k1 and k3"}', "d"),
+         ('{"hostname":"h","servicename":"s","logtype":"INFO","loginfo":"nothing"}', "d")],
+        "logjson string, day string")
+    small = keyword_matches(archive, rules, chunk_size=5).count()
+    large = keyword_matches(archive, rules, chunk_size=1000).count()
+    assert small == large == 7
+    from tallyflow.plans.alerts import archive_records
+    recs = archive_records(archive)
+    assert [tuple(r)[-1] for r in alert_counts(recs, rules, chunk_size=4).collect()] == [1]
