@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters the JVM's String.trim removes: every code point up to U+0020.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 _REGEX_SPECIALS = set("\\^$.|?*+()[]{}")
 
 # Integer text: optional sign, ASCII digits only.
@@ -44,10 +44,12 @@ def split_fields(col: Column | str, sep: str = "\t", limit: int = 0) -> Column:
     pattern = regex_literal(sep)
     if limit > 0:
         return F.split(c, pattern, limit)
+    # Only a line ending in the separator has trailing empty pieces; every
+    # other line (an empty one included) splits as it is.
     stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
-    return (F.when(c == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, pattern, -1)))
+    trailing = (F.when(stripped == "", F.array().cast("array<string>"))
+                .otherwise(F.split(stripped, pattern, -1)))
+    return F.when(c.endswith(sep), trailing).otherwise(F.split(c, pattern, -1))
 
 
 def field(fields: Column | str, position: int) -> Column:
@@ -62,7 +64,7 @@ def field_or_empty(fields: Column | str, position: int) -> Column:
 
 def jvm_trim(col: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020, as ``String.trim`` does."""
-    return F.regexp_replace(_col(col), _EDGE_BLANKS, "")
+    return F.btrim(_col(col), F.lit(_EDGE_CHARS))
 
 
 def parse_long(col: Column | str, trim: bool = True) -> Column:

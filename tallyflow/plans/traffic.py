@@ -55,10 +55,17 @@ def top_domains_by_traffic(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def resource_traffic(lines: DataFrame) -> DataFrame:
-    """Bytes and line count per (domain, resource) over lines with at least 4 fields."""
-    parsed = parse_access_lines(lines).where(F.col("n_fields") >= 4)
-    return parsed.groupBy("domain", "resource").agg(
-        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("hits"))
+    """Bytes and line count per (domain, resource) over lines with at least 4 fields.
+
+    A line has a resource exactly when it has 4 fields or more, so the short
+    lines form the null-resource group, dropped after aggregating. Keeping the
+    condition on the aggregate stops the optimizer from pushing it below the
+    parse, which would split every line once more.
+    """
+    totals = parse_access_lines(lines).groupBy("domain", "resource").agg(
+        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("hits"),
+        F.count("resource").alias("__with_resource"))
+    return totals.where(F.col("__with_resource") > 0).drop("__with_resource")
 
 
 def top_resources_per_domain(lines: DataFrame, n: int = 2) -> DataFrame:
@@ -70,13 +77,18 @@ def top_resources_per_domain(lines: DataFrame, n: int = 2) -> DataFrame:
 
 def domain_daily_traffic(lines: DataFrame) -> DataFrame:
     """Bytes and lines per domain and day of the logged time; lines without a valid
-    ``[yyyy-MM-dd HH:mm:ss]`` third field are skipped."""
-    parsed = parse_access_lines(lines).where(F.col("n_fields") >= 3)
+    ``[yyyy-MM-dd HH:mm:ss]`` third field are skipped.
+
+    Lines without a valid time form the null-day group of each domain, dropped
+    after aggregating (see :func:`resource_traffic` for why).
+    """
+    parsed = parse_access_lines(lines)
     ts = F.when(F.col("time_text").rlike(_TIME),
                 F.try_to_timestamp(strip_brackets("time_text"), F.lit("yyyy-MM-dd HH:mm:ss")))
-    dated = parsed.withColumn("day", F.to_date(ts)).where(F.col("day").isNotNull())
-    return dated.groupBy("domain", "day").agg(
-        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("lines"))
+    totals = parsed.withColumn("day", F.to_date(ts)).groupBy("domain", "day").agg(
+        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("lines"),
+        F.count("day").alias("__dated"))
+    return totals.where(F.col("__dated") > 0).drop("__dated")
 
 
 def validate_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
