@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyflow.functions.text import once_if
+
 # Top-level keys of a service-log record, in the order the producers write them.
 LOG_FIELDS = ("hostname", "servicename", "time", "logtype", "loginfo")
 # Log levels the alert jobs look at.
@@ -41,13 +43,18 @@ def parse_log_record(col: Column | str) -> Column:
 def with_log_fields(df: DataFrame, json_col: str, time_name: str = "time") -> DataFrame:
     """Keep rows whose ``json_col`` is a JSON object and add the five log fields.
 
-    ``time_name`` renames the record's ``time`` field.
+    ``time_name`` renames the record's ``time`` field. The text is parsed once
+    per row: the object test is a generator condition, not a filter that the
+    optimizer would push below the parse.
     """
     rec = "__record"
-    out = df.withColumn(rec, parse_log_record(json_col)).where(F.col(rec).isNotNull())
+    parsed = F.from_json(F.col(json_col), LOG_SCHEMA,
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    objects = df.select(*df.columns, parsed.alias(rec)).select(
+        *df.columns, once_if(F.col(rec), lambda r: r.isNotNull() & r[_CORRUPT].isNull()).alias(rec))
     fields = [F.col(f"{rec}.{name}").alias(time_name if name == "time" else name)
               for name in LOG_FIELDS]
-    return out.select(*[c for c in df.columns], *fields)
+    return objects.select(*df.columns, *fields)
 
 
 def contains_any(col: Column | str, keywords: Column) -> Column:

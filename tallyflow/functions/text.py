@@ -13,6 +13,8 @@ empty pieces stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,16 @@ def split_fields(col: Column | str, sep: str = "\t", limit: int = 0) -> Column:
     return F.when(c.endswith(sep), trailing).otherwise(F.split(c, pattern, -1))
 
 
+def once_if(value: Column, keep: Callable[[Column], Column] | None = None) -> Column:
+    """Generator: ``value`` once when ``keep(value)`` holds (default: not null), else no row.
+
+    Used in a ``select`` in place of a ``where`` after an expensive parse: the
+    optimizer cannot push a condition below a generator, so the parse is not
+    repeated inside a pushed-down filter.
+    """
+    return F.explode(F.filter(F.array(value), keep or (lambda x: x.isNotNull())))
+
+
 def field(fields: Column | str, position: int) -> Column:
     """The field at 1-based ``position``, or null when the array is shorter."""
     return F.get(_col(fields), position - 1)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.functions import field, field_or_empty, parse_long, salt, split_fields, text_before
+from tallyflow.functions import (
+    field, field_or_empty, once_if, parse_long, salt, split_fields, text_before)
 from tallyflow.operators.extensions import (
     mergeable_average, register_char_length, register_partial_mean)
 from tallyflow.operators.relational import (
@@ -127,10 +128,10 @@ def read_top_paid(spark: SparkSession, path: str) -> DataFrame:
 
 def hire_year_lines(lines: DataFrame) -> DataFrame:
     """Raw lines with at least 5 fields and a non-empty hire year (text before ``-``)."""
-    f = split_fields(F.col("line"), "\t")
-    year = text_before(field(f, 5), "-")
-    return lines.select(year.alias("year"), "line") \
-        .where((F.size(f) >= 5) & (F.col("year") != ""))
+    split = lines.select("line", split_fields(F.col("line"), "\t").alias("__f"))
+    row = F.struct(text_before(field("__f", 5), "-").alias("year"), F.col("line"))
+    keep = (F.size("__f") >= 5) & (text_before(field("__f", 5), "-") != "")
+    return split.select(once_if(row, lambda _: keep).alias("r")).select("r.year", "r.line")
 
 
 def export_delimited_staff(staff: DataFrame, path: str, files: int = 4,

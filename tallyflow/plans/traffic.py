@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from tallyflow.functions import field, number_or_default, parse_long, split_fields, strip_brackets
+from tallyflow.functions import (
+    field, number_or_default, once_if, parse_long, split_fields, strip_brackets)
 from tallyflow.operators.relational import top_k, top_n_per_group, with_global_position
 from tallyflow.plans.tables import load
 from tallyflow.session import scratch_dir
@@ -25,9 +26,11 @@ _TIME = r"^\[\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\]$"
 def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Fields of each line: ``n_fields``, ``domain``, ``bytes_text``, ``bytes`` (0 when
     bad), ``time_text``, ``resource``. A line without fields has the empty domain."""
-    f = split_fields(F.col(line_col), "\t")
-    return lines.select(
-        F.col(line_col).alias("line"),
+    split = lines.select(F.col(line_col).alias("line"),
+                         split_fields(F.col(line_col), "\t").alias("__f"))
+    f = F.col("__f")
+    return split.select(
+        "line",
         F.size(f).alias("n_fields"),
         F.coalesce(field(f, 1), F.lit("")).alias("domain"),
         field(f, 2).alias("bytes_text"),
@@ -98,10 +101,11 @@ def validate_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     without its brackets and ``resource``.
     """
     parsed = parse_access_lines(lines)
-    valid = parsed.where(F.col("n_fields") == 4).select(
-        "domain", parse_long("bytes_text").alias("bytes"),
-        strip_brackets("time_text").alias("time"), "resource")
-    rejected = parsed.where(F.col("n_fields") != 4).select("line")
+    record = F.struct(F.col("domain"), parse_long("bytes_text").alias("bytes"),
+                      strip_brackets("time_text").alias("time"), F.col("resource"))
+    four = F.col("n_fields") == 4
+    valid = parsed.select(once_if(record, lambda _: four).alias("r")).select("r.*")
+    rejected = parsed.select(once_if(F.col("line"), lambda _: ~four).alias("line"))
     return valid, rejected
 
 

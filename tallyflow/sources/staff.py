@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions import (
-    date_parts, field, field_or_empty, number_or_default, parse_double, parse_int,
+    date_parts, field, field_or_empty, number_or_default, once_if, parse_double, parse_int,
     split_fields, text_before)
 from tallyflow.sources.files import read_lines
 
@@ -52,9 +52,10 @@ REJECT_REASONS = ("fields", "empno", "hiredate", "mgr", "sal", "comm", "deptno")
 
 def parse_staff_lenient(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lenient staff records, one per input line (header and empty lines included)."""
-    f = split_fields(F.col(line_col), "\t")
+    split = lines.select(split_fields(F.col(line_col), "\t").alias("__f"))
+    f = F.col("__f")
     birth = field_or_empty(f, 5)
-    return lines.select(
+    return split.select(
         number_or_default(field_or_empty(f, 1), "int", 0).alias("empno"),
         field_or_empty(f, 2).alias("name"),
         field_or_empty(f, 3).alias("position"),
@@ -67,9 +68,13 @@ def parse_staff_lenient(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def _strict_checks(line: Column) -> tuple[dict[str, Column], dict[str, Column]]:
+def _strict_fields(lines: DataFrame, line_col: str) -> DataFrame:
+    return lines.select(F.col(line_col).alias("line"),
+                        split_fields(F.col(line_col), "\t", limit=8).alias("__f"))
+
+
+def _strict_checks(f: Column) -> tuple[dict[str, Column], dict[str, Column]]:
     """Parsed strict values and one validity flag per check, keyed by reason."""
-    f = split_fields(line, "\t", limit=8)
     empno = parse_int(field(f, 1), trim=False)
     mgr = parse_int(field(f, 4), trim=False)
     dept = parse_int(field(f, 8), trim=False)
@@ -89,7 +94,7 @@ def _strict_checks(line: Column) -> tuple[dict[str, Column], dict[str, Column]]:
 
 def parse_staff_strict(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Strict staff records; an unparseable line gives the sentinel row."""
-    values, ok = _strict_checks(F.col(line_col))
+    values, ok = _strict_checks(F.col("__f"))
     valid = F.lit(True)
     for reason in REJECT_REASONS:
         valid = valid & F.coalesce(ok[reason], F.lit(False))
@@ -97,19 +102,18 @@ def parse_staff_strict(lines: DataFrame, line_col: str = "line") -> DataFrame:
     for fld, default in zip(STRICT_SCHEMA.fields, SENTINEL):
         cols.append(F.when(valid, values[fld.name]).otherwise(F.lit(default))
                     .cast(fld.dataType).alias(fld.name))
-    return lines.select(*cols)
+    return _strict_fields(lines, line_col).select(*cols)
 
 
 def staff_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines the strict reader rejects, with the first failing check as ``reason``."""
-    _, ok = _strict_checks(F.col(line_col))
+    _, ok = _strict_checks(F.col("__f"))
     reason = None
     for name in reversed(REJECT_REASONS):
         failed = ~F.coalesce(ok[name], F.lit(False))
         reason = F.when(failed, F.lit(name)) if reason is None \
             else F.when(failed, F.lit(name)).otherwise(reason)
-    return lines.select(F.col(line_col).alias("line"), reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    return _strict_fields(lines, line_col).select("line", once_if(reason).alias("reason"))
 
 
 def read_staff_lenient(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
