@@ -57,6 +57,28 @@ def with_log_fields(df: DataFrame, json_col: str, time_name: str = "time") -> Da
     return objects.select(*df.columns, *fields)
 
 
+def json_fields(col: Column | str, *names: str) -> Column:
+    """Generator of top-level JSON keys as string columns (``json_tuple``), one per name.
+
+    Use in a ``select``: ``df.select(json_fields("logjson", "a", "b").alias("a", "b"))``.
+    Every field is null when the text is not a JSON object.
+    """
+    return F.json_tuple(_col(col), *names)
+
+
+def filter_levels(df: DataFrame, col: str = "logtype", levels=ALERT_LEVELS,
+                  raw: bool = False) -> DataFrame:
+    """Rows whose level is one of ``levels``; with ``raw`` the column is raw text and any
+    level name occurring in it is enough."""
+    c = F.col(col)
+    if not raw:
+        return df.where(c.isin(*levels))
+    cond = F.lit(False)
+    for level in levels:
+        cond = cond | c.contains(level)
+    return df.where(cond)
+
+
 def contains_any(col: Column | str, keywords: Column) -> Column:
     """True when any element of the array ``keywords`` is a literal substring.
 

@@ -121,9 +121,14 @@ def list_per_key(df: DataFrame, keys: Sequence[str], value: str, out: str,
 
     Rows are first counted per ``(key, value)`` so the shuffle and the grouping
     memory scale with the number of distinct values, not with the rows; the
-    list is expanded from those counts only in the final projection.
+    list is expanded from those counts only in the final projection. Without
+    ``nulls_kept`` null values are left out (their key still gets a row).
     """
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    if not nulls_kept:
+        df = df.withColumn("__n", F.when(F.col(value).isNotNull(), F.lit(1)).otherwise(F.lit(0)))
+        counted = df.groupBy(*keys, value).agg(F.sum("__n").alias("__n"))
+    else:
+        counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
     pairs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"),
                                                  F.col("__n").alias("n"))))
     return (counted.groupBy(*keys).agg(pairs.alias("__pairs"))
@@ -146,6 +151,19 @@ def rows_per_key(df: DataFrame, keys: Sequence[str], fields: Sequence[str], out:
                 .alias(out)))
 
 
+def group_values(df: DataFrame, key: str | Sequence[str], value: str, out: str = "values",
+                 ) -> DataFrame:
+    """``groupByKey``: every value per key, sorted, duplicates and nulls kept."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return list_per_key(df.select(*keys, value), keys, value, out, nulls_kept=True)
+
+
+def group_rows(df: DataFrame, key_expr: Column, key: str = "key", out: str = "rows") -> DataFrame:
+    """Whole rows grouped by a computed key, as sorted lists of row structs."""
+    fields = list(df.columns)
+    return rows_per_key(df.withColumn(key, key_expr), [key], fields, out)
+
+
 def cogroup(a: DataFrame, b: DataFrame, key: str, a_value: str, b_value: str,
             a_out: str, b_out: str, a_nulls: bool = True, b_nulls: bool = True) -> DataFrame:
     """Every key of either side with both sorted value lists; a missing side is ``[]``.

@@ -128,6 +128,24 @@ def warn_error_messages(archive: DataFrame, day: str | Sequence[str] | None = No
         .select("day", "logtype", "loginfo")
 
 
+def match_keywords(texts: DataFrame, keywords: DataFrame, text: str = "loginfo",
+                   keyword: str = "keywords", chunk_size: int = MAX_KEYWORDS) -> DataFrame:
+    """One row per text row and keyword row where the text contains the keyword.
+
+    A theta join: the keyword table is broadcast in bounded chunks and each
+    chunk is matched with a nested-loop join, so the texts are never shuffled.
+    A null text or keyword matches nothing; an empty keyword matches any text.
+    """
+    kw = keywords.select(F.col(keyword).alias("keywords")).where(F.col("keywords").isNotNull())
+    rules = kw.withColumn("isenable", F.lit(1))
+    out = None
+    for chunk in keyword_chunks(rules, chunk_size):
+        b = F.broadcast(chunk.withColumnRenamed("keywords", "__kw"))
+        part = texts.join(b, texts[text].contains(b["__kw"])).withColumnRenamed("__kw", keyword)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def keyword_matches(archive: DataFrame, rules: DataFrame,
                     day: str | Sequence[str] | None = None,
                     chunk_size: int = MAX_KEYWORDS) -> DataFrame:

@@ -21,10 +21,11 @@ from tallyflow.plans.tables import load
 MIN_CODE_LENGTH = 6
 
 
-def clean_tender_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """(lot, company) from each distinct raw line longer than 10 characters."""
+def clean_tender_pairs(lines: DataFrame, line_col: str = "line", min_length: int = 11,
+                       ) -> DataFrame:
+    """(lot, company) from each distinct raw line of at least ``min_length`` characters."""
     distinct = lines.select(F.col(line_col).alias("line")).distinct() \
-        .where(F.length("line") > 10)
+        .where(F.length("line") >= min_length)
     f = split_fields(F.col("line"), "\t")
     return distinct.select(field(f, 1).alias("lot"), field_or_empty(f, 2).alias("company"))
 

@@ -5,10 +5,10 @@ from tallyflow.sinks.files import (
     write_run, write_text_lines)
 from tallyflow.sinks.jdbc import (
     append_jdbc, jvm_statement_executor, merge_statement, upsert_jdbc, write_jdbc)
-from tallyflow.sinks.metrics import metric_lines, send_lines
+from tallyflow.sinks.metrics import metric_lines, send_lines, write_metric_lines
 
 __all__ = [
     "append_jdbc", "jvm_statement_executor", "merge_statement", "metric_lines", "preview",
     "read_delimited_files", "read_split", "send_lines", "split_by_key", "upsert_jdbc",
-    "write_delimited", "write_jdbc", "write_partitioned", "write_run", "write_text_lines",
+    "write_delimited", "write_jdbc", "write_metric_lines", "write_partitioned", "write_run", "write_text_lines",
 ]

@@ -1,5 +1,6 @@
 """Readers: text lines, whole files, JSON, catalog and Parquet tables, JDBC, staff records."""
 
+from tallyflow.sources.delimited import POLICIES, from_rows, parse_delimited, read_delimited
 from tallyflow.sources.files import read_json, read_lines, read_table, read_whole_text
 from tallyflow.sources.jdbc import key_bounds, read_enabled_keywords_jdbc, read_jdbc
 from tallyflow.sources.staff import (
@@ -7,7 +8,7 @@ from tallyflow.sources.staff import (
     read_staff_lenient, read_staff_strict, staff_rejects)
 
 __all__ = [
-    "LENIENT_SCHEMA", "SENTINEL", "STRICT_SCHEMA", "key_bounds", "parse_staff_lenient",
+    "LENIENT_SCHEMA", "POLICIES", "SENTINEL", "from_rows", "parse_delimited", "read_delimited", "STRICT_SCHEMA", "key_bounds", "parse_staff_lenient",
     "parse_staff_strict", "read_enabled_keywords_jdbc", "read_jdbc", "read_json", "read_lines",
     "read_staff_lenient", "read_staff_strict", "read_table", "read_whole_text", "staff_rejects",
 ]

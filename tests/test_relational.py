@@ -178,3 +178,27 @@ def test_keyword_chunks_cover_every_rule_row(spark):
     from tallyflow.plans.alerts import archive_records
     recs = archive_records(archive)
     assert [tuple(r)[-1] for r in alert_counts(recs, rules, chunk_size=4).collect()] == [1]
+
+
+def test_group_rows_values_json_levels_and_keyword_join(spark):
+    from tallyflow.functions import filter_levels, json_fields
+    from tallyflow.plans.alerts import match_keywords
+    df = ints(spark, [1, 2, 3, 4, 5, None])
+    rows = {r[0]: [x[0] for x in r[1]] for r in
+            R.group_rows(df, F.pmod("v", F.lit(2))).collect()}
+    assert rows == {0: [2, 4], 1: [1, 3, 5], None: [None]}
+    kv = spark.createDataFrame([("a", 2), ("a", None), ("b", 1), ("a", 2)], "k string, v int")
+    assert {r[0]: r[1] for r in R.group_values(kv, "k", "v").collect()} == \
+        {"a": [None, 2, 2], "b": [1]}
+    # Log lines made up for the test.
+    logs = spark.createDataFrame([('{"logtype":"WARN","loginfo":"disk full"}',),
+                                  ('{"logtype":"INFO"}',), ("not json",)], "j string")
+    got = logs.select(json_fields("j", "logtype", "loginfo").alias("logtype", "loginfo"))
+    assert [tuple(r) for r in got.collect()] == [("WARN", "disk full"), ("INFO", None),
+                                                 (None, None)]
+    assert filter_levels(got).count() == 1
+    assert filter_levels(logs, "j", raw=True).count() == 1
+    kws = spark.createDataFrame([("disk",), ("",), (None,), ("full",)], "keywords string")
+    pairs = sorted(r["keywords"] for r in match_keywords(got.where("loginfo IS NOT NULL"), kws)
+                   .collect())
+    assert pairs == ["", "disk", "full"]

@@ -108,3 +108,25 @@ def test_day_filter_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(day" in plan and "= 2026-03-02)]" in plan
     assert df.count() == 1
     assert df.select(F.col("day")).first()[0] == "2026-03-02"
+
+
+def test_bad_record_policies(spark):
+    from pyspark.sql import types as T
+    from tallyflow.sources import parse_delimited
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
+                           T.StructField("amount", T.DoubleType())])
+    # Delimited lines made up for the test: good, bad number, missing field.
+    lines = spark.createDataFrame([("1,a,2.5",), ("2,b,12'",), ("3",)], "line string")
+
+    def rows(policy):
+        return [tuple(r) for r in parse_delimited(lines, schema, ",", policy).collect()]
+    assert rows("default") == [(1, "a", 2.5), (2, "b", 0.0), (3, "", 0.0)]
+    assert rows("null") == [(1, "a", 2.5), (2, "b", None), (3, None, None)]
+    assert rows("sentinel") == [(1, "a", 2.5), (-1, "", 0.0), (-1, "", 0.0)]
+    assert rows("drop") == [(1, "a", 2.5)]
+    import pytest
+    with pytest.raises(Exception, match="bad or missing field amount"):
+        parse_delimited(lines, schema, ",", "fail").collect()
+    from tallyflow.sources import from_rows
+    assert from_rows(spark, 5).count() == 5
+    assert from_rows(spark, [(1, "x")], "a int, b string").first()["b"] == "x"
