@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import DATA_ROOT, assert_same_bag, duck_rows
-from tallyflow.plans import alerts, clicks, staff, tenders, traffic, words
+from tallyflow.plans import alerts, clicks, regions, staff, tenders, traffic, words
 
 CASES = {
     "top_products_by_area": (clicks.run_top_products_by_area, clicks.TOP_PRODUCTS_BY_AREA_SQL),
@@ -76,6 +76,7 @@ CASES = {
     "metric_lines": (alerts.run_metric_lines, alerts.METRIC_LINES_SQL),
     "error_rate_by_service": (alerts.run_error_rate_by_service, alerts.ERROR_RATE_BY_SERVICE_SQL),
     "late_click_share": (clicks.run_late_click_share, clicks.LATE_CLICK_SHARE_SQL),
+    "nation_fold_concat": (regions.run_nation_fold_concat, regions.NATION_FOLD_CONCAT_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_ROOT, f))]
