@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions import field, field_or_empty, split_fields
+from tallyflow.functions import field, field_or_empty, parse_double, split_fields
 from tallyflow.operators.relational import list_per_key, top_k
 from tallyflow.plans.tables import load
 
@@ -91,6 +91,25 @@ def awards_without_bids(bids: DataFrame, awards: DataFrame) -> DataFrame:
     return awards.join(bids.select("lot").distinct(), "lot", "left_anti").select("lot", "company")
 
 
+def lot_bid_amounts(lines: DataFrame, line_col: str = "line", min_length: int = 11) -> DataFrame:
+    """Per lot, the bids carrying a numeric amount: how many, the lowest, the highest and
+    the spread (highest over lowest, null unless the lowest is positive).
+
+    Bids are the distinct raw lines kept by :func:`clean_tender_pairs`; the
+    amount is the trimmed third field read as a decimal number. Identical
+    amounts from a cover bidder narrow the spread, a classic bid-rigging sign.
+    """
+    distinct = lines.select(F.col(line_col).alias("line")).distinct() \
+        .where(F.length("line") >= min_length)
+    f = split_fields(F.col("line"), "\t")
+    bids = distinct.select(field(f, 1).alias("lot"), parse_double(field(f, 3)).alias("amount"))
+    stats = bids.groupBy("lot").agg(
+        F.count("amount").alias("priced_bids"), F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"))
+    return stats.where(F.col("priced_bids") > 0).withColumn(
+        "spread", F.when(F.col("min_amount") > 0, F.col("max_amount") / F.col("min_amount")))
+
+
 # ---------------------------------------------------------------- runs over a data folder
 
 def _pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -98,6 +117,10 @@ def _pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
             clean_tender_pairs(load(spark, folder, "tender_awards")))
 
 
+def run_lot_bid_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return lot_bid_amounts(load(spark, folder, "tender_bids"))
+
+
 def run_clean_tender_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return clean_tender_pairs(load(spark, folder, "tender_bids"))
 
@@ -183,3 +206,14 @@ UNION ALL SELECT lot, company, 'award' FROM awards"""
 
 AWARDS_WITHOUT_BIDS_SQL = f"""WITH {_BOTH}
 SELECT lot, company FROM awards a WHERE NOT EXISTS (SELECT 1 FROM bids b WHERE b.lot = a.lot)"""
+
+LOT_BID_AMOUNTS_SQL = r"""
+WITH d AS (SELECT DISTINCT line FROM tender_bids),
+s AS (SELECT line, regexp_replace(line, '\t+$', '') AS s FROM d WHERE length(line) > 10),
+f AS (SELECT CASE WHEN s = '' THEN [] ELSE string_split(s, chr(9)) END AS f FROM s),
+a AS (SELECT f[1] AS lot, regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM f),
+v AS (SELECT lot, CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        THEN TRY_CAST(t AS DOUBLE) END AS amount FROM a)
+SELECT lot, count(amount) AS priced_bids, min(amount) AS min_amount, max(amount) AS max_amount,
+  CASE WHEN min(amount) > 0 THEN max(amount) / min(amount) END AS spread
+FROM v GROUP BY lot HAVING count(amount) > 0"""

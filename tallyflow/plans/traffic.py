@@ -94,6 +94,18 @@ def domain_daily_traffic(lines: DataFrame) -> DataFrame:
     return totals.where(F.col("__dated") > 0).drop("__dated")
 
 
+def domain_hourly_traffic(lines: DataFrame) -> DataFrame:
+    """Bytes and lines per domain and hour of day (0-23) of the logged time, over lines
+    with a valid ``[yyyy-MM-dd HH:mm:ss]`` third field: the daily load profile."""
+    parsed = parse_access_lines(lines)
+    ts = F.when(F.col("time_text").rlike(_TIME),
+                F.try_to_timestamp(strip_brackets("time_text"), F.lit("yyyy-MM-dd HH:mm:ss")))
+    totals = parsed.withColumn("hour", F.hour(ts)).groupBy("domain", "hour").agg(
+        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("lines"),
+        F.count("hour").alias("__timed"))
+    return totals.where(F.col("__timed") > 0).drop("__timed")
+
+
 def validate_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into well-formed four-field records and rejected raw lines.
 
@@ -145,6 +157,10 @@ def run_domain_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return domain_daily_traffic(load(spark, folder, "access_lines"))
 
 
+def run_domain_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return domain_hourly_traffic(load(spark, folder, "access_lines"))
+
+
 def run_access_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Land valid records and quarantined lines in a scratch folder; return the records."""
     out = scratch_dir(spark, "access-lines")
@@ -209,3 +225,11 @@ SELECT domain, CASE WHEN regexp_full_match(b, '[+-]?[0-9]+') THEN TRY_CAST(b AS
        AS time, resource
 FROM q WHERE n = 4
 """
+
+DOMAIN_HOURLY_TRAFFIC_SQL = f"""
+WITH {_FIELDS},
+d AS (SELECT *, TRY_STRPTIME(t, '[%Y-%m-%d %H:%M:%S]') AS ts FROM q
+      WHERE n >= 3 AND regexp_full_match(t, '\\[\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\]'))
+SELECT domain, CAST(hour(ts) AS INTEGER) AS hour, CAST(sum(bytes) AS BIGINT) AS bytes,
+  count(*) AS lines FROM d WHERE ts IS NOT NULL GROUP BY domain, hour(ts)
+"""

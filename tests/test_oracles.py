@@ -77,6 +77,9 @@ CASES = {
     "error_rate_by_service": (alerts.run_error_rate_by_service, alerts.ERROR_RATE_BY_SERVICE_SQL),
     "late_click_share": (clicks.run_late_click_share, clicks.LATE_CLICK_SHARE_SQL),
     "nation_fold_concat": (regions.run_nation_fold_concat, regions.NATION_FOLD_CONCAT_SQL),
+    "lot_bid_amounts": (tenders.run_lot_bid_amounts, tenders.LOT_BID_AMOUNTS_SQL),
+    "domain_hourly_traffic": (traffic.run_domain_hourly_traffic,
+                              traffic.DOMAIN_HOURLY_TRAFFIC_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_ROOT, f))]

@@ -130,3 +130,30 @@ def test_bad_record_policies(spark):
     from tallyflow.sources import from_rows
     assert from_rows(spark, 5).count() == 5
     assert from_rows(spark, [(1, "x")], "a int, b string").first()["b"] == "x"
+
+
+def test_kafka_start_offsets_and_metric_writer(spark):
+    import json
+    from tallyflow.sinks import write_metric_lines
+    from tallyflow.streaming.sources import kafka_starting_offsets
+    stored = spark.createDataFrame([("g", "t", 0, 5), ("g", "t", 1, 9), ("h", "t", 0, 1)],
+                                   "group_id string, topic string, partitions int, offset bigint")
+    assert json.loads(kafka_starting_offsets(stored, "g", "t")) == {"t": {"0": 5, "1": 9}}
+    assert kafka_starting_offsets(stored, "nobody", "t") == "earliest"
+    counts = spark.createDataFrame([("h 1", None, "WARN", 3)],
+                                   "hostname string, servicename string, logtype string, count bigint")
+    path = new_dir() + "/metrics"
+    write_metric_lines(counts, path)
+    assert [r[0] for r in spark.read.text(path).collect()] == \
+        ["logtype_count,host_service_logtype=h\\ 1_null_WARN count=3"]
+
+
+def test_split_by_key_with_bounded_files(spark):
+    df = spark.createDataFrame([("1981", f"l{i}") for i in range(200)] + [("1990", "x")],
+                               "year string, line string")
+    path = new_dir() + "/years"
+    split_by_key(df, path, "year", files_per_key=3)
+    files = [f for f in spark.sparkContext._jvm.java.io.File(path + "/year=1981").list()
+             if f.startswith("part-")]
+    assert 1 <= len(files) <= 3
+    assert read_split(spark, path, "year").count() == 201
