@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from tallyflow.functions import ALERT_LEVELS, contains_any, decode_payload, with_log_fields
 from tallyflow.operators.relational import with_global_position
 from tallyflow.plans.tables import load
-from tallyflow.sinks.metrics import metric_lines
+from tallyflow.session import scratch_dir
+from tallyflow.sinks.jdbc import StatementExecutor, append_jdbc
+from tallyflow.sinks.metrics import metric_lines, write_metric_lines
 from tallyflow.sources.files import read_table
 
 # Upper bound on enabled keywords that are broadcast to every task.
@@ -264,18 +266,36 @@ def run_decode_message_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Level and alert counts of the whole message table as one batch of metric lines."""
+    """Level and alert counts of the whole message table as one batch of metric lines,
+    written as text to a scratch folder and read back."""
     logs = parse_role_logs(load(spark, folder, "log_messages"))
-    counts = monitor_counts(logs, load(spark, folder, "alert_rules"))
-    return metric_lines(counts)
+    out = scratch_dir(spark, "metric-lines")
+    write_metric_lines(monitor_counts(logs, load(spark, folder, "alert_rules")), out)
+    return spark.read.text(out).withColumnRenamed("value", "line")
 
 
-def run_daily_keyword_counts_for_day(spark: SparkSession, table: str, rules: DataFrame,
-                                     day: str) -> DataFrame:
+def daily_keyword_counts_for_day(spark: SparkSession, table: str, rules: DataFrame,
+                                 day: str) -> DataFrame:
     """One day's keyword counts, reading only that day's partition of ``table``."""
     return daily_keyword_counts(read_table(spark, table, day), rules)
 
 
+def append_daily_keyword_counts(spark: SparkSession, table: str, rules: DataFrame, day: str,
+                                db_url: str, count_table: str, execute: StatementExecutor,
+                                user: str | None = None, password: str | None = None,
+                                driver: str | None = None, quote: str = '"') -> None:
+    """Append one day's keyword counts to the relational ``count_table`` in one transaction.
+
+    The counts are computed once, staged in parallel and moved with a single
+    ``INSERT``. Re-running a day appends its rows again, as an append log does.
+    ``quote`` quotes column names; use ``""`` for a table whose columns were
+    created unquoted.
+    """
+    counts = daily_keyword_counts_for_day(spark, table, rules, day)
+    append_jdbc(counts, db_url, count_table, execute, user, password, driver,
+                column_types="keywords VARCHAR(1024), key_day VARCHAR(10)", quote=quote)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RECORDS = """

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tallyflow.operators.relational import (
     cogroup, list_per_key, salted_count, top_k, top_n_per_group)
 from tallyflow.plans.tables import load
+from tallyflow.sources.files import read_table
+from tallyflow.sources.jdbc import read_jdbc
 
 CLICK_COLUMNS = ("user_id", "session_id", "action_time", "city_id", "product_id", "create_day")
 
@@ -192,6 +194,20 @@ def late_click_share(clicks: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- runs over a data folder
 
+def top_products_from_sources(spark: SparkSession, clicks_table: str, db_url: str,
+                              city_table: str = "city_info",
+                              product_table: str = "product_info", user: str | None = None,
+                              password: str | None = None, driver: str | None = None,
+                              days: Sequence[str] | None = None, n: int = 3) -> DataFrame:
+    """The flagship report from its production sources: clicks from the catalog table
+    (only ``days`` when given, by partition pruning), the two dimensions over JDBC."""
+    clicks = read_table(spark, clicks_table, days, day_col="create_day")
+    cities = read_jdbc(spark, db_url, city_table, user, password, driver=driver)
+    products = read_jdbc(spark, db_url, product_table, user, password,
+                         partition_column="product_id", num_partitions=4, driver=driver)
+    return top_products_by_area(clicks, cities, products, n)
+
+
 def run_top_products_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return top_products_by_area(*_inputs(spark, folder))
 

@@ -157,3 +157,39 @@ def test_split_by_key_with_bounded_files(spark):
              if f.startswith("part-")]
     assert 1 <= len(files) <= 3
     assert read_split(spark, path, "year").count() == 201
+
+
+def test_flagship_from_catalog_and_database_matches_folder_run(spark):
+    import os
+    from conftest import DATA_ROOT
+    from tallyflow.plans import clicks
+    folder = os.path.join(DATA_ROOT, "sf0.01")
+    url = f"jdbc:derby:memory:dims{uuid.uuid4().hex[:8]};create=true"
+    for name in ("city_info", "product_info"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.format("jdbc").option("url", url) \
+            .option("dbtable", name).option("driver", DERBY).save()
+    table = new_dir() + "/clicks"
+    spark.read.parquet(f"{folder}/user_click.parquet").write.partitionBy("create_day").parquet(table)
+    got = clicks.top_products_from_sources(spark, table, url, driver=DERBY).collect()
+    want = clicks.run_top_products_by_area(spark, folder).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_daily_keyword_counts_append_one_day(spark):
+    import os
+    from conftest import DATA_ROOT
+    from tallyflow.plans import alerts
+    folder = os.path.join(DATA_ROOT, "sf0.01")
+    table = new_dir() + "/archive"
+    spark.read.parquet(f"{folder}/role_log_archive.parquet").write.partitionBy("day").parquet(table)
+    rules = spark.read.parquet(f"{folder}/alert_rules.parquet")
+    url = f"jdbc:derby:memory:alerts{uuid.uuid4().hex[:8]};create=true"
+    run = jvm_statement_executor(spark, url, driver=DERBY)
+    run(['CREATE TABLE alert_counts ("keywords" VARCHAR(1024), "key_count" BIGINT, '
+         '"key_day" VARCHAR(10))'])
+    alerts.append_daily_keyword_counts(spark, table, rules, "2026-03-02", url, "ALERT_COUNTS", run,
+                                       driver=DERBY)
+    got = sorted(tuple(r) for r in read_jdbc(spark, url, "ALERT_COUNTS", driver=DERBY).collect())
+    want = sorted(tuple(r) for r in alerts.run_daily_keyword_counts(spark, folder)
+                  .where("key_day = '2026-03-02'").collect())
+    assert got == want and len(got) > 0
