@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions import salt, split_fields
+from tallyflow.session import checkpoint_root
 
 OrderSpec = Sequence[Column | str]
 
@@ -273,11 +274,15 @@ def with_global_position(df: DataFrame, order: OrderSpec, name: str = "row_pos")
     """Add the 1-based position of each row in a global order, without one big task.
 
     The rows are range-partitioned and sorted; each row's partition index and
-    place inside its partition come from ``monotonically_increasing_id``. A
-    table of one count per partition (tiny, broadcast) gives each partition's
-    starting offset.
+    place inside its partition come from ``monotonically_increasing_id``. The
+    numbered rows are checkpointed to the shared checkpoint folder, so the
+    per-partition counts (a tiny table, broadcast to give each partition's
+    starting offset) and the rows themselves come from one evaluation even if
+    executors are lost and tasks re-run.
     """
-    ids = df.orderBy(*_cols(order)).withColumn("__mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    ids = (df.orderBy(*_cols(order)).withColumn("__mid", F.monotonically_increasing_id())
+           .checkpoint(eager=True))
     ids = ids.withColumn("__part", F.shiftright("__mid", 33)) \
         .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = ids.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
