@@ -97,6 +97,16 @@ def existence_join(a: DataFrame, b: DataFrame, on: str | Sequence[str],
     return a.join(b, on, "left_semi" if keep else "left_anti")
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    For sources whose size Spark cannot estimate (JDBC tables, for example)
+    this replaces the default sort-merge join, which would shuffle the large
+    side, by a broadcast join, and only after the row count is checked.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def null_safe_condition(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
@@ -183,8 +193,16 @@ def cogroup(a: DataFrame, b: DataFrame, key: str, a_value: str, b_value: str,
         F.coalesce(F.col(f"r.{b_out}"), F.array().cast(b_type)).alias(b_out))
 
 
-def cartesian(a: DataFrame, b: DataFrame) -> DataFrame:
-    """All pairs of rows. Only for inputs whose product is known to be small."""
+def cartesian(a: DataFrame, b: DataFrame, max_pairs: int = 10_000_000) -> DataFrame:
+    """All pairs of rows, after checking that there are at most ``max_pairs`` of them.
+
+    Meant for small reference tables; the row counts are taken first and a
+    larger product is refused rather than computed.
+    """
+    n_a = a.limit(max_pairs + 1).count()
+    n_b = b.limit(max_pairs + 1).count()
+    if n_a * n_b > max_pairs:
+        raise ValueError(f"{n_a} x {n_b} pairs exceed the bound {max_pairs}")
     return a.crossJoin(b)
 
 

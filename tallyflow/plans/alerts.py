@@ -73,26 +73,20 @@ def keyword_chunks(rules: DataFrame, chunk_size: int = MAX_KEYWORDS) -> list[Dat
     return [numbered.where(F.col("__chunk") == i).select("keywords") for i in range(chunks)]
 
 
-def keyword_array(keywords: DataFrame) -> DataFrame:
-    """One row holding every keyword in an array column ``keywords``."""
-    return keywords.agg(F.collect_list("keywords").alias("keywords"))
-
-
 def contains_any_keyword(logs: DataFrame, chunks: Sequence[DataFrame], text: str = "loginfo",
-                         out: str = "__hit") -> DataFrame:
+                         out: str = "__hit") -> tuple[DataFrame, bool]:
     """Add ``out``: whether ``text`` contains a keyword of any chunk (false for null text).
 
-    Each chunk is folded into a one-row array and broadcast; with no keyword at
-    all ``out`` is false and ``__has_keywords`` is false.
+    Each chunk (at most the broadcast bound, checked) becomes one array
+    literal shipped with the plan. Also returns whether any keyword exists.
     """
-    hit, has = F.lit(False), F.lit(False)
-    for i, chunk in enumerate(chunks):
-        name = f"__kws{i}"
-        logs = logs.crossJoin(F.broadcast(keyword_array(chunk)).withColumnRenamed("keywords", name))
-        hit = hit | contains_any(F.col(text), F.col(name))
-        has = has | (F.size(name) > 0)
-    logs = logs.withColumn(out, hit).withColumn("__has_keywords", has)
-    return logs.drop(*[f"__kws{i}" for i in range(len(chunks))])
+    hit, found = F.lit(False), False
+    for chunk in chunks:
+        words = [r[0] for r in chunk.collect()]
+        if words:
+            found = True
+            hit = hit | contains_any(F.col(text), F.lit(words))
+    return logs.withColumn(out, hit), found
 
 
 # ---------------------------------------------------------------- records
@@ -185,12 +179,13 @@ def alert_counts(logs: DataFrame, rules: DataFrame, keys: Sequence[str] = (),
                  chunk_size: int = MAX_KEYWORDS) -> DataFrame:
     """Per ``keys``, host and service: records containing any enabled keyword, zeros included.
 
-    Keywords are broadcast in bounded chunks (see :func:`keyword_chunks`) and
-    every record is tested against all of them in one pass. With no enabled
-    keyword there are no rows at all.
+    Keywords come in bounded chunks (see :func:`keyword_chunks`) and every
+    record is tested against all of them in one pass, with no shuffle of the
+    records before the count. With no enabled keyword there are no rows at all.
     """
-    flagged = contains_any_keyword(logs, keyword_chunks(rules, chunk_size)) \
-        .where(F.col("__has_keywords"))
+    flagged, found = contains_any_keyword(logs, keyword_chunks(rules, chunk_size))
+    if not found:
+        flagged = flagged.where(F.lit(False))
     return (flagged.groupBy(*keys, *GROUP_KEYS).agg(F.sum(F.col("__hit").cast("long")).alias("count"))
             .select(*keys, *GROUP_KEYS, F.lit("alert").alias("logtype"), "count"))
 

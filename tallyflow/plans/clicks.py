@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.relational import (
-    cogroup, list_per_key, salted_count, top_k, top_n_per_group)
+    broadcast_if_small, cogroup, list_per_key, salted_count, top_k, top_n_per_group)
 from tallyflow.plans.tables import load
 from tallyflow.sources.files import read_table
 from tallyflow.sources.jdbc import read_jdbc
@@ -198,14 +198,21 @@ def top_products_from_sources(spark: SparkSession, clicks_table: str, db_url: st
                               city_table: str = "city_info",
                               product_table: str = "product_info", user: str | None = None,
                               password: str | None = None, driver: str | None = None,
-                              days: Sequence[str] | None = None, n: int = 3) -> DataFrame:
+                              days: Sequence[str] | None = None, n: int = 3,
+                              max_dimension_rows: int = 1_000_000) -> DataFrame:
     """The flagship report from its production sources: clicks from the catalog table
-    (only ``days`` when given, by partition pruning), the two dimensions over JDBC."""
+    (only ``days`` when given, by partition pruning), the two dimensions over JDBC.
+
+    Spark cannot estimate the size of a JDBC table, so each dimension is
+    broadcast explicitly once its row count is checked against
+    ``max_dimension_rows``; a larger one is joined normally.
+    """
     clicks = read_table(spark, clicks_table, days, day_col="create_day")
     cities = read_jdbc(spark, db_url, city_table, user, password, driver=driver)
     products = read_jdbc(spark, db_url, product_table, user, password,
                          partition_column="product_id", num_partitions=4, driver=driver)
-    return top_products_by_area(clicks, cities, products, n)
+    return top_products_by_area(clicks, broadcast_if_small(cities, max_dimension_rows),
+                                broadcast_if_small(products, max_dimension_rows), n)
 
 
 def run_top_products_by_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import DATA_ROOT, assert_same_bag, duck_rows
+from helpers import DATA_ROOT, assert_same_bag, duck_rows
 from tallyflow.plans import alerts, clicks, regions, staff, tenders, traffic, words
 
 CASES = {

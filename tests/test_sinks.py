@@ -161,7 +161,7 @@ def test_split_by_key_with_bounded_files(spark):
 
 def test_flagship_from_catalog_and_database_matches_folder_run(spark):
     import os
-    from conftest import DATA_ROOT
+    from helpers import DATA_ROOT
     from tallyflow.plans import clicks
     folder = os.path.join(DATA_ROOT, "sf0.01")
     url = f"jdbc:derby:memory:dims{uuid.uuid4().hex[:8]};create=true"
@@ -170,14 +170,17 @@ def test_flagship_from_catalog_and_database_matches_folder_run(spark):
             .option("dbtable", name).option("driver", DERBY).save()
     table = new_dir() + "/clicks"
     spark.read.parquet(f"{folder}/user_click.parquet").write.partitionBy("create_day").parquet(table)
-    got = clicks.top_products_from_sources(spark, table, url, driver=DERBY).collect()
+    report = clicks.top_products_from_sources(spark, table, url, driver=DERBY)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    got = report.collect()
     want = clicks.run_top_products_by_area(spark, folder).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
 
 
 def test_daily_keyword_counts_append_one_day(spark):
     import os
-    from conftest import DATA_ROOT
+    from helpers import DATA_ROOT
     from tallyflow.plans import alerts
     folder = os.path.join(DATA_ROOT, "sf0.01")
     table = new_dir() + "/archive"
