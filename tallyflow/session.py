@@ -16,6 +16,27 @@ DEFAULT_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20
+               ) -> dict[str, str]:
+    """Settings sized for one job reading ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each (at
+    least two tasks per core), so a task's share fits in executor memory and
+    spills stay rare; adaptive execution then coalesces small shuffle
+    partitions and splits skewed ones.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def build_session(app_name: str = "tallyflow", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings the jobs assume (UTC, adaptive execution)."""

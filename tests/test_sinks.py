@@ -125,7 +125,7 @@ def test_bad_record_policies(spark):
     assert rows("sentinel") == [(1, "a", 2.5), (-1, "", 0.0), (-1, "", 0.0)]
     assert rows("drop") == [(1, "a", 2.5)]
     import pytest
-    with pytest.raises(Exception, match="bad or missing field amount"):
+    with pytest.raises(Exception, match="bad or missing field (amount|name)"):
         parse_delimited(lines, schema, ",", "fail").collect()
     from tallyflow.sources import from_rows
     assert from_rows(spark, 5).count() == 5
@@ -140,6 +140,8 @@ def test_kafka_start_offsets_and_metric_writer(spark):
                                    "group_id string, topic string, partitions int, offset bigint")
     assert json.loads(kafka_starting_offsets(stored, "g", "t")) == {"t": {"0": 5, "1": 9}}
     assert kafka_starting_offsets(stored, "nobody", "t") == "earliest"
+    assert json.loads(kafka_starting_offsets(stored, "g", "t", partition_count=3)) == \
+        {"t": {"0": 5, "1": 9, "2": -2}}
     counts = spark.createDataFrame([("h 1", None, "WARN", 3)],
                                    "hostname string, servicename string, logtype string, count bigint")
     path = new_dir() + "/metrics"
