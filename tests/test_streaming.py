@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.streaming import jobs
@@ -118,3 +119,39 @@ def test_archive_days_are_utc_dates(spark):
     got = sorted((r["logjson"] or "", r["day"]) for r in read_batches(spark, f"{root}/t")
                  .select("logjson", F.col("day").cast("string")).collect())
     assert got == [("", "2026-03-01"), ("{}", "2026-02-28")]
+
+
+def test_crash_after_sink_write_replays_without_duplicates(spark):
+    root = tempfile.mkdtemp(prefix="tallyflow-crash-")
+    land(spark, root, "b0", [msg(0, 0, rec("h", "INFO", "a")), msg(0, 1, rec("h", "WARN", "b"))])
+    land(spark, root, "b1", [msg(0, 2, rec("h", "INFO", "c"))])
+    calls = []
+
+    def handle(batch, batch_id):
+        calls.append(batch_id)
+        write_batch(batch.select("partition", "offset"), f"{root}/out", batch_id)
+        if batch_id == 1 and calls.count(1) == 1:
+            raise RuntimeError("simulated crash after the sink write")
+
+    stream = read_topic_files(spark, root + "/b*/*.parquet")
+    query = per_batch(stream, handle, f"{root}/ckpt", **NOW)
+    with pytest.raises(Exception, match="simulated crash"):
+        query.awaitTermination()
+    drain(per_batch(read_topic_files(spark, root + "/b*/*.parquet"), handle, f"{root}/ckpt",
+                    **NOW))
+    assert calls == [0, 1, 1]
+    got = sorted((r["batch_id"], r["offset"]) for r in read_batches(spark, f"{root}/out").collect())
+    assert got == [(0, 0), (0, 1), (1, 2)]
+
+
+def test_keyword_matching_is_a_broadcast_theta_join_without_python(spark):
+    from tallyflow.plans.alerts import archive_daily_alerts, keyword_matches
+    # Archive rows and rules made up for the test.
+    archive = spark.createDataFrame(
+        [('{"hostname":"h","servicename":"s","logtype":"WARN","loginfo":"disk"}', "d")],
+        "logjson string, day string")
+    rules = spark.createDataFrame([("disk", 1)], "keywords string, isenable int")
+    plan = keyword_matches(archive, rules)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" in plan and "Python" not in plan
+    plan = archive_daily_alerts(archive, rules)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "Python" not in plan and "Cartesian" not in plan
