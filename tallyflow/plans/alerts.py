@@ -30,7 +30,7 @@ from tallyflow.operators.relational import with_global_position
 from tallyflow.plans.tables import load
 from tallyflow.session import scratch_dir
 from tallyflow.sinks.jdbc import StatementExecutor, append_jdbc
-from tallyflow.sinks.metrics import metric_lines, write_metric_lines
+from tallyflow.sinks.metrics import write_metric_lines
 from tallyflow.sources.files import read_table
 
 # Upper bound on enabled keywords that are broadcast to every task.
