@@ -101,15 +101,14 @@ def escape_metric_tag(col: Column | str) -> Column:
 
 
 def event_time(col: Column | str) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` text with optional ``,SSS`` and a ``T`` or space.
+    """Read ``yyyy-MM-dd HH:mm:ss`` text with optional ``,SSS`` and a ``T`` or space, as UTC.
 
-    Null when the text is not such a time.
+    Null when the text is not such a valid time. The text is parsed once, in
+    the session's zone, and shifted to UTC, so the result does not depend on
+    the session's time zone.
     """
     c = _col(col)
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(,(\d{3}))?$"
-    part = [F.regexp_extract(c, pattern, i).cast("int") for i in range(1, 7)]
-    millis = F.coalesce(F.nullif(F.regexp_extract(c, pattern, 8), F.lit("")), F.lit("0"))
-    seconds = part[5].cast("decimal(8,3)") + millis.cast("decimal(8,3)") / 1000
-    return F.when(c.rlike(pattern),
-                  F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4],
-                                       seconds, F.lit("UTC")))
+    shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(,\d{3})?$"
+    normal = F.translate(c, "T,", " .")
+    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss[.SSS]"))
+    return F.when(c.rlike(shape), F.to_utc_timestamp(parsed, F.current_timezone()))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.functions import event_time
 from tallyflow.operators.relational import (
     broadcast_if_small, cogroup, list_per_key, salted_count, top_k, top_n_per_group)
 from tallyflow.plans.tables import load
@@ -176,6 +177,24 @@ def products_name_like(products: DataFrame, prefix: str = "Lo") -> DataFrame:
         .select("product_id", "product_name", "extend_info")
 
 
+def session_durations(clicks: DataFrame) -> DataFrame:
+    """Per session: clicks, clicks with a readable time, first and last action and the
+    seconds between them.
+
+    ``action_time`` is ``yyyy-MM-dd HH:mm:ss`` with ``-`` or ``/`` between date
+    parts; the times are normalised to ``-`` and, being fixed-width, their text
+    order is their time order. Durations are computed in UTC.
+    """
+    text = F.regexp_replace("action_time", "/", "-")
+    timed = clicks.select("session_id", text.alias("__text"), event_time(text).alias("__ts"))
+    per_session = timed.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count("__ts").alias("timed_clicks"),
+        F.min(F.when(F.col("__ts").isNotNull(), F.col("__text"))).alias("first_action"),
+        F.max(F.when(F.col("__ts").isNotNull(), F.col("__text"))).alias("last_action"),
+        (F.max("__ts").cast("long") - F.min("__ts").cast("long")).alias("duration_seconds"))
+    return per_session
+
+
 def late_click_share(clicks: DataFrame) -> DataFrame:
     """Per landing day, clicks and the share whose own action day is earlier.
 
@@ -265,6 +284,10 @@ def run_city_product_click_counts(spark: SparkSession, folder: str) -> DataFrame
     return city_product_click_counts(load(spark, folder, "user_click"))
 
 
+def run_session_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return session_durations(load(spark, folder, "user_click"))
+
+
 def run_late_click_share(spark: SparkSession, folder: str) -> DataFrame:
     return late_click_share(load(spark, folder, "user_click"))
 
@@ -383,3 +406,13 @@ SELECT create_day, count(*) AS clicks,
   CAST(coalesce(sum(CASE WHEN acted < landed THEN 1 ELSE 0 END), 0) AS BIGINT) AS late_clicks,
   coalesce(sum(CASE WHEN acted < landed THEN 1 ELSE 0 END), 0) / count(*) AS late_share
 FROM d GROUP BY create_day"""
+
+SESSION_DURATIONS_SQL = r"""
+WITH t AS (SELECT session_id, replace(action_time, '/', '-') AS a FROM user_click),
+n AS (SELECT session_id, CASE WHEN regexp_full_match(a, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+        AND try_strptime(a, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN a END AS a FROM t)
+SELECT session_id, count(*) AS clicks, count(a) AS timed_clicks, min(a) AS first_action,
+  max(a) AS last_action,
+  CAST(epoch(strptime(max(a), '%Y-%m-%d %H:%M:%S')) - epoch(strptime(min(a), '%Y-%m-%d %H:%M:%S'))
+       AS BIGINT) AS duration_seconds
+FROM n GROUP BY session_id"""

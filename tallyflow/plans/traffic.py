@@ -106,6 +106,29 @@ def domain_hourly_traffic(lines: DataFrame) -> DataFrame:
     return totals.where(F.col("__timed") > 0).drop("__timed")
 
 
+def access_line_quality(lines: DataFrame) -> DataFrame:
+    """Per domain, how many lines are well-formed and why the others are not.
+
+    ``short`` and ``long`` lines have fewer or more than 4 fields; among
+    4-field lines, ``bad_bytes`` have a bytes field that is not a 64-bit
+    integer and ``bad_time`` a time that is not a valid ``[yyyy-MM-dd HH:mm:ss]``.
+    """
+    parsed = parse_access_lines(lines)
+    four = F.col("n_fields") == 4
+    good_time = F.col("time_text").rlike(_TIME) & F.try_to_timestamp(
+        strip_brackets("time_text"), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+
+    def count_if(cond):
+        return F.sum(F.coalesce(cond, F.lit(False)).cast("long"))
+    return parsed.groupBy("domain").agg(
+        F.count(F.lit(1)).alias("lines"),
+        count_if(four).alias("four_fields"),
+        count_if(F.col("n_fields") < 4).alias("short"),
+        count_if(F.col("n_fields") > 4).alias("long"),
+        count_if(four & parse_long("bytes_text").isNull()).alias("bad_bytes"),
+        count_if(four & ~F.coalesce(good_time, F.lit(False))).alias("bad_time"))
+
+
 def validate_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into well-formed four-field records and rejected raw lines.
 
@@ -161,6 +184,10 @@ def run_domain_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return domain_hourly_traffic(load(spark, folder, "access_lines"))
 
 
+def run_access_line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return access_line_quality(load(spark, folder, "access_lines"))
+
+
 def run_access_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Land valid records and quarantined lines in a scratch folder; return the records."""
     out = scratch_dir(spark, "access-lines")
@@ -233,3 +260,19 @@ d AS (SELECT *, TRY_STRPTIME(t, '[%Y-%m-%d %H:%M:%S]') AS ts FROM q
 SELECT domain, CAST(hour(ts) AS INTEGER) AS hour, CAST(sum(bytes) AS BIGINT) AS bytes,
   count(*) AS lines FROM d WHERE ts IS NOT NULL GROUP BY domain, hour(ts)
 """
+
+ACCESS_LINE_QUALITY_SQL = f"""
+WITH {_FIELDS},
+k AS (SELECT *, n = 4 AS four,
+        coalesce(regexp_full_match(t, '\\[\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\]')
+          AND TRY_STRPTIME(t, '[%Y-%m-%d %H:%M:%S]') IS NOT NULL, false) AS good_time,
+        CASE WHEN regexp_full_match(b, '[+-]?[0-9]+') THEN TRY_CAST(b AS BIGINT) END AS parsed
+      FROM q)
+SELECT domain, count(*) AS lines,
+  CAST(sum(CASE WHEN four THEN 1 ELSE 0 END) AS BIGINT) AS four_fields,
+  CAST(sum(CASE WHEN n < 4 THEN 1 ELSE 0 END) AS BIGINT) AS short,
+  CAST(sum(CASE WHEN n > 4 THEN 1 ELSE 0 END) AS BIGINT) AS long,
+  CAST(sum(CASE WHEN four AND parsed IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS bad_bytes,
+  CAST(sum(CASE WHEN four AND NOT good_time THEN 1 ELSE 0 END) AS BIGINT) AS bad_time
+FROM k GROUP BY domain
+"""

@@ -91,3 +91,16 @@ def test_event_time_formats(spark):
     got = [r[0] for r in df.select(event_time("s").cast("double")).collect()]
     base = datetime(2026, 3, 1, 0, 0, 7, tzinfo=timezone.utc).timestamp()
     assert got == [base, base + 0.25, None, None, None]
+
+
+def test_event_time_does_not_depend_on_session_zone(spark):
+    df = one_col(spark, ["2026-03-01 12:00:07", "2026-07-01T23:59:59,500"])
+    utc = [r[0] for r in df.select(event_time("s").cast("double")).collect()]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = [r[0] for r in df.select(event_time("s").cast("double")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
+    assert utc[0] == datetime(2026, 3, 1, 12, 0, 7, tzinfo=timezone.utc).timestamp()

@@ -80,6 +80,8 @@ CASES = {
     "lot_bid_amounts": (tenders.run_lot_bid_amounts, tenders.LOT_BID_AMOUNTS_SQL),
     "domain_hourly_traffic": (traffic.run_domain_hourly_traffic,
                               traffic.DOMAIN_HOURLY_TRAFFIC_SQL),
+    "session_durations": (clicks.run_session_durations, clicks.SESSION_DURATIONS_SQL),
+    "access_line_quality": (traffic.run_access_line_quality, traffic.ACCESS_LINE_QUALITY_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_ROOT, f))]
