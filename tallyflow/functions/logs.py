@@ -111,4 +111,4 @@ def event_time(col: Column | str) -> Column:
     shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(,\d{3})?$"
     normal = F.translate(c, "T,", " .")
     parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss[.SSS]"))
-    return F.when(c.rlike(shape), F.to_utc_timestamp(parsed, F.current_timezone()))
+    return F.when(c.rlike(shape), F.from_utc_timestamp(parsed, F.current_timezone()))
