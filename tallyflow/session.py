@@ -49,23 +49,24 @@ def build_session(app_name: str = "tallyflow", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints, applied to the context.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    Only a local-mode session without one gets a fresh temporary folder, since a
-    machine-local folder is invisible to other executors of a cluster.
+    Taken from the context's checkpoint directory, else from the session's
+    ``spark.checkpoint.dir`` (then also set on the context, so ``checkpoint()``
+    uses it). Only a local-mode session without either gets a fresh temporary
+    folder, since a machine-local folder is invisible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tallyflow-checkpoints-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
+    sc.setCheckpointDir(root)
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
