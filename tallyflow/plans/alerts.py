@@ -388,3 +388,9 @@ SELECT day, hostname, servicename, count(*) AS records,
   count(*) FILTER (WHERE logtype IN ('ERROR', 'FATAL')) AS errors,
   count(*) FILTER (WHERE logtype IN ('ERROR', 'FATAL')) / count(*) AS error_rate
 FROM rec GROUP BY day, hostname, servicename"""
+
+DECODED_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", CAST(timezone('UTC', "timestamp") AS TIMESTAMP) AS "timestamp",
+  CASE WHEN key IS NULL THEN NULL ELSE {_DECODED.replace('value', 'key')} END AS key,
+  CASE WHEN value IS NULL THEN NULL ELSE {_DECODED} END AS value
+FROM log_messages"""

@@ -73,6 +73,7 @@ CASES = {
     "archive_level_counts": (alerts.run_archive_level_counts, alerts.ARCHIVE_LEVEL_COUNTS_SQL),
     "archive_daily_alerts": (alerts.run_archive_daily_alerts, alerts.ARCHIVE_DAILY_ALERTS_SQL),
     "parse_role_logs": (alerts.run_parse_role_logs, alerts.PARSE_ROLE_LOGS_SQL),
+    "decode_message_payloads": (alerts.run_decode_message_payloads, alerts.DECODED_MESSAGES_SQL),
     "metric_lines": (alerts.run_metric_lines, alerts.METRIC_LINES_SQL),
     "error_rate_by_service": (alerts.run_error_rate_by_service, alerts.ERROR_RATE_BY_SERVICE_SQL),
     "late_click_share": (clicks.run_late_click_share, clicks.LATE_CLICK_SHARE_SQL),
