@@ -103,12 +103,13 @@ def escape_metric_tag(col: Column | str) -> Column:
 def event_time(col: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` text with optional ``,SSS`` and a ``T`` or space, as UTC.
 
-    Null when the text is not such a valid time. The text is parsed once, in
-    the session's zone, and shifted to UTC, so the result does not depend on
-    the session's time zone.
+    Null when the text is not such a valid time (no calendar rollover). The
+    fields are taken from their fixed positions and assembled in UTC, so the
+    result never depends on the session's time zone or its daylight-saving gaps.
     """
     c = _col(col)
     shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(,\d{3})?$"
-    normal = F.translate(c, "T,", " .")
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss[.SSS]"))
-    return F.when(c.rlike(shape), F.from_utc_timestamp(parsed, F.current_timezone()))
+    part = [F.substring(c, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2),
+                                                                (12, 2), (15, 2))]
+    seconds = F.translate(F.substring(c, 18, 6), ",", ".").cast("decimal(5,3)")
+    return F.when(c.rlike(shape), F.try_make_timestamp(*part, seconds, F.lit("UTC")))

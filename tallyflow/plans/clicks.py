@@ -202,8 +202,8 @@ def late_click_share(clicks: DataFrame) -> DataFrame:
     date parts); clicks without a readable time are counted but never late.
     """
     text = F.regexp_replace("action_time", "/", "-")
-    acted = F.to_date(F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
-                             F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))))
+    acted = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+                   & event_time(text).isNotNull(), F.to_date(F.substring(text, 1, 10)))
     landed = F.try_to_date(F.col("create_day"), "yyyy-MM-dd")
     late = F.coalesce((acted < landed).cast("long"), F.lit(0))
     counts = clicks.groupBy("create_day").agg(F.count(F.lit(1)).alias("clicks"),

@@ -9,12 +9,12 @@ hot domain is pre-aggregated inside every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tallyflow.functions import (
-    field, number_or_default, once_if, parse_long, split_fields, strip_brackets)
+    event_time, field, number_or_default, once_if, parse_long, split_fields, strip_brackets)
 from tallyflow.operators.relational import top_k, top_n_per_group, with_global_position
 from tallyflow.plans.tables import load
 from tallyflow.session import scratch_dir
@@ -78,6 +78,18 @@ def top_resources_per_domain(lines: DataFrame, n: int = 2) -> DataFrame:
     return ranked.select("domain", "resource", "bytes", "rank")
 
 
+def logged_day_and_hour(time_text: Column) -> tuple[Column, Column]:
+    """Day and hour of a ``[yyyy-MM-dd HH:mm:ss]`` field, null unless it is a valid time.
+
+    Both are read from the text itself, so they are the logged wall-clock values
+    whatever the session's time zone.
+    """
+    inner = strip_brackets(time_text)
+    valid = time_text.rlike(_TIME) & event_time(inner).isNotNull()
+    return (F.when(valid, F.to_date(F.substring(inner, 1, 10))),
+            F.when(valid, F.substring(inner, 12, 2).cast("int")))
+
+
 def domain_daily_traffic(lines: DataFrame) -> DataFrame:
     """Bytes and lines per domain and day of the logged time; lines without a valid
     ``[yyyy-MM-dd HH:mm:ss]`` third field are skipped.
@@ -86,9 +98,8 @@ def domain_daily_traffic(lines: DataFrame) -> DataFrame:
     after aggregating (see :func:`resource_traffic` for why).
     """
     parsed = parse_access_lines(lines)
-    ts = F.when(F.col("time_text").rlike(_TIME),
-                F.try_to_timestamp(strip_brackets("time_text"), F.lit("yyyy-MM-dd HH:mm:ss")))
-    totals = parsed.withColumn("day", F.to_date(ts)).groupBy("domain", "day").agg(
+    day, _ = logged_day_and_hour(F.col("time_text"))
+    totals = parsed.withColumn("day", day).groupBy("domain", "day").agg(
         F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("lines"),
         F.count("day").alias("__dated"))
     return totals.where(F.col("__dated") > 0).drop("__dated")
@@ -98,9 +109,8 @@ def domain_hourly_traffic(lines: DataFrame) -> DataFrame:
     """Bytes and lines per domain and hour of day (0-23) of the logged time, over lines
     with a valid ``[yyyy-MM-dd HH:mm:ss]`` third field: the daily load profile."""
     parsed = parse_access_lines(lines)
-    ts = F.when(F.col("time_text").rlike(_TIME),
-                F.try_to_timestamp(strip_brackets("time_text"), F.lit("yyyy-MM-dd HH:mm:ss")))
-    totals = parsed.withColumn("hour", F.hour(ts)).groupBy("domain", "hour").agg(
+    _, hour = logged_day_and_hour(F.col("time_text"))
+    totals = parsed.withColumn("hour", hour).groupBy("domain", "hour").agg(
         F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("lines"),
         F.count("hour").alias("__timed"))
     return totals.where(F.col("__timed") > 0).drop("__timed")
@@ -115,8 +125,7 @@ def access_line_quality(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_access_lines(lines)
     four = F.col("n_fields") == 4
-    good_time = F.col("time_text").rlike(_TIME) & F.try_to_timestamp(
-        strip_brackets("time_text"), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    good_time = logged_day_and_hour(F.col("time_text"))[0].isNotNull()
 
     def count_if(cond):
         return F.sum(F.coalesce(cond, F.lit(False)).cast("long"))
