@@ -94,7 +94,8 @@ def test_event_time_formats(spark):
 
 
 def test_event_time_does_not_depend_on_session_zone(spark):
-    df = one_col(spark, ["2026-03-01 12:00:07", "2026-07-01T23:59:59,500"])
+    # The second time falls in New York's daylight-saving gap.
+    df = one_col(spark, ["2026-03-01 12:00:07", "2026-03-08 02:30:00", "2026-07-01T23:59:59,500"])
     utc = [r[0] for r in df.select(event_time("s").cast("double")).collect()]
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
@@ -104,3 +105,4 @@ def test_event_time_does_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == local
     assert utc[0] == datetime(2026, 3, 1, 12, 0, 7, tzinfo=timezone.utc).timestamp()
+    assert utc[1] == datetime(2026, 3, 8, 2, 30, 0, tzinfo=timezone.utc).timestamp()
