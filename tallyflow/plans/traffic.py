@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tallyflow.functions import (
-    event_time, field, number_or_default, once_if, parse_long, split_fields, strip_brackets)
+    field, number_or_default, once_if, parse_long, split_fields, strip_brackets)
 from tallyflow.operators.relational import top_k, top_n_per_group, with_global_position
 from tallyflow.plans.tables import load
 from tallyflow.session import scratch_dir
@@ -85,7 +85,10 @@ def logged_day_and_hour(time_text: Column) -> tuple[Column, Column]:
     whatever the session's time zone.
     """
     inner = strip_brackets(time_text)
-    valid = time_text.rlike(_TIME) & event_time(inner).isNotNull()
+    # Any strict parse rejects impossible dates and times; the zone it parses in
+    # does not matter because day and hour come from the text.
+    valid = time_text.rlike(_TIME) & F.try_to_timestamp(
+        inner, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     return (F.when(valid, F.to_date(F.substring(inner, 1, 10))),
             F.when(valid, F.substring(inner, 12, 2).cast("int")))
 
