@@ -114,7 +114,7 @@ def average_salary_sql(spark: SparkSession, lines: DataFrame, view: str = "staff
 
 def export_top_paid(staff: DataFrame, path: str, n: int = 3) -> None:
     """Overwrite ``path`` with the top-paid records as JSON, one folder per department."""
-    write_partitioned(top_paid_per_department(staff, n), path, "deptno", "json")
+    write_partitioned(top_paid_per_department(staff, n), path, "deptno", "json", mode="overwrite")
 
 
 def read_top_paid(spark: SparkSession, path: str) -> DataFrame:
@@ -169,7 +169,7 @@ def run_staff_ingest_strict(spark: SparkSession, folder: str) -> DataFrame:
 def run_staff_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write rejected lines with their reason to a quarantine folder and read them back."""
     out = scratch_dir(spark, "staff-quarantine")
-    staff_rejects(load(spark, folder, "staff_lines")).write.mode("overwrite").json(out)
+    staff_rejects(load(spark, folder, "staff_lines")).write.json(out)
     return spark.read.schema("line string, reason string").json(out)
 
 

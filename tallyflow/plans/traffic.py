@@ -164,7 +164,7 @@ def land_access_lines(lines: DataFrame, records_path: str, quarantine_path: str)
     parsed = parse_access_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, rejected = validate_access_lines(parsed.select("line"))
-        valid.write.mode("overwrite").parquet(records_path)
+        valid.write.parquet(records_path)
         write_text_lines(rejected, quarantine_path)
     finally:
         parsed.unpersist()

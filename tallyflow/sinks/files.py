@@ -2,7 +2,9 @@
 
 Every writer is one Spark job with the stock output committer: task output is
 staged and only moved into place when the job commits, so a failed or retried
-task leaves no partial files behind.
+task leaves no partial files behind. Writers refuse an existing output path
+unless the caller passes another ``mode``; only the run- and batch-keyed
+writers replace folders, and only the partitions they write themselves.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] | str = (),
-                      fmt: str = "json", mode: str = "overwrite", **options: str) -> None:
+                      fmt: str = "json", mode: str = "errorifexists", **options: str) -> None:
     """Write ``df`` in format ``fmt`` under ``path``, one folder per value of ``by``."""
     cols = [by] if isinstance(by, str) else list(by)
     w = df.write.mode(mode).format(fmt).options(**options)
@@ -25,7 +27,7 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] | str = (),
 
 
 def split_by_key(df: DataFrame, path: str, key: str, value: str = "line",
-                 files_per_key: int | None = None, mode: str = "overwrite") -> None:
+                 files_per_key: int | None = None, mode: str = "errorifexists") -> None:
     """Write ``value`` as text lines into ``<path>/<key>=<k>/``, all keys in one job.
 
     No shuffle by default: each task writes one file per key it holds, so a
@@ -53,7 +55,7 @@ CSV_OPTIONS = {
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str = "gzip",
-                    files: int | None = None, mode: str = "overwrite") -> None:
+                    files: int | None = None, mode: str = "errorifexists") -> None:
     """Headerless delimited text with standard quoting, in ``files`` output files.
 
     Fields holding the separator, a quote or a line break are quoted, inner
@@ -98,7 +100,7 @@ def write_run(df: DataFrame, path: str, by: Sequence[str] | str, run: str,
      .partitionBy(*cols, run_col).format(fmt).save(path))
 
 
-def write_text_lines(df: DataFrame, path: str, col: str = "line", mode: str = "overwrite",
+def write_text_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errorifexists",
                      compression: str | None = None) -> None:
     """Write one string column as text lines."""
     w = df.select(col).write.mode(mode)
