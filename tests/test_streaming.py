@@ -155,3 +155,19 @@ def test_keyword_matching_is_a_broadcast_theta_join_without_python(spark):
     assert "BroadcastNestedLoopJoin" in plan and "Python" not in plan
     plan = archive_daily_alerts(archive, rules)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "Python" not in plan and "Cartesian" not in plan
+
+
+def test_windowed_monitor_adds_alert_rows_per_window(spark):
+    root = tempfile.mkdtemp(prefix="tallyflow-wmon-")
+    land(spark, root, "b0", [msg(0, 0, rec("h", "ERROR", "disk full", "2026-03-01 00:00:01")),
+                             msg(0, 1, rec("h", "INFO", "ok", "2026-03-01 00:00:03")),
+                             msg(0, 2, rec("h", "WARN", "disk", "2026-03-01 00:00:06"))])
+    land(spark, root, "b1", [msg(0, 3, rec("h", "INFO", "a", "2026-03-02 00:00:00"))])
+    land(spark, root, "b2", [msg(0, 4, rec("h", "INFO", "a", "2026-03-02 00:00:01"))])
+    drain(jobs.start_windowed_monitor(read_topic_files(spark, root + "/b*/*.parquet"), ["disk"],
+                                      f"{root}/out", f"{root}/ckpt", **NOW))
+    got = sorted((r["window_start"].strftime("%d %H:%M:%S"), r["logtype"], r["count"])
+                 for r in read_batches(spark, f"{root}/out").collect())
+    assert got == [("01 00:00:00", "ERROR", 1), ("01 00:00:00", "INFO", 1),
+                   ("01 00:00:00", "alert", 1), ("01 00:00:05", "WARN", 1),
+                   ("01 00:00:05", "alert", 1)]
