@@ -78,7 +78,8 @@ def contains_any_keyword(logs: DataFrame, chunks: Sequence[DataFrame], text: str
     """Add ``out``: whether ``text`` contains a keyword of any chunk (false for null text).
 
     Each chunk (at most the broadcast bound, checked) becomes one array
-    literal shipped with the plan. Also returns whether any keyword exists.
+    literal shipped with the plan, so pass few chunks; :func:`alert_counts`
+    uses this only for a single chunk. Also returns whether any keyword exists.
     """
     hit, found = F.lit(False), False
     for chunk in chunks:
@@ -179,15 +180,33 @@ def alert_counts(logs: DataFrame, rules: DataFrame, keys: Sequence[str] = (),
                  chunk_size: int = MAX_KEYWORDS) -> DataFrame:
     """Per ``keys``, host and service: records containing any enabled keyword, zeros included.
 
-    Keywords come in bounded chunks (see :func:`keyword_chunks`) and every
-    record is tested against all of them in one pass, with no shuffle of the
-    records before the count. With no enabled keyword there are no rows at all.
+    With one chunk of keywords (any realistic rule table) the checked list is
+    one array literal and every record is tested in a single pass. With more,
+    identical texts are first counted per group, the distinct texts are
+    semi-joined with each broadcast chunk, and the matches are de-duplicated
+    across chunks before their counts are summed, so nothing beyond one chunk
+    is ever broadcast or held on the driver. No rows at all without keywords.
     """
-    flagged, found = contains_any_keyword(logs, keyword_chunks(rules, chunk_size))
-    if not found:
-        flagged = flagged.where(F.lit(False))
-    return (flagged.groupBy(*keys, *GROUP_KEYS).agg(F.sum(F.col("__hit").cast("long")).alias("count"))
-            .select(*keys, *GROUP_KEYS, F.lit("alert").alias("logtype"), "count"))
+    group = [*keys, *GROUP_KEYS]
+    chunks = keyword_chunks(rules, chunk_size)
+    if len(chunks) == 1:
+        flagged, found = contains_any_keyword(logs, chunks)
+        if not found:
+            flagged = flagged.where(F.lit(False))
+        counts = flagged.groupBy(*group).agg(F.sum(F.col("__hit").cast("long")).alias("count"))
+        return counts.select(*group, F.lit("alert").alias("logtype"), "count")
+    texts = logs.groupBy(*group, "loginfo").agg(F.count(F.lit(1)).alias("__n"))
+    matched = None
+    for chunk in chunks:
+        kw = F.broadcast(chunk)
+        part = texts.where(F.col("loginfo").isNotNull()).join(
+            kw, texts["loginfo"].contains(kw["keywords"]), "left_semi")
+        matched = part if matched is None else matched.unionByName(part)
+    hits = matched.distinct().groupBy(*group).agg(F.sum("__n").alias("__alerts"))
+    totals = texts.groupBy(*group).agg(F.lit(0).alias("__zero"))
+    joined = totals.join(hits, [totals[k].eqNullSafe(hits[k]) for k in group], "left")
+    return joined.select(*[totals[k] for k in group], F.lit("alert").alias("logtype"),
+                         F.coalesce(hits["__alerts"], F.lit(0)).cast("long").alias("count"))
 
 
 def monitor_counts(logs: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

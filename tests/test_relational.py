@@ -202,3 +202,25 @@ def test_group_rows_values_json_levels_and_keyword_join(spark):
     pairs = sorted(r["keywords"] for r in match_keywords(got.where("loginfo IS NOT NULL"), kws)
                    .collect())
     assert pairs == ["", "disk", "full"]
+
+
+def test_alert_counts_same_with_one_or_many_keyword_chunks(spark):
+    from tallyflow.plans.alerts import alert_counts
+    rnd = random.Random(11)
+    words = ["disk", "timeout", "slow", "refused", "ok"]
+    # Log records made up for the test, with repeats, nulls and a null host.
+    rows = [(rnd.choice(["h1", "h2", None]), "svc", rnd.choice(["INFO", "WARN"]),
+             rnd.choice([None, " ".join(rnd.sample(words, 2)), "nothing here"]))
+            for _ in range(400)]
+    logs = spark.createDataFrame(rows, "hostname string, servicename string, logtype string, "
+                                       "loginfo string")
+    rules = spark.createDataFrame([("disk", 1), ("slow", 1), ("refused", 1), ("ok", 0),
+                                   ("timeout", 1)], "keywords string, isenable int")
+    one = sorted(map(tuple, alert_counts(logs, rules).collect()), key=str)
+    many = sorted(map(tuple, alert_counts(logs, rules, chunk_size=1).collect()), key=str)
+    assert one == many
+    want = Counter()
+    for h, s, _, info in rows:
+        want[(h, s)] += int(info is not None and any(w in info for w in ("disk", "slow", "refused",
+                                                                          "timeout")))
+    assert {(r[0], r[1]): r[3] for r in one} == dict(want)
