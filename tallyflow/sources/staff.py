@@ -73,7 +73,7 @@ def _strict_fields(lines: DataFrame, line_col: str) -> DataFrame:
                         split_fields(F.col(line_col), "\t", limit=8).alias("__f"))
 
 
-def _strict_checks(f: Column) -> tuple[dict[str, Column], dict[str, Column]]:
+def _strict_validity(f: Column) -> tuple[dict[str, Column], dict[str, Column]]:
     """Parsed strict values and one validity flag per check, keyed by reason."""
     empno = parse_int(field(f, 1), trim=False)
     mgr = parse_int(field(f, 4), trim=False)
@@ -94,7 +94,7 @@ def _strict_checks(f: Column) -> tuple[dict[str, Column], dict[str, Column]]:
 
 def parse_staff_strict(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Strict staff records; an unparseable line gives the sentinel row."""
-    values, ok = _strict_checks(F.col("__f"))
+    values, ok = _strict_validity(F.col("__f"))
     valid = F.lit(True)
     for reason in REJECT_REASONS:
         valid = valid & F.coalesce(ok[reason], F.lit(False))
@@ -107,7 +107,7 @@ def parse_staff_strict(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def staff_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines the strict reader rejects, with the first failing check as ``reason``."""
-    _, ok = _strict_checks(F.col("__f"))
+    _, ok = _strict_validity(F.col("__f"))
     reason = None
     for name in reversed(REJECT_REASONS):
         failed = ~F.coalesce(ok[name], F.lit(False))
