@@ -1,6 +1,7 @@
 """Column functions against plain-Python statements of the same rules, on random text."""
 
 import re
+import struct
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -62,3 +63,51 @@ def test_number_parsers_match_reference(spark, values):
         want = java_double(s)
         assert (dbl is None and want is None) or dbl == want, s
         assert dflt == (java_long(s) if java_long(s) is not None else 0), s
+
+
+INT_TOKENS = ["7499", "-3", "+12", " 7", "99999999999", "", "x", "0"]
+DATE_TOKENS = ["1981-2-20", "2019-13-45", "1981/2/20", "2019-1-", "2019-1-5-", "", "2019- 1-2"]
+DEC_TOKENS = ["1600", " 2.5 ", "1e3", "n/a", "", ".5", "-3.", "1,5"]
+TEXT_TOKENS = ["ALLEN", "", "é", "a b"]
+
+
+def as_float(x: float) -> float:
+    return struct.unpack("f", struct.pack("f", x))[0]
+
+
+def strict_reference(line: str):
+    sentinel = (-1, 0, 0, 0, "", "", 0, "", 0.0, 0.0, 0)
+    f = line.split("\t", 7)
+
+    def whole(s):
+        if s is None or not re.fullmatch(r"[+-]?[0-9]+", s):
+            return None
+        v = int(s)
+        return v if -(1 << 31) <= v < (1 << 31) else None
+    if len(f) < 8:
+        return sentinel
+    d = f[4].split("-")
+    y, m, dd = (whole(d[i]) if i < len(d) else None for i in range(3))
+    vals = [whole(f[0]), y, m, dd, whole(f[3]), java_double(f[5]), java_double(f[6]), whole(f[7])]
+    if any(v is None for v in vals):
+        return sentinel
+    return (vals[0], y, m, dd, f[1], f[2], vals[4], f[4], as_float(vals[5]), as_float(vals[6]),
+            vals[7])
+
+
+LINE = st.builds(
+    lambda parts, n: "\t".join(parts[:n]),
+    st.tuples(st.sampled_from(INT_TOKENS), st.sampled_from(TEXT_TOKENS),
+              st.sampled_from(TEXT_TOKENS), st.sampled_from(INT_TOKENS),
+              st.sampled_from(DATE_TOKENS), st.sampled_from(DEC_TOKENS),
+              st.sampled_from(DEC_TOKENS), st.sampled_from(INT_TOKENS + ["30\textra"])),
+    st.integers(min_value=0, max_value=8))
+
+
+@SETTINGS
+@given(st.lists(LINE, min_size=1, max_size=300))
+def test_strict_reader_matches_reference(spark, lines):
+    from tallyflow.sources import parse_staff_strict
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    got = [tuple(r) for r in parse_staff_strict(df).collect()]
+    assert got == [strict_reference(s) for s in lines]
