@@ -111,3 +111,27 @@ def test_strict_reader_matches_reference(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [tuple(r) for r in parse_staff_strict(df).collect()]
     assert got == [strict_reference(s) for s in lines]
+
+
+def lenient_reference(line: str):
+    f = jvm_split(line, "\t")
+
+    def get(i):
+        return f[i] if i < len(f) else ""
+
+    def whole(s):
+        v = java_long(s)
+        return v if v is not None and -(1 << 31) <= v < (1 << 31) else 0
+    birth = get(4)
+    return (whole(get(0)), get(1), get(2), get(3), birth, birth.split("-", 1)[0],
+            java_double(get(5)) or 0.0, java_double(get(6)) or 0.0, whole(get(7)))
+
+
+@SETTINGS
+@given(st.lists(LINE.map(lambda s: s + "\t" if len(s) % 5 == 0 else s), min_size=1,
+                max_size=300))
+def test_lenient_reader_matches_reference(spark, lines):
+    from tallyflow.sources import parse_staff_lenient
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    got = [tuple(r) for r in parse_staff_lenient(df).collect()]
+    assert got == [lenient_reference(s) for s in lines]
