@@ -135,3 +135,21 @@ def test_lenient_reader_matches_reference(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [tuple(r) for r in parse_staff_lenient(df).collect()]
     assert got == [lenient_reference(s) for s in lines]
+
+
+VALUES = st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=6)), max_size=60)
+
+
+@SETTINGS
+@given(VALUES, VALUES)
+def test_set_operations_match_multisets(spark, left, right):
+    from tallyflow.operators.relational import intersect, subtract
+    a = spark.createDataFrame([(v,) for v in left], "v int")
+    b = spark.createDataFrame([(v,) for v in right], "v int")
+
+    def key(v):
+        return (v is None, v or 0)
+    got = sorted((r[0] for r in subtract(a, b).collect()), key=key)
+    assert got == sorted((v for v in left if v not in set(right)), key=key)
+    got = sorted((r[0] for r in intersect(a, b).collect()), key=key)
+    assert got == sorted(set(left) & set(right), key=key)
