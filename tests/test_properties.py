@@ -153,3 +153,25 @@ def test_set_operations_match_multisets(spark, left, right):
     assert got == sorted((v for v in left if v not in set(right)), key=key)
     got = sorted((r[0] for r in intersect(a, b).collect()), key=key)
     assert got == sorted(set(left) & set(right), key=key)
+
+
+PAIRS = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)),
+                           st.one_of(st.none(), st.integers(0, 3))), max_size=50)
+
+
+@SETTINGS
+@given(PAIRS, PAIRS)
+def test_cogroup_matches_brute_force(spark, left, right):
+    from tallyflow.operators.relational import cogroup
+    a = spark.createDataFrame(left, "k int, va int")
+    b = spark.createDataFrame(right, "k int, vb int")
+
+    def key(v):
+        return (v is not None, v or 0)
+    want = {}
+    for side, rows in ((0, left), (1, right)):
+        for k, v in rows:
+            want.setdefault(k, ([], []))[side].append(v)
+    want = {k: (sorted(x, key=key), sorted(y, key=key)) for k, (x, y) in want.items()}
+    got = {r[0]: (r[1], r[2]) for r in cogroup(a, b, "k", "va", "vb", "l", "r").collect()}
+    assert got == want
