@@ -70,3 +70,47 @@ def window_hashes(items: np.ndarray, length: int) -> np.ndarray:
         power = mix(power[:max(0, len(power) - step)], power[step:])
         step *= 2
     return whole[:max(0, len(items) - length + 1)]
+
+
+#: A random 64-bit value for each byte, and an odd factor and its inverse modulo 2**64.
+_BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+_FACTOR = 0x5851F42D4C957F2D
+_powers = np.ones((2, 1), np.uint64)
+
+
+def _power_tables(n: int) -> np.ndarray:
+    """The first ``n`` powers of the factor, and of its inverse."""
+    global _powers
+    if _powers.shape[1] < n:
+        size = 1 << (n - 1).bit_length()
+        inverse = pow(_FACTOR, -1, 1 << 64)
+        _powers = np.stack([np.cumprod(np.concatenate(
+            [np.ones(1, np.uint64), np.full(size - 1, f, np.uint64)])) for f in (_FACTOR, inverse)])
+    return _powers
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: np.ndarray | None = None
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of a slice, and where each text's words begin (and end).
+
+    The same word has the same hash in every process. ``lower`` maps bytes
+    before hashing, such as A-Z to a-z.
+    """
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = ~IS_SPACE[data]
+    edge = inside[1:] != inside[:-1]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True  # texts end words too
+    both = cut & inside[1:] & inside[:-1]
+    starts = np.flatnonzero(inside[1:] & (edge | both))
+    ends = np.flatnonzero(inside[:-1] & (edge | both))
+    values = _BYTE_VALUES if lower is None else _BYTE_VALUES[lower]
+    powers = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * powers[0, :len(data)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * powers[1][starts]
+    hashes ^= hashes >> np.uint64(31)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+LOWER_BYTES = np.frombuffer(ASCII_LOWER, np.uint8)

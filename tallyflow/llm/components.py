@@ -1,0 +1,45 @@
+"""Connected components of a graph of links, as Spark joins and sums."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyflow.session import checkpoint_root
+
+
+def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
+    """Link the neighbours of each node, and itself, to the smallest of them.
+
+    With ``larger_only`` only neighbours above the node move, else only those below.
+    """
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = both if larger_only else both.where("b < a")
+    least = near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    moved = near.where("b > a") if larger_only else near
+    out = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    if not larger_only:
+        out = out.union(least.select("a", F.col("least").alias("b")))
+    return out.where("a != b").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); component is its smallest node.
+
+    This is union-find turned into joins: rounds alternately hang each node's
+    larger and smaller neighbours below the smallest one, until every
+    component is a star. A node's neighbours are never gathered in one place,
+    and each round's links are checkpointed to the shared folder. Links with a
+    null and links of a node with itself are ignored.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.select("a", "b").where("a != b").distinct().checkpoint()
+    state = None
+    while True:
+        links = _to_smallest(_to_smallest(links, True), False).checkpoint()
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state:
+            break
+        state = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select("b", "b").distinct())
