@@ -79,7 +79,9 @@ class CharacterModel:
                     options = ((char, 0.0),)
                 else:
                     options = tuple((c, SWAP) for c in LOOKALIKES.get(char, ""))
-                    reach((context, read), score + (STRAY_LOOKALIKE if options else STRAY), text)
+                    if not char.isdigit():
+                        reach((context, read), score + (STRAY_LOOKALIKE if options else STRAY),
+                              text)
                 for meant, cost in options:
                     reach((context[1] + meant, char),
                           score + cost + self.chance(context, meant), text + meant)
