@@ -34,6 +34,8 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 BLOCK_BYTES = 8 << 20
 #: Times the pieces' weights are learned anew from their expected uses.
 ROUNDS = 2
+#: The pieces' counts are summed in so many parts.
+PARTS = 16
 
 BLOCK_SCHEMA = ("block long, bucket int, words binary, counts binary, doc_ids array<long>, "
                 "held_out array<boolean>, sizes binary, tokens binary")
@@ -111,14 +113,20 @@ def _piece_counts(lattice: Lattice) -> Callable[[pa.Table], pa.Table]:
         words = list(numbers)
         # Each word counts once, for the pieces are needed for words that are new or rare.
         used = lattice.expected_counts([words[i] for i in seen.tolist()], np.ones(len(seen)))
-        piece = np.flatnonzero(used)
-        return pa.table({
-            "piece": np.concatenate([piece, [-1, -2, -3, -4]]),
-            "used": np.concatenate([used[piece], [total.sum(), len(seen), (total == 1).sum(),
-                                                  (total == 2).sum()]])})
+        used = np.concatenate([used, [total.sum(), len(seen), (total == 1).sum(),
+                                      (total == 2).sum()]])
+        parts = np.array_split(used, PARTS)
+        return pa.table({"part": np.arange(PARTS), "used": pa.array(
+            [p.tobytes() for p in parts], pa.binary())})
     return run
 
 
+def _sum_parts(rows: pa.Table) -> pa.Table:
+    used = sum(np.frombuffer(u.as_buffer(), np.float64) for u in rows.column("used"))
+    return pa.table({"part": rows.column("part")[:1],
+                     "used": pa.array([used.tobytes()], pa.binary())})
+
+
 def _word_scores(lattice: Lattice, n_tokens: int, discount: float, rest: float
                  ) -> Callable[[pa.Table], pa.Table]:
     def run(rows: pa.Table) -> pa.Table:
@@ -180,14 +188,14 @@ def score_documents(docs: DataFrame, vocabulary_path: str, rounds: int = ROUNDS)
     pieces, chances = vocabulary(vocabulary_path)
     log_chances, n_words, n_different, once, twice = np.log(chances), 0, 0, 0, 0
     for _ in range(rounds):
-        # A row for each piece of the vocabulary at most.
+        # A number for each piece of the vocabulary, and four more.
         rows = words.groupBy("bucket").applyInArrow(
-            _piece_counts(Lattice(pieces, log_chances)), "piece long, used double").groupBy(
-            "piece").agg(F.sum("used").alias("used")).collect()
-        used = {r["piece"]: r["used"] for r in rows}
-        n_words, n_different, once, twice = (int(used.pop(k, 0)) for k in (-1, -2, -3, -4))
-        weights = np.full(len(pieces), 0.01)
-        weights[list(used)] += list(used.values())
+            _piece_counts(Lattice(pieces, log_chances)), "part long, used binary").groupBy(
+            "part").applyInArrow(_sum_parts, "part long, used binary").collect()
+        used = np.frombuffer(b"".join(r["used"] for r in sorted(rows)), np.float64)
+        if len(used):
+            n_words, n_different, once, twice = (int(n) for n in used[-4:])
+        weights = 0.01 + (used[:-4] if len(used) else np.zeros(len(pieces)))
         log_chances = np.log(weights / weights.sum())
     n_tokens = n_words + n_ends
     discount = (once + 1) / (once + 2 * twice + 2)
