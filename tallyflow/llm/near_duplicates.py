@@ -3,10 +3,12 @@
 1. One pass over the texts makes each document's set of word shingles, a digest
    of the set and its signature. Documents with equal sets become one class.
 2. Classes that share a band of their signatures are candidates. A bucket never
-   emits all its pairs: each member meets the bucket's pivot, and later only
-   members outside the bucket's main component meet the others.
-3. Candidates are confirmed on their whole shingle sets, and confirmed links
-   joined into components.
+   emits all its pairs: each member meets a few random pivots of its buckets and is
+   compared with the closest one outside its own component, in several rounds that
+   join most of a group into one component.
+3. Members still outside their bucket's main component are compared with all of
+   that component, whose sets are dealt to tasks in blocks, and with each other.
+   Every link is confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +32,12 @@ SLOTS = BANDS * BAND_SLOTS
 #: Two signatures keep one bit of each slot; pairs at 0.75 differ in 16 of 128 on average,
 #: and in over 36 once in ten million times.
 MAX_BITS = 36
+#: Random members of a bucket that the others meet first.
+PIVOTS = 4
+#: Rounds in which each document is compared with the closest pivot not linked to it yet.
+ROUNDS = 4
+#: Members of a component whose sets are compared in one task.
+BLOCK_MEMBERS = 1000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int = SHINGLE_WORDS
@@ -137,6 +145,49 @@ def similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
         run, "a long, b long")
 
 
+def _similar_to_any(documents: DataFrame, members: DataFrame, sets: DataFrame, min_percent: int
+                    ) -> DataFrame:
+    """For ``documents`` (doc_id, main), links (a, b) to members of the component ``main``.
+
+    A component's sets are dealt into blocks. Each block compares its members with
+    all documents that ask for the component, and returns a link for each at most.
+    """
+    def run(rows: pa.Table) -> pa.Table:
+        asking = rows.column("asks").to_numpy()
+        ids = rows.column("doc_id").to_numpy()
+        held = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
+        own = [held[i] for i in np.flatnonzero(~asking)]
+        a, b = [], []
+        if own:
+            sizes, names = np.array([len(s) for s in own]), ids[~asking]
+            owner, shingles = np.repeat(np.arange(len(own)), sizes), np.concatenate(own)
+            order = np.argsort(shingles)
+            shingles, owner = shingles[order], owner[order]
+            for i in np.flatnonzero(asking):
+                first = np.searchsorted(shingles, held[i])
+                n = np.searchsorted(shingles, held[i], "right") - first
+                at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                shared = np.bincount(owner[at], minlength=len(own))
+                close = np.flatnonzero(
+                    100 * shared >= min_percent * (sizes + len(held[i]) - shared))
+                if len(close):
+                    a.append(ids[i])
+                    b.append(names[close[0]])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    blocks = members.groupBy("component").agg(
+        F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks")).join(
+        documents.select(F.col("main").alias("component")).distinct(), "component", "left_semi")
+    asked = documents.withColumnRenamed("main", "component").join(blocks, "component").select(
+        "doc_id", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.lit(True).alias("asks"))
+    asking = members.join(blocks, "component").select(
+        "doc_id", "component", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"),
+        F.lit(False).alias("asks"))
+    return (asked.union(asking).join(sets, "doc_id").groupBy("component", "block")
+            .applyInArrow(run, "a long, b long"))
+
+
 def _distance(one: str, two: str) -> Column:
     """How many of the two signatures' bits differ."""
     return (F.bit_count(F.col(f"{one}.bits1").bitwiseXOR(F.col(f"{two}.bits1")))
@@ -165,44 +216,57 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     members = (classes.select("doc_id", "bits1", "bits2", F.explode("bands").alias("band"))
                .withColumn("n", F.count("*").over(Window.partitionBy("band")))
                .where("n > 1").drop("n").checkpoint())
-    # A random member leads each bucket, so that over its bands a document meets many others.
-    pivots = members.groupBy("band").agg(F.min_by(
-        F.struct("doc_id", "bits1", "bits2"), F.xxhash64("band", "doc_id")).alias("p")
-    ).select("band", "p.*")
+    # Pivots are random, so that over its bands a document meets many others.
+    pivots = members.groupBy("band").agg(F.array(*[
+        F.min_by(F.struct("doc_id", "bits1", "bits2"), F.xxhash64("band", "doc_id", F.lit(k)))
+        for k in range(PIVOTS)]).alias("p")).select("band", F.explode(F.array_distinct("p"))
+                                                    .alias("p")).select("band", "p.*")
     met = (members.alias("m").join(pivots.alias("p"), "band")
-           .where(F.col("m.doc_id") != F.col("p.doc_id"))
-           .groupBy(F.col("m.doc_id").alias("a"))
-           .agg(F.min(F.struct(_distance("m", "p").alias("bits"), F.col("p.doc_id").alias("b")))
-                .alias("best")).where(F.col("best.bits") <= MAX_BITS)
-           .select("a", "best.b").checkpoint())
+           .where((F.col("m.doc_id") != F.col("p.doc_id")) & (_distance("m", "p") <= MAX_BITS))
+           .select(F.col("m.doc_id").alias("a"), F.col("p.doc_id").alias("b"),
+                   _distance("m", "p").alias("bits")).distinct().checkpoint())
     wanted = met.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     path = scratch_dir(spark, "shingle-sets")
     full_sets(docs.join(wanted, "doc_id", "left_semi")).write.parquet(path)
     sets = spark.read.parquet(path).dropDuplicates(["doc_id"])
-    links = similar(met, sets, min_percent).checkpoint()
+    links = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, component long")
+    for _ in range(ROUNDS):
+        apart = met.join(groups.select(F.col("node").alias("a"), F.col("component").alias("ca")),
+                         "a", "left").join(
+            groups.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
+        closest = (apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).groupBy("a")
+                   .agg(F.min(F.struct("bits", "b")).alias("best")).select("a", "best.b")
+                   .checkpoint())
+        if closest.isEmpty():
+            break
+        links = links.union(similar(closest, sets, min_percent)).checkpoint()
+        groups = connected_components(links)
+        met = met.join(closest, ["a", "b"], "left_anti")
 
     # Members outside their bucket's main component still have to meet the others.
-    placed = members.join(connected_components(links).withColumnRenamed("node", "doc_id"),
-                          "doc_id", "left").withColumn(
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     main = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
             .groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"),
                                  F.count("*").alias("parts")).where("parts > 1"))
-    outside = placed.join(main, "band").where("component != most.component")
-    rest = (outside.alias("m").join(placed.alias("p"), "band")
-            .where((F.col("m.component") != F.col("p.component")) & (
-                _distance("m", "p") <= MAX_BITS))
-            .select(F.least("m.doc_id", "p.doc_id").alias("a"),
-                    F.greatest("m.doc_id", "p.doc_id").alias("b")).distinct()
-            .join(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                  ["a", "b"], "left_anti").checkpoint())
-    missing = rest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(
-        wanted, "doc_id", "left_anti").checkpoint()
+    outside = placed.join(main, "band").where("component != most.component").withColumn(
+        "main", F.col("most.component")).drop("most", "n", "parts").checkpoint()
+    rest = (outside.alias("m").join(outside.alias("p"), "band")
+            .where((F.col("m.doc_id") < F.col("p.doc_id"))
+                   & (F.col("m.component") != F.col("p.component"))
+                   & (_distance("m", "p") <= MAX_BITS))
+            .select(F.col("m.doc_id").alias("a"), F.col("p.doc_id").alias("b")).distinct())
+    missing = outside.select("doc_id").union(
+        placed.join(main.select("most.component").distinct(), "component", "left_semi")
+        .select("doc_id")).distinct().join(wanted, "doc_id", "left_anti").checkpoint()
     if not missing.isEmpty():
         sets = sets.union(full_sets(docs.join(missing, "doc_id", "left_semi"))
                           .dropDuplicates(["doc_id"]))
-    if not rest.isEmpty():
-        links = links.union(similar(rest, sets, min_percent))
+    against = outside.select("doc_id", "main").distinct()
+    links = links.union(similar(rest, sets, min_percent)).union(
+        _similar_to_any(against, placed.select("doc_id", "component").distinct(), sets,
+                        min_percent))
     components = connected_components(links).withColumnRenamed("node", "class")
     same = ["d1", "d2", "n_shingles"]
     found = some.select("doc_id", *same).join(
