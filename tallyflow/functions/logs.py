@@ -13,10 +13,7 @@ LOG_FIELDS = ("hostname", "servicename", "time", "logtype", "loginfo")
 # Log levels the alert jobs look at.
 ALERT_LEVELS = ("WARN", "ERROR")
 
-_CORRUPT = "_corrupt_record"
-LOG_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in LOG_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
+LOG_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS])
 
 
 def _col(c: Column | str) -> Column:
@@ -35,9 +32,18 @@ def parse_log_record(col: Column | str) -> Column:
     truncated, array and scalar texts all give null, while ``{}`` gives a struct
     whose fields are all null. Non-string values are kept as their JSON text.
     """
-    parsed = F.from_json(_col(col), LOG_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return F.when(parsed.isNotNull() & parsed[_CORRUPT].isNull(), parsed.dropFields(_CORRUPT))
+    parsed = _json_values(_col(col))
+    return F.when(_is_one_object(parsed), F.get(parsed, F.lit(0)))
+
+
+def _json_values(text: Column) -> Column:
+    """The text's JSON objects; one object and nothing else gives one element that is not null."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(LOG_SCHEMA),
+                       {"allowSingleQuotes": "false"})
+
+
+def _is_one_object(values: Column) -> Column:
+    return F.coalesce((F.size(values) == 1) & F.get(values, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def with_log_fields(df: DataFrame, json_col: str, time_name: str = "time") -> DataFrame:
@@ -48,11 +54,9 @@ def with_log_fields(df: DataFrame, json_col: str, time_name: str = "time") -> Da
     optimizer would push below the parse.
     """
     rec = "__record"
-    parsed = F.from_json(F.col(json_col), LOG_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    objects = df.select(*df.columns, parsed.alias(rec)).select(
-        *df.columns, once_if(F.col(rec), lambda r: r.isNotNull() & r[_CORRUPT].isNull()).alias(rec))
-    fields = [F.col(f"{rec}.{name}").alias(time_name if name == "time" else name)
+    objects = df.select(*df.columns, _json_values(F.col(json_col)).alias(rec)).select(
+        *df.columns, once_if(F.col(rec), _is_one_object).alias(rec))
+    fields = [F.get(rec, F.lit(0))[name].alias(time_name if name == "time" else name)
               for name in LOG_FIELDS]
     return objects.select(*df.columns, *fields)
 
@@ -108,7 +112,7 @@ def event_time(col: Column | str) -> Column:
     result never depends on the session's time zone or its daylight-saving gaps.
     """
     c = _col(col)
-    shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(,\d{3})?$"
+    shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:[0-5]\d(,\d{3})?$"
     part = [F.substring(c, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2),
                                                                 (12, 2), (15, 2))]
     seconds = F.translate(F.substring(c, 18, 6), ",", ".").cast("decimal(5,3)")

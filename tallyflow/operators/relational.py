@@ -193,19 +193,6 @@ def cogroup(a: DataFrame, b: DataFrame, key: str, a_value: str, b_value: str,
         F.coalesce(F.col(f"r.{b_out}"), F.array().cast(b_type)).alias(b_out))
 
 
-def cartesian(a: DataFrame, b: DataFrame, max_pairs: int = 10_000_000) -> DataFrame:
-    """All pairs of rows, after checking that there are at most ``max_pairs`` of them.
-
-    Meant for small reference tables; the row counts are taken first and a
-    larger product is refused rather than computed.
-    """
-    n_a = a.limit(max_pairs + 1).count()
-    n_b = b.limit(max_pairs + 1).count()
-    if n_a * n_b > max_pairs:
-        raise ValueError(f"{n_a} x {n_b} pairs exceed the bound {max_pairs}")
-    return a.crossJoin(b)
-
-
 # ---------------------------------------------------------------- aggregation
 
 def sum_by_key(df: DataFrame, keys: str | Sequence[str], value: str, out: str | None = None,

@@ -181,8 +181,9 @@ def run_top_paid_per_department(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_split_staff_by_hire_year(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "staff-by-year")
-    split_by_key(hire_year_lines(load(spark, folder, "staff_lines")), out, "year")
-    return read_split(spark, out, "year").select("year", "line")
+    lines = hire_year_lines(load(spark, folder, "staff_lines")).withColumnRenamed("year", "y")
+    split_by_key(lines, out, "y")
+    return read_split(spark, out, "y").select(F.col("y").alias("year"), "line")
 
 
 def run_staff_export_delimited(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,9 +43,8 @@ def split_by_key(df: DataFrame, path: str, key: str, value: str = "line",
 
 def read_split(spark: SparkSession, path: str, key: str, value: str = "line") -> DataFrame:
     """Read back what :func:`split_by_key` wrote, the key taken from the folder name."""
-    df = (spark.read.option("basePath", path).text(f"{path}/{key}=*")
-          .withColumnRenamed("value", value))
-    return df.withColumn(key, F.col(key).cast("string"))
+    return (spark.read.schema(f"`{value}` string, `{key}` string").option("lineSep", "\n")
+            .option("basePath", path).text(f"{path}/{key}=*"))
 
 
 CSV_OPTIONS = {

@@ -106,3 +106,12 @@ def test_event_time_does_not_depend_on_session_zone(spark):
     assert utc == local
     assert utc[0] == datetime(2026, 3, 1, 12, 0, 7, tzinfo=timezone.utc).timestamp()
     assert utc[1] == datetime(2026, 3, 8, 2, 30, 0, tzinfo=timezone.utc).timestamp()
+
+
+def test_only_a_single_json_object_is_a_log_record(spark):
+    # Made-up payloads: trailing text, two objects and single quotes are not records.
+    texts = ['{"logtype":"A"}', "{}", '{"logtype":"A"} junk', '{"logtype":"A"}{"logtype":"B"}',
+             "{'logtype':'A'}", "null", "", "[{}]", None, '{"logtype":"A"},{"logtype":"B"}']
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    from tallyflow.functions.logs import with_log_fields
+    assert sorted(r["i"] for r in with_log_fields(df, "t").collect()) == [0, 1]

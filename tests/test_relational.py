@@ -72,7 +72,6 @@ def test_joins_and_cogroup_example(spark):
     got = {r[0]: (r[1], r[2]) for r in R.cogroup(a, b, "k", "va", "vb", "l", "r").collect()}
     assert got == {1: ([1], []), 5: ([1], []), 2: ([1], [1]), 3: ([1], [1]), 4: ([1], [1]),
                    6: ([], [1])}
-    assert R.cartesian(a, b).count() == 20
 
 
 def test_cogroup_null_key_is_one_key(spark):

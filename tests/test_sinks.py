@@ -198,3 +198,10 @@ def test_daily_keyword_counts_append_one_day(spark):
     want = sorted(tuple(r) for r in alerts.run_daily_keyword_counts(spark, folder)
                   .where("key_day = '2026-03-02'").collect())
     assert got == want and len(got) > 0
+
+
+def test_split_lines_come_back_unchanged(spark):
+    path = tempfile.mkdtemp() + "/split"
+    rows = [("0081", "a\rb"), ("1981", "c\r")]
+    split_by_key(spark.createDataFrame(rows, "y string, line string"), path, "y")
+    assert sorted(map(tuple, read_split(spark, path, "y").select("y", "line").collect())) == rows
