@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -116,46 +117,78 @@ def sketch(docs: DataFrame) -> DataFrame:
                                 "bits2 long, bands array<long>")
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, shingles): whole shingle sets as bytes of sorted 64-bit hashes."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"),
-                 pa.array([s.tobytes() for s in shingle_sets(data, offsets)], pa.binary())],
-                ["doc_id", "shingles"])
-    return docs.mapInArrow(run, "doc_id long, shingles binary")
+@contextmanager
+def _texts_by_id(docs: DataFrame, wanted: DataFrame) -> Iterator[DataFrame]:
+    """(doc_id, text) of the ``wanted`` documents as a table bucketed by doc_id.
+
+    Joins on doc_id then leave the texts where they lie. The table's files stay in
+    the scratch folder, its name goes with the context.
+    """
+    spark = docs.sparkSession
+    path = scratch_dir(spark, "texts")
+    name, buckets = path.rsplit("/", 1)[1].replace("-", "_"), int(
+        spark.conf.get("spark.sql.shuffle.partitions"))
+    (docs.repartition(buckets, "doc_id").join(wanted, "doc_id", "left_semi")
+     .dropDuplicates(["doc_id"]).write.format("parquet").option("path", path)
+     .option("compression", "zstd").bucketBy(buckets, "doc_id").sortBy("doc_id")
+     .saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _sets_in(rows: pa.RecordBatch, column: str) -> list[np.ndarray]:
+    """The shingle set of each text in ``column``."""
+    return [s for _, data, offsets in text_slices([rows], column)
+            for s in shingle_sets(data, offsets)]
+
 
+def similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole sets share ``min_percent`` of their union or more.
 
-def similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole sets share ``min_percent`` of their union or more."""
+    A text that is b in many pairs is sent once for each block of them.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = np.sort(np.concatenate([x, y]))
+        for rows, data, offsets in text_slices(batches, "x"):
+            b = rows.column("b").to_numpy()
+            new = np.concatenate([[True], b[1:] != b[:-1]])
+            right, keep = _sets_in(rows.filter(pa.array(new)), "y"), []
+            for x, at in zip(shingle_sets(data, offsets), (np.cumsum(new) - 1).tolist()):
+                both = np.sort(np.concatenate([x, right[at]]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= min_percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(
+    once = pairs.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(
+        F.min(F.struct("a", "b")).alias("pair")).select("pair.*").checkpoint()
+    blocks = once.groupBy("b").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+    dealt = once.join(blocks, "b").select(
+        "a", "b", F.pmod(F.xxhash64("a"), "blocks").alias("block"))
+    left = dealt.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+    right = dealt.select("b", "block").distinct().join(
+        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
+    return left.join(right, ["b", "block"]).select("a", "b", "x", "y").mapInArrow(
         run, "a long, b long")
 
 
-def _similar_to_any(documents: DataFrame, members: DataFrame, sets: DataFrame, min_percent: int
+def _blocks(rows: DataFrame, name: str) -> DataFrame:
+    """How many blocks the rows of each component fill."""
+    return rows.groupBy("component").agg(
+        F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias(name))
+
+
+def _similar_to_any(documents: DataFrame, members: DataFrame, texts: DataFrame, min_percent: int
                     ) -> DataFrame:
-    """For ``documents`` (doc_id, main), links (a, b) to members of the component ``main``.
+    """For ``documents`` (doc_id, component), links (a, b) to ``members`` of that component.
 
-    A component's sets are dealt into blocks. Each block compares its members with
-    all documents that ask for the component, and returns a link for each at most.
+    Both sides are dealt into blocks, and each two blocks meet in one task, which
+    returns a link for each document at most.
     """
     def run(rows: pa.Table) -> pa.Table:
         asking = rows.column("asks").to_numpy()
         ids = rows.column("doc_id").to_numpy()
-        held = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
+        held = [s for part in rows.to_batches() for s in _sets_in(part, "text")]
         own = [held[i] for i in np.flatnonzero(~asking)]
         a, b = [], []
         if own:
@@ -175,16 +208,17 @@ def _similar_to_any(documents: DataFrame, members: DataFrame, sets: DataFrame, m
                     b.append(names[close[0]])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks")).join(
-        documents.select(F.col("main").alias("component")).distinct(), "component", "left_semi")
-    asked = documents.withColumnRenamed("main", "component").join(blocks, "component").select(
-        "doc_id", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.lit(True).alias("asks"))
-    asking = members.join(blocks, "component").select(
-        "doc_id", "component", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"),
-        F.lit(False).alias("asks"))
-    return (asked.union(asking).join(sets, "doc_id").groupBy("component", "block")
+    blocks = _blocks(documents, "asking").join(_blocks(members, "asked"), "component")
+
+    def deal(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        return rows.join(blocks, "component").select(
+            "doc_id", "component", F.pmod(F.xxhash64("doc_id"), own).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+            F.lit(asks).alias("asks"))
+
+    both = deal(documents, "asking", "asked", True).unionByName(
+        deal(members, "asked", "asking", False))
+    return (both.join(texts, "doc_id").groupBy("component", "asking", "asked")
             .applyInArrow(run, "a long, b long"))
 
 
@@ -194,6 +228,45 @@ def _distance(one: str, two: str) -> Column:
             + F.bit_count(F.col(f"{one}.bits2").bitwiseXOR(F.col(f"{two}.bits2"))))
 
 
+def _links(members: DataFrame, met: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """Confirmed links (a, b) that join all similar ``members`` of each band.
+
+    ``met`` (a, b, bits) holds the pivots that each document met.
+    """
+    spark = members.sparkSession
+    links = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, component long")
+    for _ in range(ROUNDS):
+        apart = met.join(groups.select(F.col("node").alias("a"), F.col("component").alias("ca")),
+                         "a", "left").join(
+            groups.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
+        closest = (apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).groupBy("a")
+                   .agg(F.min(F.struct("bits", "b")).alias("best")).select("a", "best.b")
+                   .checkpoint())
+        if closest.isEmpty():
+            break
+        links = links.union(similar(closest, texts, min_percent)).checkpoint()
+        groups = connected_components(links)
+        met = met.join(closest, ["a", "b"], "left_anti")
+
+    # Members outside their bucket's main component still have to meet the others.
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    main = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+            .groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"),
+                                 F.count("*").alias("parts")).where("parts > 1"))
+    outside = placed.join(main, "band").where("component != most.component").withColumn(
+        "main", F.col("most.component")).drop("most", "n", "parts").checkpoint()
+    rest = (outside.alias("m").join(outside.alias("p"), "band")
+            .where((F.col("m.doc_id") < F.col("p.doc_id"))
+                   & (F.col("m.component") != F.col("p.component"))
+                   & (_distance("m", "p") <= MAX_BITS))
+            .select(F.col("m.doc_id").alias("a"), F.col("p.doc_id").alias("b")).distinct())
+    against = outside.select("doc_id", F.col("main").alias("component")).distinct()
+    return links.union(similar(rest, texts, min_percent)).union(_similar_to_any(
+        against, placed.select("doc_id", "component").distinct(), texts, min_percent))
+
+
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest linked doc_id) and kept.
 
@@ -225,49 +298,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
            .where((F.col("m.doc_id") != F.col("p.doc_id")) & (_distance("m", "p") <= MAX_BITS))
            .select(F.col("m.doc_id").alias("a"), F.col("p.doc_id").alias("b"),
                    _distance("m", "p").alias("bits")).distinct().checkpoint())
-    wanted = met.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    path = scratch_dir(spark, "shingle-sets")
-    full_sets(docs.join(wanted, "doc_id", "left_semi")).write.parquet(path)
-    sets = spark.read.parquet(path).dropDuplicates(["doc_id"])
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    for _ in range(ROUNDS):
-        apart = met.join(groups.select(F.col("node").alias("a"), F.col("component").alias("ca")),
-                         "a", "left").join(
-            groups.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
-        closest = (apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).groupBy("a")
-                   .agg(F.min(F.struct("bits", "b")).alias("best")).select("a", "best.b")
-                   .checkpoint())
-        if closest.isEmpty():
-            break
-        links = links.union(similar(closest, sets, min_percent)).checkpoint()
-        groups = connected_components(links)
-        met = met.join(closest, ["a", "b"], "left_anti")
-
-    # Members outside their bucket's main component still have to meet the others.
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    main = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-            .groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"),
-                                 F.count("*").alias("parts")).where("parts > 1"))
-    outside = placed.join(main, "band").where("component != most.component").withColumn(
-        "main", F.col("most.component")).drop("most", "n", "parts").checkpoint()
-    rest = (outside.alias("m").join(outside.alias("p"), "band")
-            .where((F.col("m.doc_id") < F.col("p.doc_id"))
-                   & (F.col("m.component") != F.col("p.component"))
-                   & (_distance("m", "p") <= MAX_BITS))
-            .select(F.col("m.doc_id").alias("a"), F.col("p.doc_id").alias("b")).distinct())
-    missing = outside.select("doc_id").union(
-        placed.join(main.select("most.component").distinct(), "component", "left_semi")
-        .select("doc_id")).distinct().join(wanted, "doc_id", "left_anti").checkpoint()
-    if not missing.isEmpty():
-        sets = sets.union(full_sets(docs.join(missing, "doc_id", "left_semi"))
-                          .dropDuplicates(["doc_id"]))
-    against = outside.select("doc_id", "main").distinct()
-    links = links.union(similar(rest, sets, min_percent)).union(
-        _similar_to_any(against, placed.select("doc_id", "component").distinct(), sets,
-                        min_percent))
-    components = connected_components(links).withColumnRenamed("node", "class")
+    with _texts_by_id(docs, members.select("doc_id").distinct()) as texts:
+        components = connected_components(_links(members, met, texts, min_percent))
+    components = components.withColumnRenamed("node", "class")
     same = ["d1", "d2", "n_shingles"]
     found = some.select("doc_id", *same).join(
         classes.select(*same, F.col("doc_id").alias("class")), same).join(
