@@ -20,9 +20,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: UTF-8 read as one character a byte: a run of ASCII, a whole longer sequence, or a stray byte.
+UTF8_PIECES = (r"[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]"
+               r"|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+               r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}"
+               r"|\xF4[\x80-\x8F][\x80-\xBF]{2}|[\x80-\xFF]")
+
+
 def decode_payload(col: Column | str) -> Column:
-    """Binary to UTF-8 text; invalid byte sequences become U+FFFD, null stays null."""
-    return F.make_valid_utf8(_col(col).cast("string"))
+    """Binary to UTF-8 text; each invalid byte becomes one U+FFFD, null stays null."""
+    text = _col(col).cast("string")
+    pieces = F.regexp_extract_all(F.decode(_col(col).cast("binary"), "ISO-8859-1"),
+                                  F.lit(UTF8_PIECES), F.lit(0))
+    mark = "\ufffd".encode().decode("latin-1")
+    mended = F.array_join(F.transform(
+        pieces, lambda p: F.when(p.rlike(r"^[\x80-\xFF]\z"), mark).otherwise(p)), "")
+    return F.when(F.is_valid_utf8(text), text).otherwise(
+        F.encode(mended, "ISO-8859-1").cast("string"))
 
 
 def parse_log_record(col: Column | str) -> Column:

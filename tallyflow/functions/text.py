@@ -135,3 +135,8 @@ def strip_brackets(col: Column | str) -> Column:
     c = _col(col)
     return F.when(c.startswith("[") & c.endswith("]") & (F.length(c) >= 2),
                   c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
+
+
+def lower_text(col: Column) -> Column:
+    """Lower case by Unicode's rules, whatever the locale of the JVM."""
+    return F.collate(F.lower(F.collate(col, "UNICODE")), "UTF8_BINARY")

@@ -84,12 +84,19 @@ def mergeable_average(df: DataFrame, col: str, by: Sequence[str] = (),
                       out: str = "avg") -> DataFrame:
     """Mean of ``col`` per ``by`` as native partial aggregates that merge.
 
-    Also returns the group size ``count`` and the number of non-null values.
+    Also returns the group size ``count``. Values are summed as decimals, so the
+    mean does not depend on how rows are split; a group with a value that ten
+    decimal places can't hold, or whose sum is too large, is summed as doubles.
     """
-    agg = df.groupBy(*by).agg(F.sum(F.col(col).cast("double")).alias("__sum"),
-                              F.count(F.col(col)).alias("__n"),
+    value = F.col(col).cast("double")
+    exact = value.try_cast("decimal(38,10)")
+    exact = F.when(exact.cast("double") == value, exact)
+    agg = df.groupBy(*by).agg(F.sum(value).alias("__sum"), F.try_sum(exact).alias("__exact"),
+                              F.count(exact).alias("__n_exact"), F.count(value).alias("__n"),
                               F.count(F.lit(1)).alias("count"))
-    return agg.select(*by, "count", F.try_divide(F.col("__sum"), F.col("__n")).alias(out))
+    total = F.coalesce(F.when(F.col("__n_exact") == F.col("__n"), F.col("__exact").cast("double")),
+                       F.col("__sum"))
+    return agg.select(*by, "count", F.try_divide(total, F.col("__n")).alias(out))
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame]],

@@ -97,14 +97,15 @@ def existence_join(a: DataFrame, b: DataFrame, on: str | Sequence[str],
     return a.join(b, on, "left_semi" if keep else "left_anti")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def with_known_size(df: DataFrame) -> DataFrame:
+    """``df`` persisted and counted, so that Spark knows its bytes.
 
-    For sources whose size Spark cannot estimate (JDBC tables, for example)
-    this replaces the default sort-merge join, which would shuffle the large
-    side, by a broadcast join, and only after the row count is checked.
+    For sources whose size Spark cannot estimate (JDBC tables, for example): a
+    join then broadcasts ``df`` if it is under the broadcast threshold.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    df = df.persist()
+    df.count()
+    return df
 
 
 def null_safe_condition(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:

@@ -4,10 +4,9 @@ Records are JSON objects with ``hostname``, ``servicename``, ``time``,
 ``logtype`` and ``loginfo``. They arrive either as topic messages (binary key
 and value) or as a day-partitioned archive table of JSON text.
 
-Keyword rules are a small table. Every job that matches keywords counts the
-enabled keywords first and broadcasts them in chunks of a bounded size (one
-chunk for any realistic rule table), so the per-record matching never
-shuffles the log data and no broadcast grows without bound.
+Keyword rules are a table that people maintain. Jobs that need each match
+broadcast it in chunks of a bounded size; jobs that only ask whether a record
+matches ship the keywords with the plan. Neither shuffles the log data.
 
 Two alert semantics coexist on purpose:
 
@@ -22,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions import ALERT_LEVELS, contains_any, decode_payload, with_log_fields
@@ -33,8 +32,9 @@ from tallyflow.sinks.jdbc import StatementExecutor, append_jdbc
 from tallyflow.sinks.metrics import write_metric_lines
 from tallyflow.sources.files import read_table
 
-# Upper bound on enabled keywords that are broadcast to every task.
+# Keywords in one broadcast table, and in one array literal of a plan.
 MAX_KEYWORDS = 100_000
+LITERAL_KEYWORDS = 1000
 GROUP_KEYS = ("hostname", "servicename")
 LEVEL_KEYS = ("hostname", "servicename", "logtype")
 
@@ -46,13 +46,10 @@ def enabled_keywords(rules: DataFrame) -> DataFrame:
     return rules.where(F.col("isenable") == 1).select("keywords")
 
 
-def alert_keywords(rules: DataFrame, max_keywords: int = MAX_KEYWORDS) -> DataFrame:
-    """Enabled, non-null keywords, after checking there are at most ``max_keywords``."""
-    kw = enabled_keywords(rules).where(F.col("keywords").isNotNull())
-    n = kw.count()
-    if n > max_keywords:
-        raise ValueError(f"{n} enabled keywords exceed the broadcast bound {max_keywords}")
-    return kw
+def alert_keywords(rules: DataFrame) -> list[str]:
+    """The distinct enabled keywords, without null, as a snapshot on the driver."""
+    words = enabled_keywords(rules).where(F.col("keywords").isNotNull()).distinct()
+    return [r[0] for r in words.collect()]
 
 
 def keyword_chunks(rules: DataFrame, chunk_size: int = MAX_KEYWORDS) -> list[DataFrame]:
@@ -73,21 +70,16 @@ def keyword_chunks(rules: DataFrame, chunk_size: int = MAX_KEYWORDS) -> list[Dat
     return [numbered.where(F.col("__chunk") == i).select("keywords") for i in range(chunks)]
 
 
-def contains_any_keyword(logs: DataFrame, chunks: Sequence[DataFrame], text: str = "loginfo",
-                         out: str = "__hit") -> tuple[DataFrame, bool]:
-    """Add ``out``: whether ``text`` contains a keyword of any chunk (false for null text).
+def contains_keyword(text: str, keywords: Sequence[str], chunk_size: int = LITERAL_KEYWORDS
+                     ) -> Column:
+    """Whether the column ``text`` contains any of the keywords; false for a null text.
 
-    Each chunk (at most the broadcast bound, checked) becomes one array
-    literal shipped with the plan, so pass few chunks; :func:`alert_counts`
-    uses this only for a single chunk. Also returns whether any keyword exists.
+    The keywords go with the plan as array literals of ``chunk_size``, any number of them.
     """
-    hit, found = F.lit(False), False
-    for chunk in chunks:
-        words = [r[0] for r in chunk.collect()]
-        if words:
-            found = True
-            hit = hit | contains_any(F.col(text), F.lit(words))
-    return logs.withColumn(out, hit), found
+    hit = F.lit(False)
+    for at in range(0, len(keywords), chunk_size):
+        hit = hit | contains_any(F.col(text), F.lit(list(keywords[at:at + chunk_size])))
+    return hit
 
 
 # ---------------------------------------------------------------- records
@@ -176,42 +168,21 @@ def level_counts(logs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return logs.groupBy(*keys, *LEVEL_KEYS).agg(F.count(F.lit(1)).alias("count"))
 
 
-def alert_counts(logs: DataFrame, rules: DataFrame, keys: Sequence[str] = (),
-                 chunk_size: int = MAX_KEYWORDS) -> DataFrame:
-    """Per ``keys``, host and service: records containing any enabled keyword, zeros included.
+def alert_counts(logs: DataFrame, keywords: Sequence[str], keys: Sequence[str] = (),
+                 chunk_size: int = LITERAL_KEYWORDS) -> DataFrame:
+    """Per ``keys``, host and service: records containing any of the keywords, zeros included.
 
-    With one chunk of keywords (any realistic rule table) the checked list is
-    one array literal and every record is tested in a single pass. With more,
-    identical texts are first counted per group, the distinct texts are
-    semi-joined with each broadcast chunk, and the matches are de-duplicated
-    across chunks before their counts are summed, so nothing beyond one chunk
-    is ever broadcast or held on the driver. No rows at all without keywords.
+    Every record is tested once, in one pass. No rows at all without keywords.
     """
     group = [*keys, *GROUP_KEYS]
-    chunks = keyword_chunks(rules, chunk_size)
-    if len(chunks) == 1:
-        flagged, found = contains_any_keyword(logs, chunks)
-        if not found:
-            flagged = flagged.where(F.lit(False))
-        counts = flagged.groupBy(*group).agg(F.sum(F.col("__hit").cast("long")).alias("count"))
-        return counts.select(*group, F.lit("alert").alias("logtype"), "count")
-    texts = logs.groupBy(*group, "loginfo").agg(F.count(F.lit(1)).alias("__n"))
-    matched = None
-    for chunk in chunks:
-        kw = F.broadcast(chunk)
-        part = texts.where(F.col("loginfo").isNotNull()).join(
-            kw, texts["loginfo"].contains(kw["keywords"]), "left_semi")
-        matched = part if matched is None else matched.unionByName(part)
-    hits = matched.distinct().groupBy(*group).agg(F.sum("__n").alias("__alerts"))
-    totals = texts.groupBy(*group).agg(F.lit(0).alias("__zero"))
-    joined = totals.join(hits, [totals[k].eqNullSafe(hits[k]) for k in group], "left")
-    return joined.select(*[totals[k] for k in group], F.lit("alert").alias("logtype"),
-                         F.coalesce(hits["__alerts"], F.lit(0)).cast("long").alias("count"))
+    hit = contains_keyword("loginfo", keywords, chunk_size).cast("long")
+    counts = logs.where(F.lit(len(keywords) > 0)).groupBy(*group).agg(F.sum(hit).alias("count"))
+    return counts.select(*group, F.lit("alert").alias("logtype"), "count")
 
 
 def monitor_counts(logs: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Level counts followed by alert counts, in one table of (host, service, logtype, count)."""
-    return level_counts(logs, keys).unionByName(alert_counts(logs, rules, keys))
+    return level_counts(logs, keys).unionByName(alert_counts(logs, alert_keywords(rules), keys))
 
 
 def archive_level_counts(archive: DataFrame) -> DataFrame:
@@ -221,7 +192,7 @@ def archive_level_counts(archive: DataFrame) -> DataFrame:
 
 def archive_daily_alerts(archive: DataFrame, rules: DataFrame) -> DataFrame:
     """Per day, host and service: records of any level containing an enabled keyword."""
-    counts = alert_counts(archive_records(archive), rules, ["day"])
+    counts = alert_counts(archive_records(archive), alert_keywords(rules), ["day"])
     return counts.select("day", "hostname", "servicename", F.col("count").alias("alerts"))
 
 

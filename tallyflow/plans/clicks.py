@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions import event_time
 from tallyflow.operators.relational import (
-    broadcast_if_small, cogroup, list_per_key, salted_count, top_k, top_n_per_group)
+    cogroup, list_per_key, salted_count, top_k, top_n_per_group,
+    with_known_size)
 from tallyflow.plans.tables import load
 from tallyflow.sources.files import read_table
 from tallyflow.sources.jdbc import read_jdbc
@@ -130,19 +131,12 @@ def product_click_cogroup(clicks: DataFrame, products: DataFrame) -> DataFrame:
                    "names", "cities", a_nulls=True, b_nulls=True)
 
 
-def area_product_grid(clicks: DataFrame, cities: DataFrame, products: DataFrame,
-                      max_areas: int = 10_000) -> DataFrame:
+def area_product_grid(clicks: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Click counts for every (area, product id) pair, zero where there were none.
 
-    The areas of the city dimension are few; they are checked against
-    ``max_areas`` and expanded per product, so the grid is products times areas.
+    The result is products times distinct areas by definition.
     """
-    areas = [r[0] for r in cities.select("area").distinct().limit(max_areas + 1).collect()]
-    if len(areas) > max_areas:
-        raise ValueError(f"more than {max_areas} areas; the dense grid would be too large")
-    area_list = F.array(*[F.lit(a).cast("string") for a in areas]) if areas \
-        else F.array().cast("array<string>")
-    grid = products.select("product_id", F.explode(area_list).alias("area"))
+    grid = products.select("product_id").crossJoin(cities.select("area").distinct())
     counts = (clicks.select("city_id", "product_id")
               .join(cities.select("city_id", "area"), "city_id")
               .groupBy("area", "product_id").agg(F.count(F.lit(1)).alias("__clicks")))
@@ -217,21 +211,18 @@ def top_products_from_sources(spark: SparkSession, clicks_table: str, db_url: st
                               city_table: str = "city_info",
                               product_table: str = "product_info", user: str | None = None,
                               password: str | None = None, driver: str | None = None,
-                              days: Sequence[str] | None = None, n: int = 3,
-                              max_dimension_rows: int = 1_000_000) -> DataFrame:
+                              days: Sequence[str] | None = None, n: int = 3) -> DataFrame:
     """The flagship report from its production sources: clicks from the catalog table
     (only ``days`` when given, by partition pruning), the two dimensions over JDBC.
 
-    Spark cannot estimate the size of a JDBC table, so each dimension is
-    broadcast explicitly once its row count is checked against
-    ``max_dimension_rows``; a larger one is joined normally.
+    Spark cannot estimate the size of a JDBC table, so each dimension is kept
+    and counted first; the broadcast threshold then decides how it is joined.
     """
     clicks = read_table(spark, clicks_table, days, day_col="create_day")
     cities = read_jdbc(spark, db_url, city_table, user, password, driver=driver)
     products = read_jdbc(spark, db_url, product_table, user, password,
                          partition_column="product_id", num_partitions=4, driver=driver)
-    return top_products_by_area(clicks, broadcast_if_small(cities, max_dimension_rows),
-                                broadcast_if_small(products, max_dimension_rows), n)
+    return top_products_by_area(clicks, with_known_size(cities), with_known_size(products), n)
 
 
 def run_top_products_by_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions import split_fields
+from tallyflow.functions import lower_text, split_fields
 from tallyflow.operators.extensions import count_with_mapper, map_batches
 from tallyflow.operators.relational import explode_tokens, with_global_position
 from tallyflow.plans.tables import load
@@ -30,7 +30,7 @@ def word_count(lines: DataFrame, sep: str = ",", col: str = "line") -> DataFrame
 
 def word_count_ignore_case(lines: DataFrame, sep: str = "\t", col: str = "line") -> DataFrame:
     """Occurrences per lower-cased word, each line lower-cased before splitting."""
-    return word_count(lines.select(F.lower(F.col(col)).alias(col)), sep, col)
+    return word_count(lines.select(lower_text(F.col(col)).alias(col)), sep, col)
 
 
 def word_count_by_frequency(lines: DataFrame, sep: str = ",", col: str = "line") -> DataFrame:
@@ -42,7 +42,7 @@ def word_count_by_frequency(lines: DataFrame, sep: str = ",", col: str = "line")
 
 def lower_words(line: Column) -> Column:
     """A mapper emitting the lower-cased words of a line split on commas and tabs."""
-    return split_fields(F.regexp_replace(F.lower(line), "\t", ","), ",")
+    return split_fields(F.regexp_replace(lower_text(line), "\t", ","), ",")
 
 
 def run_word_count(spark: SparkSession, folder: str) -> DataFrame:

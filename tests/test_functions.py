@@ -115,3 +115,33 @@ def test_only_a_single_json_object_is_a_log_record(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     from tallyflow.functions.logs import with_log_fields
     assert sorted(r["i"] for r in with_log_fields(df, "t").collect()) == [0, 1]
+
+
+def test_each_invalid_byte_becomes_one_mark(spark):
+    from tallyflow.functions import decode_payload
+    # Deliberately broken UTF-8, made up for the test.
+    cases = {b"a\xe2\x82z": "a\ufffd\ufffdz", b"\xff\xc3\xa9\n\x80": "\ufffd\u00e9\n\ufffd",
+             b"\xed\xa0\x80": "\ufffd" * 3, b"\xf0\x9f\x98\x80\xc0": "\U0001f600\ufffd",
+             b"": "", "\u00e9\u20ac".encode(): "\u00e9\u20ac", None: None}
+    df = spark.createDataFrame([(bytearray(k) if k is not None else None,) for k in cases],
+                               "v binary")
+    got = {None if r[0] is None else bytes(r[0]): r[1]
+           for r in df.select("v", decode_payload("v")).collect()}
+    assert got == cases
+
+
+def test_only_one_json_object_is_a_log_record(spark):
+    from tallyflow.functions import with_log_fields
+    # Log texts made up for the test.
+    texts = ['{"logtype":"A"}', "{}", '{"logtype":"A"} junk', '{"logtype":"A"}{"logtype":"B"}',
+             '{"logtype":"A"},{"logtype":"B"}', "{'logtype':'A'}", "null", "[]", "3", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "j string")
+    assert [r["j"] for r in with_log_fields(df, "j").collect()] == texts[:2]
+
+
+def test_lower_text_returns_plain_strings(spark):
+    from tallyflow.functions import lower_text
+    df = spark.createDataFrame([("TITL\u00c9",), (None,)], "v string").select(
+        lower_text(F.col("v")).alias("v"))
+    assert [r[0] for r in df.collect()] == ["titl\u00e9", None]
+    assert df.schema["v"].dataType.simpleString() == "string"

@@ -158,7 +158,8 @@ def test_filter_and_projection_helpers(spark):
 
 
 def test_keyword_chunks_cover_every_rule_row(spark):
-    from tallyflow.plans.alerts import alert_counts, keyword_chunks, keyword_matches
+    from tallyflow.plans.alerts import (alert_counts, alert_keywords, keyword_chunks,
+                                        keyword_matches)
     # Rule rows and archive records made up for the test.
     rules = spark.createDataFrame([(f"k{i % 7}", 1) for i in range(23)] + [(None, 1), ("x", 0)],
                                   "keywords string, isenable int")
@@ -174,7 +175,8 @@ def test_keyword_chunks_cover_every_rule_row(spark):
     assert small == large == 7
     from tallyflow.plans.alerts import archive_records
     recs = archive_records(archive)
-    assert [tuple(r)[-1] for r in alert_counts(recs, rules, chunk_size=4).collect()] == [1]
+    assert [tuple(r)[-1] for r in alert_counts(
+        recs, alert_keywords(rules), chunk_size=4).collect()] == [1]
 
 
 def test_group_rows_values_json_levels_and_keyword_join(spark):
@@ -202,7 +204,7 @@ def test_group_rows_values_json_levels_and_keyword_join(spark):
 
 
 def test_alert_counts_same_with_one_or_many_keyword_chunks(spark):
-    from tallyflow.plans.alerts import alert_counts
+    from tallyflow.plans.alerts import alert_counts, alert_keywords
     rnd = random.Random(11)
     words = ["disk", "timeout", "slow", "refused", "ok"]
     # Log records made up for the test, with repeats, nulls and a null host.
@@ -213,11 +215,33 @@ def test_alert_counts_same_with_one_or_many_keyword_chunks(spark):
                                        "loginfo string")
     rules = spark.createDataFrame([("disk", 1), ("slow", 1), ("refused", 1), ("ok", 0),
                                    ("timeout", 1)], "keywords string, isenable int")
-    one = sorted(map(tuple, alert_counts(logs, rules).collect()), key=str)
-    many = sorted(map(tuple, alert_counts(logs, rules, chunk_size=1).collect()), key=str)
+    keywords = alert_keywords(rules)
+    one = sorted(map(tuple, alert_counts(logs, keywords).collect()), key=str)
+    many = sorted(map(tuple, alert_counts(logs, keywords, chunk_size=1).collect()), key=str)
     assert one == many
     want = Counter()
     for h, s, _, info in rows:
         want[(h, s)] += int(info is not None and any(w in info for w in ("disk", "slow", "refused",
                                                                           "timeout")))
     assert {(r[0], r[1]): r[3] for r in one} == dict(want)
+
+
+def test_mean_is_the_same_however_rows_are_split(spark):
+    from tallyflow.operators.extensions import mergeable_average
+    rnd = random.Random(5)
+    pay = spark.createDataFrame([("d", rnd.randrange(10 ** 7) / 100) for _ in range(3000)]
+                                + [("big", 1e300), ("big", 3e300), ("none", None)],
+                                "dept string, pay double")
+    means = {tuple(sorted(tuple(r) for r in mergeable_average(
+        pay.repartition(n), "pay", ["dept"]).where("avg IS NOT NULL").collect()))
+        for n in (1, 3, 7, 16)}
+    assert len(means) == 1 and dict((r[0], r[2]) for r in means.pop())["big"] == 2e300
+
+
+def test_area_grid_has_every_pair(spark):
+    from tallyflow.plans.clicks import area_product_grid
+    clicks = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (9, 7)], "city_id long, product_id long")
+    cities = spark.createDataFrame([(1, "n"), (2, None), (3, "n")], "city_id long, area string")
+    products = spark.createDataFrame([(7,), (8,)], "product_id long")
+    got = {tuple(r) for r in area_product_grid(clicks, cities, products).collect()}
+    assert got == {("n", 7, 2), ("n", 8, 0), (None, 7, 0), (None, 8, 1)}

@@ -138,8 +138,10 @@ def test_kafka_start_offsets_and_metric_writer(spark):
     from tallyflow.streaming.sources import kafka_starting_offsets
     stored = spark.createDataFrame([("g", "t", 0, 5), ("g", "t", 1, 9), ("h", "t", 0, 1)],
                                    "group_id string, topic string, partitions int, offset bigint")
-    assert json.loads(kafka_starting_offsets(stored, "g", "t")) == {"t": {"0": 5, "1": 9}}
-    assert kafka_starting_offsets(stored, "nobody", "t") == "earliest"
+    assert json.loads(kafka_starting_offsets(stored, "g", "t", partition_count=2)) == \
+        {"t": {"0": 5, "1": 9}}
+    assert json.loads(kafka_starting_offsets(stored, "nobody", "t", partition_count=1)) == \
+        {"t": {"0": -2}}
     assert json.loads(kafka_starting_offsets(stored, "g", "t", partition_count=3)) == \
         {"t": {"0": 5, "1": 9, "2": -2}}
     counts = spark.createDataFrame([("h 1", None, "WARN", 3)],

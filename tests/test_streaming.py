@@ -67,9 +67,9 @@ def test_alert_counts_examples(spark):
                                   ("h", "svc", "INFO", None), (None, "svc", "INFO", "fine")],
                                  "hostname string, servicename string, logtype string, "
                                  "loginfo string")
-    got = {(r[0], r[1]): r[3] for r in jobs.alert_counts_for(logs, ["disk", "timeout"]).collect()}
+    got = {(r[0], r[1]): r[3] for r in jobs.alert_counts(logs, ["disk", "timeout"]).collect()}
     assert got == {("h", "svc"): 1, (None, "svc"): 0}
-    assert jobs.alert_counts_for(logs, []).count() == 0
+    assert jobs.alert_counts(logs, []).count() == 0
 
 
 def test_monitor_resumes_from_stored_offsets_and_records_ledger(spark):
