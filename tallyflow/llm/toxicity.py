@@ -79,7 +79,9 @@ class CharacterModel:
                     options = ((char, 0.0),)
                 else:
                     options = tuple((c, SWAP) for c in LOOKALIKES.get(char, ""))
-                    if not char.isdigit():
+                    if char.isdigit():  # one that looks like no letter stands for itself
+                        options = options or ((char, 0.0),)
+                    else:
                         reach((context, read), score + (STRAY_LOOKALIKE if options else STRAY),
                               text)
                 for meant, cost in options:

@@ -130,6 +130,8 @@ def test_disguised_words_are_restored():
     model = toxicity.CharacterModel(counts)
     assert [toxicity.plain_word(w, model) for w in ["1d10t", "i.d.i.o.t", "idiooot", "Hello!"]] == [
         "idiot", "idiot", "idiot", "hello"]
+    assert [toxicity.plain_word(w, model) for w in ["2idiot", "idio6t", "a²b", "6.a"]] == [
+        "2idiot", "idio6t", "a²b", "6a"]
     assert toxicity.join_spaced(b"an i d i o t".split())[-1] == b"idiot"
 
 
