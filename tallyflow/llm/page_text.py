@@ -1,11 +1,12 @@
 """Main text of web pages: site templates out, article text in.
 
-A site's template repeats the same elements on page after page. The elements
-around the main content are hashed with everything inside them, Spark counts on
-how many pages of a host each hash occurs, and those that recur are deleted from
-the pages that have them. What a page marks as furniture itself (menus, footers,
-forms, adverts and so on) goes too. Content inside the page's article is never
-judged by recurrence: copies of an article are still articles.
+A site's template repeats the same elements on page after page. Elements are
+hashed with everything inside them, Spark counts in how many different articles
+(or, around the articles, on how many different pages) of a host each hash
+occurs, and those that recur are deleted from the pages that have them. What a
+page marks as furniture itself (menus, footers, forms, adverts and so on) goes
+too. Copies of an article are still articles: equal ones count once, and what
+recurs only amid much the same text stays.
 """
 
 from __future__ import annotations
@@ -15,15 +16,20 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.url_filter import url_host
 
-#: On how many pages of its host an element must occur to be part of the template.
+#: In how many articles or pages of its host an element must occur to be part of the template.
 TEMPLATE_PAGES = 10
+#: Least variance of the marks of the text around it. Marks lie evenly between 0 and 1 (variance
+#: 1/12) if the texts differ, and are nearly all equal if they are versions of one text.
+TEMPLATE_VARIANCE = 0.02
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
                  r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -33,6 +39,9 @@ BLOCKS = frozenset("""address article aside blockquote body caption dd details d
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol option p pre
     section summary table tbody td tfoot th thead tr ul""".split())
 CONTENT = frozenset(["article", "main"])
+#: Inside an article these stay or go whole: one item or cell may well recur.
+WHOLES = frozenset(["dl", "ol", "table", "ul"])
+WORD = re.compile(r"<[^>]*>|(\w+)")
 FURNITURE = frozenset("""aside button dialog footer form head header iframe menu nav noscript object
     script select style svg template textarea title""".split())
 #: Words in class, id or role that name furniture.
@@ -51,6 +60,15 @@ class Element:
     body: int
     end: int = -1
     inside: int = -1  # index of the parent
+    content: int = -1  # index of the innermost article or main element around it
+    in_whole: bool = False  # lies in a list or table of that element
+    holds_content: bool = False  # is an article or main element, or has one in it
+
+    def can_recur(self) -> bool:
+        """Whether it may be part of a template; in an article, words in running text may not."""
+        if self.holds_content or self.end <= self.body or self.name in ("html", "body"):
+            return False
+        return self.content < 0 or not self.in_whole and (self.name in BLOCKS or "-" in self.name)
 
     def is_furniture(self) -> bool:
         if self.name in FURNITURE:
@@ -80,8 +98,21 @@ def parse(html: str) -> list[Element]:
                     del stack[depth:]
                     break
             continue
-        elements.append(Element(name, found[3], found.start(), at, at if name in VOID else -1,
-                                stack[-1] if stack else -1))
+        e = Element(name, found[3], found.start(), at, at if name in VOID else -1,
+                    stack[-1] if stack else -1)
+        if stack:
+            parent = elements[e.inside]
+            if parent.name in CONTENT:
+                e.content = e.inside
+            else:
+                e.content = parent.content
+                e.in_whole = parent.in_whole or parent.name in WHOLES
+        elements.append(e)
+        if name in CONTENT:
+            up = len(elements) - 1
+            while up >= 0 and not elements[up].holds_content:
+                elements[up].holds_content = True
+                up = elements[up].inside
         if name in RAW:
             close = re.compile(f"</{name}[^>]*>|\\Z", re.I).search(html, at)
             at = elements[-1].end = close.end()
@@ -92,32 +123,71 @@ def parse(html: str) -> list[Element]:
     return elements
 
 
-def subtree_hash(html: str, element: Element) -> int:
-    """A 64-bit hash of an element with all that is in it."""
+def _hash(html: str, element: Element, place: bytes = b"") -> int:
     source = html[element.start:element.end].encode("utf-8", "surrogatepass")
-    return int.from_bytes(hashlib.blake2b(source, digest_size=8).digest(), "big", signed=True)
+    return int.from_bytes(hashlib.blake2b(source, digest_size=8, key=place).digest(), "big",
+                          signed=True)
+
+
+def subtree_hash(html: str, element: Element) -> int:
+    """A 64-bit hash of an element with all that is in it, and of whether an article is around it."""
+    return _hash(html, element, b"content" if element.content >= 0 else b"")
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    return (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def outer_subtrees(html: str) -> set[int]:
-    """Hashes of the elements outside the main content that do not contain it."""
+def recurring_candidates(html: str) -> dict[int, int]:
+    """Hash and index of each element that may be part of the site's template."""
     elements = parse(html)
-    shut = [False] * len(elements)  # holds main content, or lies in it
+    gone_until, out = 0, {}
     for i, e in enumerate(elements):
-        if e.name in CONTENT or e.inside >= 0 and elements[e.inside].name in CONTENT:
-            shut[i] = True
-            up = e.inside
-            while up >= 0 and not shut[up]:
-                shut[up] = True
-                up = elements[up].inside
-    inner, out = 0, set()
-    for i, e in enumerate(elements):
-        if e.name in CONTENT:
-            inner = max(inner, e.end)
-        if not shut[i] and e.start >= inner and e.end > e.body and e.name not in ("html", "body"):
-            out.add(subtree_hash(html, e))
+        if e.start < gone_until:
+            continue
+        if e.is_furniture():
+            gone_until = e.end
+        elif e.can_recur():
+            out.setdefault(subtree_hash(html, e), i)
     return out
 
 
+def surroundings(html: str) -> list[tuple[int, int, float]]:
+    """For each candidate: its hash, its article's or page's hash, and a mark of the text around it.
+
+    The mark is drawn from the smallest hash of three words in a row outside the
+    element, so versions of one text nearly always share it.
+    """
+    found = recurring_candidates(html)
+    if not found:
+        return []
+    elements = parse(html)
+    words = [(m.start(), m[1]) for m in WORD.finditer(html) if m[1]]
+    starts = np.array([at for at, _ in words], np.int64)
+    codes = np.zeros(len(words) + 2, np.uint64)
+    codes[:len(words)] = [crc32(w.encode("utf-8", "surrogatepass")) for _, w in words]
+    threes = _mix(_mix(_mix(codes[:-2]) + codes[1:-1]) + codes[2:])
+    page = Element("", "", 0, 0, len(html))
+    areas: dict[int, tuple[int, int, np.ndarray, np.ndarray]] = {}
+    least, marks = np.full(1, 2**64 - 1, np.uint64), []
+    for i in found.values():
+        e = elements[i]
+        if e.content not in areas:
+            area = elements[e.content] if e.content >= 0 else page
+            first, last = np.searchsorted(starts, [area.start, area.end])
+            own = threes[first:last]
+            areas[e.content] = (_hash(html, area), int(first),
+                                np.minimum.accumulate(np.concatenate([least, own])),
+                                np.minimum.accumulate(np.concatenate([least, own[::-1]]))[::-1])
+        _, first, before, after = areas[e.content]
+        a, b = np.searchsorted(starts, [e.start, e.end]) - first
+        marks.append(min(before[a], after[b]))
+    drawn = (_mix(np.array(marks, np.uint64)) >> np.uint64(11)) / 2.0**53
+    return [(h, areas[elements[i].content][0], m)
+            for (h, i), m in zip(found.items(), drawn.tolist())]
+
+
 def main_text(html: str, template: frozenset[int] | set[int] = frozenset()) -> str:
     """The page's main text: blocks in page order, an empty line between them.
 
@@ -132,7 +202,7 @@ def main_text(html: str, template: frozenset[int] | set[int] = frozenset()) -> s
         if e.start < gone_until:
             continue
         inside = e.start < content_until
-        if e.is_furniture() or template and not inside and subtree_hash(html, e) in template:
+        if e.is_furniture() or template and e.can_recur() and subtree_hash(html, e) in template:
             gaps.append((e.start, e.end))
             gone_until = e.end
         elif e.name in CONTENT and not inside:
@@ -175,19 +245,35 @@ def main_text(html: str, template: frozenset[int] | set[int] = frozenset()) -> s
 
 def site_templates(pages: DataFrame, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """(page_id, template): for each page the hashes of its elements that its host repeats."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(outer_subtrees(h or "")) for h in batch.column("html").to_pylist()]
+            found = [list(recurring_candidates(h or "")) for h in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("host"), pa.array(found, pa.list_(
                     pa.int64()))], ["page_id", "host", "subtrees"])
 
-    subtrees = pages.select("page_id", url_host(F.col("url")).alias("host"), "html").mapInArrow(
-        run, "page_id long, host string, subtrees array<long>").select(
-        "page_id", "host", F.explode("subtrees").alias("subtree"))
-    repeated = (subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n"))
-                .where(F.col("n") >= min_pages).drop("n"))
-    return subtrees.join(repeated, ["host", "subtree"]).groupBy("page_id").agg(
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(host, *found) for host, html in zip(
+                batch.column("host").to_pylist(), batch.column("html").to_pylist())
+                for found in surroundings(html or "")]
+            columns = zip(*rows) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, [
+                    pa.string(), pa.int64(), pa.int64(), pa.float64()])],
+                ["host", "subtree", "area", "mark"])
+
+    pages = pages.select("page_id", url_host(F.col("url")).alias("host"), "html")
+    key = F.xxhash64("host", "subtree").alias("key")
+    repeated = (pages.select("host", "html").mapInArrow(
+        places, "host string, subtree long, area long, mark double")
+        .groupBy(key, "area").agg(F.min("mark").alias("mark"))
+        .groupBy("key").agg(F.count("*").alias("n"), F.var_pop("mark").alias("variance"))
+        .where((F.col("n") >= min_pages) & (F.col("variance") >= TEMPLATE_VARIANCE))
+        .select("key"))
+    return pages.mapInArrow(candidates, "page_id long, host string, subtrees array<long>").select(
+        "page_id", "host", F.explode("subtrees").alias("subtree")).select(
+        "page_id", "subtree", key).join(repeated, "key").groupBy("page_id").agg(
         F.collect_set("subtree").alias("template"))
 
 

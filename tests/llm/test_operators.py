@@ -142,6 +142,25 @@ def test_page_text_leaves_furniture_out():
     assert page_text.main_text("") == ""
 
 
+def test_elements_that_a_site_repeats_inside_its_articles_go(spark):
+    # Made-up pages: twelve articles, then twelve copies and twelve versions of one more.
+    box = "<div class='x1'>Read our <b>terms</b></div>"
+    stories = [" ".join(rng.choices(WORDS, k=40)) for _ in range(13)]
+    parts = [" ".join(rng.choices(WORDS, k=40)) for _ in range(8)]
+    bodies = [f"<p>{s}</p>{box}<p>see <a href='/'>home</a> {i}</p><ul><li>salt<li>{i}</ul>"
+              for i, s in enumerate(stories[:12])]
+    bodies += [f"<p>{stories[12]}</p><p>copied</p>"] * 12
+    bodies += ["".join(f"<p>{p}</p>" for p in parts) + f"<p>version {i}</p>" for i in range(12)]
+    rows = spark.createDataFrame(
+        [(i, f"http://a.net/{i}", f"<body><article>{b}</article></body>")
+         for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    texts = [r["text"] for r in page_text.extract_text(rows).orderBy("page_id").collect()]
+    assert texts[:12] == [f"{' '.join(s.split())}\n\nsee home {i}\n\nsalt\n\n{i}"
+                          for i, s in enumerate(stories[:12])]
+    assert texts[12:24] == [f"{stories[12]}\n\ncopied"] * 12
+    assert texts[24:] == ["\n\n".join([*parts, f"version {i}"]) for i in range(12)]
+
+
 def test_url_rules_and_model(spark):
     urls = [None, "no address", "http://A.net", "http://a.net/x", "https://b.example.net/en/1?q",
             "http://example.com/de/", "http://w.org/fr/2#x", "http://w.org/en/2"]
