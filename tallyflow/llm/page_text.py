@@ -44,7 +44,7 @@ WHOLES = frozenset(["dl", "ol", "table", "ul"])
 WORD = re.compile(r"<[^>]*>|(\w+)")
 FURNITURE = frozenset("""aside button dialog footer form head header iframe menu nav noscript object
     script select style svg template textarea title""".split())
-#: Words in class, id or role that name furniture.
+#: Whole names in class, id or role that mark furniture.
 FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs
     comment comments consent cookie cookies footer header menu modal nav navbar navigation newsletter
     notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar
@@ -71,11 +71,12 @@ class Element:
         return self.content < 0 or not self.in_whole and (self.name in BLOCKS or "-" in self.name)
 
     def is_furniture(self) -> bool:
-        if self.name in FURNITURE:
+        """By its tag or names; names never condemn main content, nor does a form around it."""
+        if self.name in FURNITURE and not (self.name == "form" and self.holds_content):
             return True
-        if not self.attributes or self.name in ("html", "body"):
+        if not self.attributes or self.holds_content or self.name in ("html", "body"):
             return False
-        return any(not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", v.lower()))
+        return any(not FURNITURE_NAMES.isdisjoint(v.strip("\"'").lower().split())
                    for v in NAMES.findall(self.attributes))
 
 

@@ -142,6 +142,17 @@ def test_page_text_leaves_furniture_out():
     assert page_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post category-social'><p>one</p></article><p>left</p>",
+    "<main class='with-sidebar'><p>one</p></main><p>left</p>",
+    "<article class='social'><p>one</p></article><p>left</p>",
+    "<div id=widget><article><p>one</p></article></div><p>left</p>",
+    "<form><main><p>one</p></main></form><p>left</p>",
+    "<p class='ad-hoc'>one</p><p class='wide ad'>two</p>"])
+def test_names_do_not_remove_main_content(page):
+    assert page_text.main_text(page) == "one"
+
+
 def test_elements_that_a_site_repeats_inside_its_articles_go(spark):
     # Made-up pages: twelve articles, then twelve copies and twelve versions of one more.
     box = "<div class='x1'>Read our <b>terms</b></div>"
