@@ -3,13 +3,14 @@
 Writers hide insults behind digits and signs ("1d10t"), spaces ("i d i o t") and
 repetition ("idiooot"). A disguised word is a lattice of characters that could be
 meant; the path that a character model finds likeliest (Viterbi) is the restored
-word. Words and word beginnings are weighted by how much more often they occur in
+word. In a row of single characters the path also decides where words end. Words and word beginnings are weighted by how much more often they occur in
 toxic documents, and small boosted trees turn a document's weights into a score.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -29,14 +30,16 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 #: Log-probability of writing a look-alike, a repeated letter, a sign between letters, or a
 #: sign that could have been a look-alike.
 SWAP, REPEAT, STRAY, STRAY_LOOKALIKE = -1.0, -2.5, -0.5, -6.0
+#: Log-probability that a spaced-out word is none of the common words.
+UNCOMMON = -3.0
 
 EDGE = ".,;:!?#$%&*\"'()[]{}<>|-_~`/\\"
 LETTERS_ONLY = re.compile(r"[^\W\d_]+")
 TRIPLE = re.compile(r"(.)\1\1")
 #: A letter, then at least one look-alike or sign, then another letter; or a look-alike in front.
 MIXED = re.compile(r"[^\W\d_][^\w\s]*[0-9@$!|+(€*._\-][^\s]*[^\W\d_]|^[0-9@$!|+(€][^\s]*[^\W\d_]")
-#: Single letters in a row that are read as one spaced-out word.
-SPACED = 4
+#: Single characters in a row that are read as spaced-out words.
+SPACED = 3
 
 STEMS = range(4, 9)
 MIN_DOCS = 4
@@ -46,9 +49,14 @@ FEATURES = {"best": 1, "tokens": 1, "kinds": 1, "sum": 1, "share": 1, "log_words
 
 @dataclass
 class CharacterModel:
-    """Smoothed character trigrams of words; ``^`` begins and ``$`` ends a word."""
+    """Smoothed character trigrams of words; ``^`` begins and ``$`` ends a word.
+
+    ``words`` gives in how many documents each common word occurs.
+    """
 
     counts: dict[str, int]
+    words: dict[str, int] = field(default_factory=dict)
+    _sorted: list[str] = field(default_factory=list)
     _known: dict[str, float] = field(default_factory=dict)
 
     def chance(self, context: str, char: str) -> float:
@@ -92,6 +100,58 @@ class CharacterModel:
                    for (context, _), (score, text) in paths.items())[1]
 
 
+    def split(self, run: str) -> list[str]:
+        """The likeliest words behind characters that all stand apart."""
+        run = run.lower()
+        if not any(map(str.isalpha, run)):
+            return [run]
+        if len(self._sorted) != len(self.words):
+            self._sorted = sorted(self.words)
+        total = log(sum(self.words.values()) or 1)
+
+        def begins_word(text: str) -> bool:
+            at = bisect_left(self._sorted, text)
+            return at < len(self._sorted) and self._sorted[at].startswith(text)
+
+        # A path is (score, words before, letters of this word). Its state is whether the word is
+        # a common one, the letters that matter for what follows, and the last character read.
+        paths: dict[tuple[bool, str, str], tuple[float, tuple | None, str]] = {}
+        ended: tuple[float, tuple | None] = (0.0, None)
+        for char in run:
+            paths[True, "", ""] = (*ended, "")
+            paths[False, "^^", ""] = (ended[0] + UNCOMMON, ended[1], "")
+            following: dict[tuple[bool, str, str], tuple[float, tuple | None, str]] = {}
+            lookalikes = LOOKALIKES.get(char, "")
+            options = [(char, 0.0)] if char.isalpha() or char.isdigit() and not lookalikes else [
+                (c, SWAP) for c in lookalikes]
+            for (common, tail, read), (score, before, text) in paths.items():
+                steps = []
+                if char == read:
+                    steps.append((tail, read, score + REPEAT, text))
+                if not char.isalpha() and not char.isdigit():
+                    steps.append((tail, read, score + (STRAY_LOOKALIKE if options else STRAY), text))
+                for meant, cost in options:
+                    if not common:
+                        steps.append((tail[1] + meant, char,
+                                      score + cost + self.chance(tail, meant), text + meant))
+                    elif begins_word(text + meant):
+                        steps.append((text + meant, char, score + cost, text + meant))
+                for tail_after, last, reached, letters in steps:
+                    state = common, tail_after, last
+                    if state not in following or following[state][0] < reached:
+                        following[state] = reached, before, letters
+            paths = following
+            ended = max(((score + (log(self.words[text]) - total if common else
+                                   self.chance(tail, "$")), (before, text))
+                         for (common, tail, _), (score, before, text) in paths.items()
+                         if not common or text in self.words), key=lambda end: end[0])
+        found, rest = [], ended[1]
+        while rest:
+            rest, text = rest
+            found.append(text)
+        return [w for w in reversed(found) if w]
+
+
 def plain_word(word: str, model: CharacterModel | None) -> str:
     """``word`` in lower case without signs around it; restored if it looks disguised."""
     word = word.lower()
@@ -103,8 +163,11 @@ def plain_word(word: str, model: CharacterModel | None) -> str:
     return bare
 
 
-def join_spaced(words: list[bytes]) -> list[bytes]:
-    """``words`` with each run of ``SPACED`` or more single characters added as one word."""
+def join_spaced(words: list[bytes], model: CharacterModel | None = None) -> list[bytes]:
+    """``words`` and the words behind each run of ``SPACED`` or more single characters.
+
+    Without a model a run is one word.
+    """
     short = np.fromiter(map(len, words), np.int64, len(words)) <= 2  # bytes: one character
     runs = np.flatnonzero(np.diff(np.concatenate([[0], short, [0]])))
     more = []
@@ -117,7 +180,8 @@ def join_spaced(words: list[bytes]) -> list[bytes]:
                     run.append(char)
                 else:
                     if len(run) >= SPACED:
-                        more.append("".join(run).encode())
+                        joined = "".join(run)
+                        more += [w.encode() for w in (model.split(joined) if model else [joined])]
                     run = []
     return words + more if more else words
 
@@ -139,7 +203,7 @@ class ToxicityModel:
         return max((self.weights.get(k, 0.0) for k in keys), default=0.0)
 
     def features(self, text: bytes) -> list[float]:
-        words = join_spaced(text.split())
+        words = join_spaced(text.split(), self.characters)
         known = self._known
         if len(known) > 500_000:
             known.clear()
@@ -203,14 +267,17 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MODEL
     sizes = sample.where(for_words).agg(F.count_if(F.col("toxic") > 0),
                                              F.count_if(F.col("toxic") <= 0)).first()
     counts = _key_counts(known.where(for_words)).where(
-        F.col("key").startswith("~") | (F.col("toxic") >= MIN_DOCS))
+        F.col("key").startswith("~") | (F.col("toxic") >= MIN_DOCS) |
+        (F.col("key").startswith("=") & (F.col("clean") + F.col("toxic") >= MIN_DOCS)))
     ratio = F.log(((F.col("toxic") + 0.1) / (sizes[0] + 1)) / (
         (F.col("clean") + 0.5) / (sizes[1] + 1)))
     rows = counts.withColumn("ratio", ratio).where(
-        F.col("key").startswith("~") | (F.col("ratio") > 1)).collect()
+        F.col("key").startswith("~") | F.col("key").startswith("=") | (F.col("ratio") > 1)).collect()
     model = ToxicityModel(
-        CharacterModel({r["key"][1:]: r["clean"] for r in rows if r["key"][0] == "~"}),
-        {r["key"]: r["ratio"] for r in rows if r["key"][0] != "~"})
+        CharacterModel({r["key"][1:]: r["clean"] for r in rows if r["key"][0] == "~"},
+                       {r["key"][1:]: r["clean"] + r["toxic"] for r in rows if r["key"][0] == "="}),
+        {r["key"]: r["ratio"] for r in rows
+         if r["key"][0] != "~" and r["toxic"] >= MIN_DOCS and r["ratio"] > 1})
     seen = _features(known.where(~for_words), model, ["toxic"]).orderBy("doc_id", "toxic").toPandas()
     if seen["toxic"].nunique() > 1:
         model.trees = fit_trees(seen[list(FEATURES)].to_numpy(float),

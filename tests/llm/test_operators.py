@@ -135,6 +135,23 @@ def test_disguised_words_are_restored():
     assert toxicity.join_spaced(b"an i d i o t".split())[-1] == b"idiot"
 
 
+def test_insults_in_spaced_letters_are_found(spark):
+    # Made-up documents: the toxic ones hold an insult.
+    plain = "you are a good friend and this is the house of an other man".split()
+    insults = ["idiot", "moron", "ass"]
+    rows = [(i, " ".join(rng.sample(plain, 9) + [insults[i // 2 % 3]] * (i % 2)), i % 2)
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(docs, docs.select("doc_id", "toxic"))
+    for text, found in {"you are a m o r o n": ["a", "moron"], "y o u i d i o t": ["you", "idiot"],
+                        "you a $ s": ["ass"], "m 0 r o n i d i o o o t": ["moron", "idiot"],
+                        "a g o o d m a n": ["a", "good", "man"]}.items():
+        words = text.split()
+        assert toxicity.join_spaced(text.encode().split(), model.characters)[len(words):] == [
+            w.encode() for w in found]
+        assert (model.features(text.encode())[0] > 0) == (not {*found}.isdisjoint(insults))
+
+
 def test_page_text_leaves_furniture_out():
     page = ("<html><nav>menu</nav><article><h1>A &amp; B</h1><p><b>one\n two<br>three<p>four</p>"
             "<div class='comments'>me too</div><script>'</p>'</script></article><footer>f</footer>")
