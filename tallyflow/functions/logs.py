@@ -13,6 +13,9 @@ LOG_FIELDS = ("hostname", "servicename", "time", "logtype", "loginfo")
 # Log levels the alert jobs look at.
 ALERT_LEVELS = ("WARN", "ERROR")
 
+# Key of the object put after a record's text, to see that all of the text was read.
+_END = "__end"
+
 LOG_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS])
 
 
@@ -42,22 +45,30 @@ def decode_payload(col: Column | str) -> Column:
 def parse_log_record(col: Column | str) -> Column:
     """Parse JSON text into a struct of the five log fields.
 
-    The struct is null unless the text is a JSON object: null, empty, ``null``,
-    truncated, array and scalar texts all give null, while ``{}`` gives a struct
-    whose fields are all null. Non-string values are kept as their JSON text.
+    The struct is null unless the text is one JSON object and nothing else:
+    null, empty, ``null``, truncated, array and scalar texts all give null, as
+    does text after the object, while ``{}`` gives a struct whose fields are
+    all null. Non-string values are kept as their JSON text.
     """
     parsed = _json_values(_col(col))
-    return F.when(_is_one_object(parsed), F.get(parsed, F.lit(0)))
+    record = F.get(parsed, F.lit(0))
+    return F.when(_is_one_object(parsed), F.struct(*[record[f].alias(f) for f in LOG_FIELDS]))
 
 
 def _json_values(text: Column) -> Column:
-    """The text's JSON objects; one object and nothing else gives one element that is not null."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(LOG_SCHEMA),
-                       {"allowSingleQuotes": "false"})
+    """The text's JSON objects, and one more that shows that the parser came to the end.
+
+    The parser stops where an array closes. Without the mark, text that closes
+    the array itself would hide whatever follows.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    schema = T.StructType([*LOG_SCHEMA.fields, T.StructField(_END, T.StringType())])
+    return F.from_json(marked, T.ArrayType(schema), {"allowSingleQuotes": "false"})
 
 
 def _is_one_object(values: Column) -> Column:
-    return F.coalesce((F.size(values) == 1) & F.get(values, F.lit(0)).isNotNull(), F.lit(False))
+    return F.coalesce((F.size(values) == 2) & F.get(values, F.lit(0)).isNotNull()
+                      & F.get(values, F.lit(1))[_END].isNotNull(), F.lit(False))
 
 
 def with_log_fields(df: DataFrame, json_col: str, time_name: str = "time") -> DataFrame:
@@ -126,7 +137,7 @@ def event_time(col: Column | str) -> Column:
     result never depends on the session's time zone or its daylight-saving gaps.
     """
     c = _col(col)
-    shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:[0-5]\d(,\d{3})?$"
+    shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:[0-5]\d(,\d{3})?\z"
     part = [F.substring(c, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2),
                                                                 (12, 2), (15, 2))]
     seconds = F.translate(F.substring(c, 18, 6), ",", ".").cast("decimal(5,3)")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions import (
     contains_any, date_parts, decode_payload, escape_metric_tag, event_time, number_or_default,
-    parse_double, parse_log_record, prefix, series_key, split_fields, strip_brackets)
+    parse_double, parse_int, parse_log_record, prefix, series_key, split_fields, strip_brackets)
 
 
 def one_col(spark, values, dtype="string"):
@@ -87,7 +87,7 @@ def test_parse_log_record_objects_only(spark):
 
 def test_event_time_formats(spark):
     df = one_col(spark, ["2026-03-01 00:00:07", "2026-03-01T00:00:07,250", "2026-13-01 00:00:00",
-                         "yesterday", None])
+                         "2026-03-01 00:00:07\n", None])
     got = [r[0] for r in df.select(event_time("s").cast("double")).collect()]
     base = datetime(2026, 3, 1, 0, 0, 7, tzinfo=timezone.utc).timestamp()
     assert got == [base, base + 0.25, None, None, None]
@@ -134,7 +134,7 @@ def test_only_one_json_object_is_a_log_record(spark):
     from tallyflow.functions import with_log_fields
     # Log texts made up for the test.
     texts = ['{"logtype":"A"}', "{}", '{"logtype":"A"} junk', '{"logtype":"A"}{"logtype":"B"}',
-             '{"logtype":"A"},{"logtype":"B"}', "{'logtype':'A'}", "null", "[]", "3", "", None]
+             '{"logtype":"A"}] junk', '{"logtype":"A"},{"logtype":"B"}', "{'logtype':'A'}", "null", "[]", "3", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "j string")
     assert [r["j"] for r in with_log_fields(df, "j").collect()] == texts[:2]
 
@@ -145,3 +145,10 @@ def test_lower_text_returns_plain_strings(spark):
         lower_text(F.col("v")).alias("v"))
     assert [r[0] for r in df.collect()] == ["titl\u00e9", None]
     assert df.schema["v"].dataType.simpleString() == "string"
+
+
+def test_a_line_end_is_no_part_of_a_number(spark):
+    df = one_col(spark, ["7", "7\r", "7\n", "-7"])
+    for parse, cast in ((parse_int, int), (parse_double, float)):
+        got = [r[0] for r in df.select(parse("s", trim=False)).collect()]
+        assert got == [cast(7), None, None, cast(-7)]
