@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions import ALERT_LEVELS, contains_any, decode_payload, with_log_fields
+from tallyflow.functions import (
+    ALERT_LEVELS, contains_any, decode_payload, event_time, once_if, with_log_fields)
 from tallyflow.operators.relational import with_global_position
 from tallyflow.plans.tables import load
 from tallyflow.session import scratch_dir
@@ -209,6 +210,40 @@ def error_rate_by_service(archive: DataFrame) -> DataFrame:
     return counts.withColumn("error_rate", F.col("errors") / F.col("records"))
 
 
+def gap_sessions(events: DataFrame, keys: Sequence[str], time: str, gap_seconds: float) -> DataFrame:
+    """Runs of events of one key in which no event is more than the gap after the one before.
+
+    Returns the keys, ``started_at``, ``ended_at`` and ``events``; null keys are
+    keys of their own. Events are first summed in cells as long as the gap,
+    which can't be torn apart. So only cells, not events, are put in order, and
+    a key with a third of all events costs no more than its time span.
+    """
+    gap = int(gap_seconds * 1_000_000)
+    at = F.unix_micros(time)
+    cells = events.groupBy(*keys, F.expr(f"unix_micros({time}) div {max(gap, 1)}").alias("cell")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("events"))
+    in_time = Window.partitionBy(*keys).orderBy("first")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))
+    runs = cells.withColumn("begins", begins.cast("int")).withColumn(
+        "run", F.sum("begins").over(in_time))
+    return runs.groupBy(*keys, "run").agg(
+        F.timestamp_micros(F.min("first")).alias("started_at"),
+        F.timestamp_micros(F.max("last")).alias("ended_at"), F.sum("events").alias("events")).drop("run")
+
+
+def alert_incidents(archive: DataFrame, rules: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """Alerts of each host and service, joined into incidents while gaps last up to ``gap_minutes``.
+
+    Alerts are records of any level that contain an enabled keyword, at the
+    time that they name themselves; those without a readable time are left out.
+    """
+    keywords = alert_keywords(rules)
+    # Conditions on a generated value: the optimizer would parse each record again for a filter.
+    alerts = archive_records(archive).select(*GROUP_KEYS, once_if(F.when(
+        contains_keyword("loginfo", keywords), event_time("time"))).alias("at"))
+    return gap_sessions(alerts, GROUP_KEYS, "at", gap_minutes * 60).withColumnRenamed("events", "alerts")
+
+
 # ---------------------------------------------------------------- runs over a data folder
 
 def run_enabled_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +273,11 @@ def run_archive_daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
                                 load(spark, folder, "alert_rules"))
 
 
+def run_alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return alert_incidents(load(spark, folder, "role_log_archive"),
+                           load(spark, folder, "alert_rules"))
+
+
 def run_error_rate_by_service(spark: SparkSession, folder: str) -> DataFrame:
     return error_rate_by_service(load(spark, folder, "role_log_archive"))
 
@@ -317,6 +357,24 @@ SELECT day, hostname, servicename,
   AS alerts
 FROM rec WHERE EXISTS (SELECT 1 FROM kw) GROUP BY day, hostname, servicename"""
 
+_EVENT_TIME = r"""CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:[0-5]\d(,\d{3})?')
+  THEN try_strptime(rpad(replace(replace(t, 'T', ' '), ',', '.'), 23,
+                         CASE WHEN length(t) = 19 THEN '.000' ELSE '' END || ' '),
+                    '%Y-%m-%d %H:%M:%S.%g') END"""
+
+ALERT_INCIDENTS_SQL = f"""WITH {_RECORDS},
+t AS (SELECT json_extract_string(logjson, '$.hostname') AS hostname,
+        json_extract_string(logjson, '$.servicename') AS servicename,
+        json_extract_string(logjson, '$.time') AS t, json_extract_string(logjson, '$.loginfo') AS i
+      FROM role_log_archive WHERE json_valid(logjson) AND json_type(logjson) = 'OBJECT'),
+a AS (SELECT hostname, servicename, {_EVENT_TIME} AS happened FROM t
+      WHERE i IS NOT NULL AND EXISTS (SELECT 1 FROM kw WHERE contains(i, kw.keywords))),
+g AS (SELECT *, CASE WHEN happened - lag(happened) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+      FROM a WHERE happened IS NOT NULL WINDOW w AS (PARTITION BY hostname, servicename ORDER BY happened)),
+r AS (SELECT *, sum(begins) OVER (PARTITION BY hostname, servicename ORDER BY happened) AS run FROM g)
+SELECT hostname, servicename, min(happened) AS started_at, max(happened) AS ended_at, count(*) AS alerts
+FROM r GROUP BY hostname, servicename, run"""
+
 # Value bytes as text: valid UTF-8 decoded, otherwise each escaped high byte as U+FFFD.
 _DECODED = (r"coalesce(try(decode(value)), replace(replace(replace(regexp_replace("
             r"CAST(value AS VARCHAR), '\\x[89A-Fa-f][0-9A-Fa-f]', chr(65533), 'g'), "

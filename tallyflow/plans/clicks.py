@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions import event_time
@@ -196,7 +196,7 @@ def late_click_share(clicks: DataFrame) -> DataFrame:
     date parts); clicks without a readable time are counted but never late.
     """
     text = F.regexp_replace("action_time", "/", "-")
-    acted = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    acted = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
                    & event_time(text).isNotNull(), F.to_date(F.substring(text, 1, 10)))
     landed = F.try_to_date(F.col("create_day"), "yyyy-MM-dd")
     late = F.coalesce((acted < landed).cast("long"), F.lit(0))
@@ -205,6 +205,40 @@ def late_click_share(clicks: DataFrame) -> DataFrame:
     return counts.withColumn("late_share", F.col("late_clicks") / F.col("clicks"))
 
 
+def also_clicked_products(clicks: DataFrame, n: int = 5, block: int = 1000) -> DataFrame:
+    """For each product, the ``n`` others clicked in the same session most often (ties by id).
+
+    ``sessions`` is the number of sessions with both products. A session of
+    more than ``block`` clicks is dealt into blocks of products, and its pairs
+    of blocks into groups of their own: no task holds a whole large session,
+    and ordinary sessions are one group.
+    """
+    clicks = clicks.where("product_id IS NOT NULL").select("session_id", "product_id")
+    large = clicks.groupBy("session_id").agg(
+        F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1")
+    mine = F.pmod(F.xxhash64("product_id"), F.coalesce("blocks", F.lit(1))).cast("int")
+    dealt = clicks.join(large, "session_id", "left").select(
+        "session_id", "product_id", mine.alias("mine"),
+        F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("other"))
+    low, high = F.least("mine", "other"), F.greatest("mine", "other")
+
+    def products_of(side: str) -> Column:
+        return F.collect_set(F.when(F.col("mine") == F.col(side), F.col("product_id"))).alias(side)
+    groups = dealt.select("*", low.alias("low"), high.alias("high")).groupBy(
+        "session_id", F.col("low").alias("i"), F.col("high").alias("j")).agg(
+            products_of("low"), products_of("high"))
+    pairs = groups.select("i", "j", F.explode("low").alias("p"), "high").select(
+        "i", "j", "p", F.explode("high").alias("q")).where("i < j OR p < q")
+    counts = pairs.groupBy(F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q")).agg(
+        F.count("*").alias("sessions"))
+    both = counts.select(
+        F.explode(F.array(F.struct(F.col("p").alias("product_id"), F.col("q").alias("also_product_id")),
+                          F.struct(F.col("q").alias("product_id"), F.col("p").alias("also_product_id"))))
+        .alias("pair"), "sessions").select("pair.*", "sessions")
+    return top_n_per_group(both, "product_id", [F.desc("sessions"), F.asc("also_product_id")], n) \
+        .select("product_id", "rank", "also_product_id", "sessions")
+
+
 # ---------------------------------------------------------------- runs over a data folder
 
 def top_products_from_sources(spark: SparkSession, clicks_table: str, db_url: str,
@@ -283,6 +317,10 @@ def run_late_click_share(spark: SparkSession, folder: str) -> DataFrame:
     return late_click_share(load(spark, folder, "user_click"))
 
 
+def run_also_clicked_products(spark: SparkSession, folder: str) -> DataFrame:
+    return also_clicked_products(load(spark, folder, "user_click"))
+
+
 def run_products_name_like(spark: SparkSession, folder: str) -> DataFrame:
     return products_name_like(load(spark, folder, "product_info"))
 
@@ -407,3 +445,12 @@ SELECT session_id, count(*) AS clicks, count(a) AS timed_clicks, min(a) AS first
   CAST(epoch(strptime(max(a), '%Y-%m-%d %H:%M:%S')) - epoch(strptime(min(a), '%Y-%m-%d %H:%M:%S'))
        AS BIGINT) AS duration_seconds
 FROM n GROUP BY session_id"""
+
+ALSO_CLICKED_PRODUCTS_SQL = """
+WITH s AS (SELECT DISTINCT session_id, product_id FROM user_click WHERE product_id IS NOT NULL),
+c AS (SELECT x.product_id, y.product_id AS also_product_id, count(*) AS sessions
+      FROM s x JOIN s y ON x.session_id = y.session_id AND x.product_id <> y.product_id
+      GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id
+        ORDER BY sessions DESC, also_product_id) AS rank FROM c)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, also_product_id, sessions FROM r WHERE rank <= 5"""

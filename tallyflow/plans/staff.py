@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions import (
-    field, field_or_empty, once_if, parse_long, salt, split_fields, text_before)
+    field, field_or_empty, once_if, parse_int, parse_long, salt, split_fields, text_before)
 from tallyflow.operators.extensions import (
     mergeable_average, register_char_length, register_partial_mean)
+from tallyflow.operators.graphs import tree_positions
 from tallyflow.operators.relational import (
     rows_per_key, run_sql, take, top_n_per_group, with_global_position)
 from tallyflow.plans.tables import load
@@ -110,6 +111,24 @@ def average_salary_sql(spark: SparkSession, lines: DataFrame, view: str = "staff
     return run_sql(spark, text, {view: whole_salaries(lines)})
 
 
+def staff_reporting_lines(staff: DataFrame) -> DataFrame:
+    """Each person's manager, level below the top and number of people who report to them,
+    directly or through others.
+
+    People are the distinct ``empno`` values except 0. A manager is another
+    person; anybody else in ``leader`` leaves the person at the top, with level
+    0. If records share an ``empno``, the largest leader number counts. People
+    whose managers run in a circle keep their manager, but level and reports
+    are null.
+    """
+    people = staff.where("empno != 0").groupBy("empno").agg(
+        F.max(parse_int("leader")).alias("leader"))
+    others = people.select(F.col("empno").alias("manager"))
+    placed = people.join(others, (F.col("leader") == F.col("manager"))
+                         & (F.col("leader") != F.col("empno")), "left")
+    return tree_positions(placed, "empno", "manager").withColumnRenamed("below", "reports")
+
+
 # ---------------------------------------------------------------- exports
 
 def export_top_paid(staff: DataFrame, path: str, n: int = 3) -> None:
@@ -230,6 +249,10 @@ def run_staff_pay_projection(spark: SparkSession, folder: str) -> DataFrame:
     return staff_pay_projection(_lenient(spark, folder))
 
 
+def run_staff_reporting_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return staff_reporting_lines(_lenient(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -347,3 +370,21 @@ SELECT 'a', emp_no, year, month, day, ename, job, mgr, hire_date, CAST(sal * 2 A
 UNION ALL
 SELECT 'b', emp_no, year, month, day, ename, job, mgr, hire_date, sal, comm, dept_no
   FROM k WHERE dept_no = 10"""
+
+# Levels are walked down from the top, so people in circles are never reached.
+STAFF_REPORTING_LINES_SQL = f"""WITH RECURSIVE {_LENIENT},
+people AS (SELECT empno, max(CASE WHEN regexp_full_match(regexp_replace(leader, {_TRIM}), '{_INT}')
+        THEN TRY_CAST(regexp_replace(leader, {_TRIM}) AS INTEGER) END) AS leader
+      FROM lenient WHERE empno <> 0 GROUP BY empno),
+placed AS (SELECT a.empno, b.empno AS manager FROM people a
+      LEFT JOIN people b ON a.leader = b.empno AND a.empno <> b.empno),
+down AS (SELECT empno, 0 AS level FROM placed WHERE manager IS NULL
+         UNION ALL SELECT placed.empno, level + 1 FROM placed JOIN down ON placed.manager = down.empno),
+above AS (SELECT placed.empno, placed.manager AS boss FROM placed JOIN down ON placed.empno = down.empno
+          WHERE placed.manager IS NOT NULL
+          UNION ALL SELECT above.empno, placed.manager FROM above JOIN placed ON above.boss = placed.empno
+          WHERE placed.manager IS NOT NULL),
+teams AS (SELECT boss, count(*) AS reports FROM above GROUP BY boss)
+SELECT placed.empno, placed.manager, down.level,
+  CASE WHEN down.level IS NOT NULL THEN coalesce(teams.reports, 0) END AS reports
+FROM placed LEFT JOIN down ON placed.empno = down.empno LEFT JOIN teams ON placed.empno = teams.boss"""

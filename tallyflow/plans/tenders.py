@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions import field, field_or_empty, parse_double, split_fields
+from tallyflow.operators.graphs import connected_components
 from tallyflow.operators.relational import list_per_key, top_k
 from tallyflow.plans.tables import load
+from tallyflow.session import InterimTables
 
 # Company codes this short are junk (``-``, ``NA``, ``0``) and take no part in pairs.
 MIN_CODE_LENGTH = 6
@@ -56,6 +58,40 @@ def repeat_cobidder_pairs(bids: DataFrame, awards: DataFrame, min_count: int = 2
     return _pair_counts(bids, awards).where(F.col("pair_count") >= min_count)
 
 
+def bidding_rings(bids: DataFrame, awards: DataFrame, min_count: int = 2) -> DataFrame:
+    """Companies that win against each other in turn, with the ring that they belong to.
+
+    Two companies are linked when each has at least ``min_count`` times won a
+    lot in which the other bid. A ring is all companies that links connect,
+    named after its smallest company code; ``partners`` counts a company's own
+    links. Companies without links have no row.
+    """
+    pairs = repeat_cobidder_pairs(bids, awards, min_count).select(
+        F.least("winner", "bidder").alias("a"), F.greatest("winner", "bidder").alias("b"))
+    tables = InterimTables(bids.sparkSession, "rings")
+    # A directed pair occurs once, so a link is what two directed pairs fall on.
+    links = tables.save("links", pairs.groupBy("a", "b").count().where("count = 2").drop("count"))
+    partners = links.select(F.explode(F.array("a", "b")).alias("company")).groupBy("company").agg(
+        F.count("*").alias("partners"))
+    rings = tables.save("rings", connected_components(links).select(
+        F.col("node").alias("company"), F.col("component").alias("ring")))
+    sizes = rings.groupBy("ring").agg(F.count("*").alias("ring_size"))
+    return rings.join(sizes, "ring").join(partners, "company").select(
+        "company", "ring", "ring_size", "partners")
+
+
+def lot_ring_activity(bids: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per lot, how many different companies of the ``company`` column of ``watchlist`` bid.
+
+    Every lot has a row, also with 0. Codes are compared exactly; codes too
+    short to be a company's are ignored.
+    """
+    watched = watchlist.select(F.col("company").alias("watched")).where(
+        F.length("watched") >= MIN_CODE_LENGTH).distinct()
+    hits = bids.join(watched, bids["company"] == watched["watched"], "left")
+    return hits.groupBy("lot").agg(F.count_distinct("watched").alias("watched_bidders"))
+
+
 def lot_bidder_lists(bids: DataFrame) -> DataFrame:
     """Each lot with the sorted list of all its bidders, repeats kept."""
     return list_per_key(bids, ["lot"], "company", "bidders", nulls_kept=False)
@@ -117,6 +153,14 @@ def _pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
             clean_tender_pairs(load(spark, folder, "tender_awards")))
 
 
+def run_bidding_rings(spark: SparkSession, folder: str) -> DataFrame:
+    return bidding_rings(*_pairs(spark, folder))
+
+
+def run_lot_ring_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return lot_ring_activity(_pairs(spark, folder)[0], load(spark, folder, "company_watchlist"))
+
+
 def run_lot_bid_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return lot_bid_amounts(load(spark, folder, "tender_bids"))
 
@@ -173,7 +217,7 @@ _BOTH = _clean("tender_bids", "bids") + "," + _clean("tender_awards", "awards")
 
 CLEAN_BID_PAIRS_SQL = f"WITH {_clean('tender_bids', 'bids')} SELECT lot, company FROM bids"
 
-_PAIRS = f"""WITH {_BOTH},
+_PAIRS = f"""WITH RECURSIVE {_BOTH},
 pc AS (SELECT a.company AS winner, b.company AS bidder, count(*) AS pair_count
        FROM awards a JOIN bids b ON a.lot = b.lot
        WHERE a.company <> b.company AND length(a.company) > 5 AND length(b.company) > 5
@@ -186,6 +230,21 @@ FROM pc ORDER BY pair_count DESC, winner, bidder LIMIT 10"""
 
 REPEAT_COBIDDER_PAIRS_SQL = f"{_PAIRS} SELECT winner, bidder, pair_count FROM pc WHERE pair_count >= 2"
 
+BIDDING_RINGS_SQL = f"""{_PAIRS},
+l AS (SELECT x.winner AS a, x.bidder AS b FROM pc x JOIN pc y
+        ON x.winner = y.bidder AND x.bidder = y.winner
+      WHERE x.pair_count >= 2 AND y.pair_count >= 2),
+near AS (SELECT a, a AS b FROM l UNION SELECT near.a, l.b FROM near JOIN l ON near.b = l.a),
+rings AS (SELECT a AS company, min(b) AS ring, count(*) AS ring_size FROM near GROUP BY a)
+SELECT company, ring, ring_size, partners FROM rings
+JOIN (SELECT a AS company, count(*) AS partners FROM l GROUP BY a) USING (company)"""
+
+LOT_RING_ACTIVITY_SQL = f"""WITH {_clean('tender_bids', 'bids')}
+SELECT lot, count(DISTINCT company) FILTER (
+  WHERE company IN (SELECT company FROM company_watchlist WHERE length(company) > 5))
+  AS watched_bidders
+FROM bids GROUP BY lot"""
+
 LOT_BIDDER_LISTS_SQL = f"""WITH {_clean('tender_bids', 'bids')}
 SELECT lot, list(company ORDER BY company) AS bidders FROM bids GROUP BY lot"""
 

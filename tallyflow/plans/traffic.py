@@ -20,7 +20,7 @@ from tallyflow.plans.tables import load
 from tallyflow.session import scratch_dir
 from tallyflow.sinks.files import write_text_lines
 
-_TIME = r"^\[\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\]$"
+_TIME = r"^\[\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\]\z"
 
 
 def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -78,19 +78,22 @@ def top_resources_per_domain(lines: DataFrame, n: int = 2) -> DataFrame:
     return ranked.select("domain", "resource", "bytes", "rank")
 
 
-def logged_day_and_hour(time_text: Column) -> tuple[Column, Column]:
-    """Day and hour of a ``[yyyy-MM-dd HH:mm:ss]`` field, null unless it is a valid time.
+def logged_time(time_text: Column) -> Column:
+    """The ``yyyy-MM-dd HH:mm:ss`` text in square brackets, null unless it is a valid time.
 
-    Both are read from the text itself, so they are the logged wall-clock values
-    whatever the session's time zone.
+    It stays text, so its parts are the logged wall-clock values whatever the
+    session's time zone.
     """
     inner = strip_brackets(time_text)
-    # Any strict parse rejects impossible dates and times; the zone it parses in
-    # does not matter because day and hour come from the text.
-    valid = time_text.rlike(_TIME) & F.try_to_timestamp(
-        inner, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    return (F.when(valid, F.to_date(F.substring(inner, 1, 10))),
-            F.when(valid, F.substring(inner, 12, 2).cast("int")))
+    # Any strict parse rejects impossible dates and times; the zone it parses in does not matter.
+    return F.when(time_text.rlike(_TIME) & F.try_to_timestamp(
+        inner, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(), inner)
+
+
+def logged_day_and_hour(time_text: Column) -> tuple[Column, Column]:
+    """Day and hour of a ``[yyyy-MM-dd HH:mm:ss]`` field, null unless it is a valid time."""
+    at = logged_time(time_text)
+    return F.to_date(F.substring(at, 1, 10)), F.substring(at, 12, 2).cast("int")
 
 
 def domain_daily_traffic(lines: DataFrame) -> DataFrame:
@@ -119,6 +122,30 @@ def domain_hourly_traffic(lines: DataFrame) -> DataFrame:
     return totals.where(F.col("__timed") > 0).drop("__timed")
 
 
+def domain_bandwidth_p95(lines: DataFrame, dropped_percent: int = 5) -> DataFrame:
+    """Per domain and month, the five-minute traffic left when the busiest 5 % of slots are dropped.
+
+    Every slot of the month counts, also those without lines, which hold 0 but
+    are never made: the figure is found by its place among the others. Lines
+    without a valid time are skipped, unreadable bytes are 0.
+    """
+    slot = F.concat(F.substring("at", 1, 15),  # the text up to the tens of the minute
+                    F.when(F.substring("at", 16, 1) < "5", "0").otherwise("5"))
+    slots = parse_access_lines(lines).select("domain", "bytes", logged_time(F.col("time_text")).alias(
+        "at")).groupBy("domain", slot.alias("slot")).agg(F.sum("bytes").alias("bytes"))
+    months = slots.where("slot IS NOT NULL").groupBy(
+        "domain", F.substring("slot", 1, 7).alias("month")).agg(
+            F.sort_array(F.collect_list("bytes"), asc=False).alias("busiest"))
+    days = F.dayofmonth(F.last_day(F.to_date(F.concat("month", F.lit("-01")))))
+    place = F.floor(days * 288 * dropped_percent / 100).cast("int")
+    above = F.size(F.filter("busiest", lambda b: b > 0))
+    below = F.size(F.filter("busiest", lambda b: b < 0))
+    silent = days * 288 - F.size("busiest")
+    return months.select("domain", "month", F.when(place < above, F.get("busiest", place)).when(
+        place < days * 288 - below, F.lit(0)).otherwise(F.get("busiest", place - silent))
+        .cast("long").alias("p95_bytes"))
+
+
 def access_line_quality(lines: DataFrame) -> DataFrame:
     """Per domain, how many lines are well-formed and why the others are not.
 
@@ -196,6 +223,10 @@ def run_domain_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return domain_hourly_traffic(load(spark, folder, "access_lines"))
 
 
+def run_domain_bandwidth_p95(spark: SparkSession, folder: str) -> DataFrame:
+    return domain_bandwidth_p95(load(spark, folder, "access_lines"))
+
+
 def run_access_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     return access_line_quality(load(spark, folder, "access_lines"))
 
@@ -288,3 +319,18 @@ SELECT domain, count(*) AS lines,
   CAST(sum(CASE WHEN four AND NOT good_time THEN 1 ELSE 0 END) AS BIGINT) AS bad_time
 FROM k GROUP BY domain
 """
+
+DOMAIN_BANDWIDTH_P95_SQL = f"""
+WITH {_FIELDS},
+d AS (SELECT domain, bytes, TRY_STRPTIME(t, '[%Y-%m-%d %H:%M:%S]') AS logged FROM q
+      WHERE n >= 3 AND regexp_full_match(t, '\\[\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\]')),
+s AS (SELECT domain, time_bucket(INTERVAL 5 MINUTE, logged) AS slot, sum(bytes) AS bytes FROM d
+      WHERE logged IS NOT NULL GROUP BY ALL),
+m AS (SELECT DISTINCT domain, date_trunc('month', slot) AS month FROM s),
+every AS (SELECT domain, month, unnest(range(month, month + INTERVAL 1 MONTH, INTERVAL 5 MINUTE))
+          AS slot FROM m),
+r AS (SELECT domain, month, coalesce(bytes, 0) AS bytes, count(*) OVER (PARTITION BY domain, month)
+        AS slots, row_number() OVER (PARTITION BY domain, month ORDER BY coalesce(bytes, 0) DESC)
+        AS place FROM every LEFT JOIN s USING (domain, slot))
+SELECT domain, strftime(month, '%Y-%m') AS month, CAST(bytes AS BIGINT) AS p95_bytes
+FROM r WHERE place = slots * 5 // 100 + 1"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -72,3 +72,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+class InterimTables:
+    """Tables that the steps of one run hand on, in a new folder under the checkpoint root.
+
+    Saving a table cuts the plan that made it, so a lost executor repeats only
+    the current step. Saving under a name again removes the table that had the
+    name, which the new one may still have been computed from.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root, self.current = spark, scratch_dir(spark, name), {}
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return the written table."""
+        path = f"{self.root}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.drop(name)
+        self.current[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this run has saved and needs no more."""
+        for name in names:
+            path = self.current.pop(name, None)
+            if path:
+                at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)

@@ -9,7 +9,8 @@ import duckdb
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ("access_lines", "staff_lines", "tender_bids", "tender_awards", "user_click",
           "city_info", "product_info", "log_messages", "role_log_archive", "alert_rules",
-          "offset_storage", "text_lines", "nation", "region")
+          "offset_storage", "text_lines", "nation", "region", "edge_requests",
+          "company_watchlist")
 
 
 def data_dir(sf: str) -> str:

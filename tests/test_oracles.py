@@ -5,7 +5,8 @@ import os
 import pytest
 
 from helpers import DATA_ROOT, assert_same_bag, duck_rows
-from tallyflow.plans import alerts, clicks, regions, staff, tenders, traffic, words
+from tallyflow.plans import (
+    alerts, clicks, regions, requests, staff, tenders, topics, traffic, words)
 
 CASES = {
     "top_products_by_area": (clicks.run_top_products_by_area, clicks.TOP_PRODUCTS_BY_AREA_SQL),
@@ -82,6 +83,15 @@ CASES = {
     "domain_hourly_traffic": (traffic.run_domain_hourly_traffic,
                               traffic.DOMAIN_HOURLY_TRAFFIC_SQL),
     "session_durations": (clicks.run_session_durations, clicks.SESSION_DURATIONS_SQL),
+    "staff_reporting_lines": (staff.run_staff_reporting_lines, staff.STAFF_REPORTING_LINES_SQL),
+    "bidding_rings": (tenders.run_bidding_rings, tenders.BIDDING_RINGS_SQL),
+    "also_clicked_products": (clicks.run_also_clicked_products, clicks.ALSO_CLICKED_PRODUCTS_SQL),
+    "alert_incidents": (alerts.run_alert_incidents, alerts.ALERT_INCIDENTS_SQL),
+    "domain_bandwidth_p95": (traffic.run_domain_bandwidth_p95, traffic.DOMAIN_BANDWIDTH_P95_SQL),
+    "consumer_lag": (topics.run_consumer_lag, topics.CONSUMER_LAG_SQL),
+    "domain_client_report": (requests.run_domain_client_report, requests.DOMAIN_CLIENT_REPORT_SQL),
+    "lot_ring_activity": (tenders.run_lot_ring_activity, tenders.LOT_RING_ACTIVITY_SQL),
+    "domain_error_report": (requests.run_domain_error_report, requests.DOMAIN_ERROR_REPORT_SQL),
     "access_line_quality": (traffic.run_access_line_quality, traffic.ACCESS_LINE_QUALITY_SQL),
 }
 
