@@ -88,7 +88,7 @@ class InterimTables:
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` and return the written table."""
         path = f"{self.root}/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self.drop(name)
         self.current[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
