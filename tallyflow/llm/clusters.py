@@ -48,7 +48,7 @@ def closest_approach(old: np.ndarray, new: np.ndarray, radius: np.ndarray) -> np
     nearest = np.where(radius[:, None] >= away, 0, np.maximum(angle - half, 0))
     closer = length * np.maximum(np.cos(nearest), 0)
     np.fill_diagonal(closer, 0)
-    return closer.max(axis=1)
+    return closer.max(axis=1, initial=0)
 
 
 def _assigner(centres: np.ndarray, closer: np.ndarray):
