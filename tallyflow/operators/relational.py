@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions import salt, split_fields
-from tallyflow.session import checkpoint_root
+from tallyflow.session import InterimTables, checkpoint_root
 
 OrderSpec = Sequence[Column | str]
 
@@ -299,6 +299,34 @@ def with_global_position(df: DataFrame, order: OrderSpec, name: str = "row_pos")
             .drop("__mid", "__part", "__local", "__start"))
 
 
+def with_running_totals(df: DataFrame, by: str, order: OrderSpec, value: str) -> DataFrame:
+    """Add ``place`` (1-based), ``before`` (sum of ``value`` over the rows ahead) and ``total``
+    within each group of ``by``, in a total order, without a task for each group.
+
+    Rows are dealt in ranges of the order, so a group that holds a third of all
+    rows lies in many parts. What each part holds of each group is added up in a
+    small table, which tells where the part begins.
+    """
+    tables = InterimTables(df.sparkSession, "running-totals")
+    parts = tables.save("parts", df.orderBy(by, *_cols(order)).withColumn(
+        "__part", F.spark_partition_id()))
+    ahead = Window.partitionBy(by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    wide = F.sum(value).cast("decimal(38,0)")
+    starts = parts.groupBy(by, "__part").agg(F.count("*").alias("__rows"), wide.alias("__sum")).select(
+        F.col(by).alias("__by"), F.col("__part").alias("__at"),
+        F.coalesce(F.sum("__rows").over(ahead), F.lit(0)).alias("__rows_ahead"),
+        F.coalesce(F.sum("__sum").over(ahead), F.lit(0)).alias("__sum_ahead"),
+        F.sum("__sum").over(Window.partitionBy(by)).alias("total"))
+    inside = Window.partitionBy("__part", by).orderBy(*_cols(order))
+    here = F.coalesce(F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = parts.withColumn("place", F.row_number().over(inside)).withColumn("before", here)
+    return placed.join(starts, F.col(by).eqNullSafe(F.col("__by"))
+                       & (F.col("__part") == F.col("__at"))).withColumns({
+        "place": F.col("place") + F.col("__rows_ahead"),
+        "before": F.col("before") + F.col("__sum_ahead")}).drop(
+            "__part", "__by", "__at", "__rows_ahead", "__sum_ahead")
+
+
 # ---------------------------------------------------------------- set operations
 
 def union_all(*dfs: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions import (
-    ALERT_LEVELS, contains_any, decode_payload, event_time, once_if, with_log_fields)
+    ALERT_LEVELS, cell, contains_any, decode_payload, event_time, once_if, with_log_fields)
 from tallyflow.operators.relational import with_global_position
 from tallyflow.plans.tables import load
 from tallyflow.session import scratch_dir
@@ -220,7 +220,7 @@ def gap_sessions(events: DataFrame, keys: Sequence[str], time: str, gap_seconds:
     """
     gap = int(gap_seconds * 1_000_000)
     at = F.unix_micros(time)
-    cells = events.groupBy(*keys, F.expr(f"unix_micros({time}) div {max(gap, 1)}").alias("cell")).agg(
+    cells = events.groupBy(*keys, cell(at, max(gap, 1)).alias("cell")).agg(
         F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("events"))
     in_time = Window.partitionBy(*keys).orderBy("first")
     begins = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))
@@ -231,17 +231,68 @@ def gap_sessions(events: DataFrame, keys: Sequence[str], time: str, gap_seconds:
         F.timestamp_micros(F.max("last")).alias("ended_at"), F.sum("events").alias("events")).drop("run")
 
 
-def alert_incidents(archive: DataFrame, rules: DataFrame, gap_minutes: float = 30) -> DataFrame:
-    """Alerts of each host and service, joined into incidents while gaps last up to ``gap_minutes``.
+def timed_alerts(archive: DataFrame, rules: DataFrame) -> DataFrame:
+    """Host, service and time (``at``) of records of any level that contain an enabled keyword.
 
-    Alerts are records of any level that contain an enabled keyword, at the
-    time that they name themselves; those without a readable time are left out.
+    The time is the one that the record names; without a readable one it is left out.
     """
     keywords = alert_keywords(rules)
-    # Conditions on a generated value: the optimizer would parse each record again for a filter.
-    alerts = archive_records(archive).select(*GROUP_KEYS, once_if(F.when(
+    # A condition on a generated value: for a filter, the optimizer would parse each record again.
+    return archive_records(archive).select(*GROUP_KEYS, once_if(F.when(
         contains_keyword("loginfo", keywords), event_time("time"))).alias("at"))
-    return gap_sessions(alerts, GROUP_KEYS, "at", gap_minutes * 60).withColumnRenamed("events", "alerts")
+
+
+def alert_incidents(archive: DataFrame, rules: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """Alerts of each host and service, joined into incidents while gaps last up to ``gap_minutes``."""
+    return gap_sessions(timed_alerts(archive, rules), GROUP_KEYS, "at", gap_minutes * 60) \
+        .withColumnRenamed("events", "alerts")
+
+
+def alert_cascades(archive: DataFrame, rules: DataFrame, span_minutes: float = 10) -> DataFrame:
+    """Which service's alerts are followed by another one's on the same host within the span.
+
+    ``followed`` counts alerts of ``service`` with at least one later alert of
+    ``next_service``, and ``share`` is their part of all its alerts.
+
+    Time is cut into cells as long as the span. A follower is then either a
+    later alert of the same cell or one early in the next, so each service needs
+    only its last alert of a cell and its first of the next: alerts are never
+    paired with each other.
+    """
+    span = int(span_minutes * 60_000_000)
+    alerts = timed_alerts(archive, rules).where("hostname IS NOT NULL AND servicename IS NOT NULL") \
+        .groupBy(*GROUP_KEYS, F.unix_micros("at").alias("at")).agg(F.count("*").alias("n")) \
+        .withColumn("cell", cell(F.col("at"), span))
+    here = alerts.select("hostname", F.col("servicename").alias("next_service"), "cell", "at")
+    followers = here.withColumn("late", F.col("at")).withColumn("early", F.lit(None).cast("long")).unionByName(
+        here.withColumn("cell", F.col("cell") - 1).withColumn("late", F.lit(None).cast("long"))
+        .withColumn("early", F.col("at"))).groupBy("hostname", "cell", "next_service").agg(
+            F.max("late").alias("late"), F.min("early").alias("early"))
+    follows = F.coalesce(F.col("late") > F.col("at"), F.lit(False)) | F.coalesce(
+        F.col("early") <= F.col("at") + span, F.lit(False))
+    pairs = alerts.join(followers, ["hostname", "cell"]).where(
+        (F.col("servicename") != F.col("next_service")) & follows)
+    totals = alerts.groupBy(F.col("servicename").alias("service")).agg(F.sum("n").alias("alerts"))
+    return pairs.groupBy(F.col("servicename").alias("service"), "next_service").agg(
+        F.sum("n").alias("followed")).join(totals, "service").withColumn(
+            "share", F.col("followed") / F.col("alerts"))
+
+
+def log_message_patterns(archive: DataFrame) -> DataFrame:
+    """Archived messages that differ only in their numbers, as one pattern with its figures.
+
+    A pattern is the message's first line with each run of digits as ``#``. Per
+    pattern: records, those at level WARN or ERROR, different hosts, and the
+    first and last landing day. Records without a message are left out.
+    """
+    line = F.regexp_replace(F.substring_index("loginfo", "\n", 1), "[0-9]+", "#")
+    per_host = archive_records(archive).groupBy(line.alias("pattern"), "hostname").agg(
+        F.count("*").alias("records"), F.count_if(F.col("logtype").isin(*ALERT_LEVELS)).alias("serious"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return per_host.where("pattern IS NOT NULL").groupBy("pattern").agg(
+        F.sum("records").alias("records"), F.sum("serious").alias("warn_error_records"),
+        F.count("hostname").alias("hosts"), F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"))
 
 
 # ---------------------------------------------------------------- runs over a data folder
@@ -278,6 +329,14 @@ def run_alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
                            load(spark, folder, "alert_rules"))
 
 
+def run_alert_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    return alert_cascades(load(spark, folder, "role_log_archive"), load(spark, folder, "alert_rules"))
+
+
+def run_log_message_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return log_message_patterns(load(spark, folder, "role_log_archive"))
+
+
 def run_error_rate_by_service(spark: SparkSession, folder: str) -> DataFrame:
     return error_rate_by_service(load(spark, folder, "role_log_archive"))
 
@@ -362,19 +421,38 @@ _EVENT_TIME = r"""CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{
                          CASE WHEN length(t) = 19 THEN '.000' ELSE '' END || ' '),
                     '%Y-%m-%d %H:%M:%S.%g') END"""
 
-ALERT_INCIDENTS_SQL = f"""WITH {_RECORDS},
+_TIMED_ALERTS = f"""WITH {_RECORDS},
 t AS (SELECT json_extract_string(logjson, '$.hostname') AS hostname,
         json_extract_string(logjson, '$.servicename') AS servicename,
         json_extract_string(logjson, '$.time') AS t, json_extract_string(logjson, '$.loginfo') AS i
       FROM role_log_archive WHERE json_valid(logjson) AND json_type(logjson) = 'OBJECT'),
 a AS (SELECT hostname, servicename, {_EVENT_TIME} AS happened FROM t
-      WHERE i IS NOT NULL AND EXISTS (SELECT 1 FROM kw WHERE contains(i, kw.keywords))),
+      WHERE i IS NOT NULL AND EXISTS (SELECT 1 FROM kw WHERE contains(i, kw.keywords)))"""
+
+ALERT_INCIDENTS_SQL = f"""{_TIMED_ALERTS},
 g AS (SELECT *, CASE WHEN happened - lag(happened) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
       FROM a WHERE happened IS NOT NULL WINDOW w AS (PARTITION BY hostname, servicename ORDER BY happened)),
 r AS (SELECT *, sum(begins) OVER (PARTITION BY hostname, servicename ORDER BY happened) AS run FROM g)
 SELECT hostname, servicename, min(happened) AS started_at, max(happened) AS ended_at, count(*) AS alerts
 FROM r GROUP BY hostname, servicename, run"""
 
+ALERT_CASCADES_SQL = f"""{_TIMED_ALERTS},
+s AS (SELECT * FROM a WHERE happened IS NOT NULL AND hostname IS NOT NULL AND servicename IS NOT NULL),
+o AS (SELECT DISTINCT servicename FROM s),
+f AS (SELECT s.servicename AS service, o.servicename AS next_service, count(*) AS followed
+      FROM s JOIN o ON s.servicename <> o.servicename
+      WHERE EXISTS (SELECT 1 FROM s x WHERE x.hostname = s.hostname AND x.servicename = o.servicename
+                    AND x.happened > s.happened AND x.happened <= s.happened + INTERVAL 10 MINUTE)
+      GROUP BY ALL)
+SELECT service, next_service, followed, alerts, followed / alerts AS share
+FROM f JOIN (SELECT servicename AS service, count(*) AS alerts FROM s GROUP BY ALL) USING (service)"""
+
+LOG_MESSAGE_PATTERNS_SQL = f"""WITH {_RECORDS}
+SELECT regexp_replace(string_split(loginfo, chr(10))[1], '[0-9]+', '#', 'g') AS pattern,
+  count(*) AS records, count(*) FILTER (WHERE logtype IN ('WARN', 'ERROR')) AS warn_error_records,
+  count(DISTINCT hostname) AS hosts, min(day) AS first_day, max(day) AS last_day
+FROM rec WHERE loginfo IS NOT NULL GROUP BY 1"""
+
 # Value bytes as text: valid UTF-8 decoded, otherwise each escaped high byte as U+FFFD.
 _DECODED = (r"coalesce(try(decode(value)), replace(replace(replace(regexp_replace("
             r"CAST(value AS VARCHAR), '\\x[89A-Fa-f][0-9A-Fa-f]', chr(65533), 'g'), "

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions import event_time
@@ -239,6 +239,42 @@ def also_clicked_products(clicks: DataFrame, n: int = 5, block: int = 1000) -> D
         .select("product_id", "rank", "also_product_id", "sessions")
 
 
+def user_retention(clicks: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many are active so many days later, and their share.
+
+    Users without an id and rows without a valid ``create_day`` are left out.
+    """
+    day = F.when(F.col("create_day").rlike(r"^\d{4}-\d{2}-\d{2}\z"),
+                 F.try_to_date("create_day", "yyyy-MM-dd"))
+    # A user has at most one element for each calendar day.
+    users = clicks.where("user_id IS NOT NULL").groupBy("user_id").agg(F.collect_set(day).alias("days"))
+    active = users.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day")) \
+        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_later")).agg(
+            F.count("*").alias("users"))
+    size = F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("cohort_day"))
+    return active.withColumn("cohort_size", size).withColumn(
+        "retention", F.col("users") / F.col("cohort_size"))
+
+
+def personal_recommendations(clicks: DataFrame, n: int = 10, similar: int = 50) -> DataFrame:
+    """For each known user, up to ``n`` products not clicked yet, the likeliest first.
+
+    A product scores by the products that the user did click: for each one, the
+    share of its sessions with any of its ``similar`` closest products that also
+    held this one. So products that are clicked with everything don't crowd out
+    those that go with this user's.
+    """
+    near = also_clicked_products(clicks, similar)
+    share = F.col("sessions") / F.sum("sessions").over(Window.partitionBy("product_id"))
+    near = near.select("product_id", "also_product_id", share.alias("share"))
+    mine = clicks.where("user_id IS NOT NULL AND product_id IS NOT NULL").select(
+        "user_id", "product_id").distinct()
+    scores = mine.join(near, "product_id").groupBy("user_id", F.col("also_product_id").alias("product_id")) \
+        .agg(F.round(F.sum("share"), 9).alias("score")).join(mine, ["user_id", "product_id"], "left_anti")
+    return top_n_per_group(scores, "user_id", [F.desc("score"), F.asc("product_id")], n).select(
+        "user_id", "rank", "product_id", "score")
+
+
 # ---------------------------------------------------------------- runs over a data folder
 
 def top_products_from_sources(spark: SparkSession, clicks_table: str, db_url: str,
@@ -321,6 +357,14 @@ def run_also_clicked_products(spark: SparkSession, folder: str) -> DataFrame:
     return also_clicked_products(load(spark, folder, "user_click"))
 
 
+def run_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return user_retention(load(spark, folder, "user_click"))
+
+
+def run_personal_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return personal_recommendations(load(spark, folder, "user_click"))
+
+
 def run_products_name_like(spark: SparkSession, folder: str) -> DataFrame:
     return products_name_like(load(spark, folder, "product_info"))
 
@@ -454,3 +498,12 @@ c AS (SELECT x.product_id, y.product_id AS also_product_id, count(*) AS sessions
 r AS (SELECT *, row_number() OVER (PARTITION BY product_id
         ORDER BY sessions DESC, also_product_id) AS rank FROM c)
 SELECT product_id, CAST(rank AS INTEGER) AS rank, also_product_id, sessions FROM r WHERE rank <= 5"""
+
+USER_RETENTION_SQL = r"""
+WITH d AS (SELECT DISTINCT user_id, CAST(try_strptime(create_day, '%Y-%m-%d') AS DATE) AS day
+           FROM user_click WHERE user_id IS NOT NULL AND regexp_full_match(create_day, '\d{4}-\d{2}-\d{2}')),
+f AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS cohort_day FROM d WHERE day IS NOT NULL),
+u AS (SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS users
+      FROM f GROUP BY ALL),
+s AS (SELECT *, first_value(users) OVER (PARTITION BY cohort_day ORDER BY days_later) AS cohort_size FROM u)
+SELECT *, users / cohort_size AS retention FROM s"""

@@ -8,9 +8,10 @@ their ids; then they add up per domain, in part before each shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyflow.functions import cell
 from tallyflow.plans.tables import load
 
 
@@ -51,6 +52,28 @@ def domain_client_report(requests: DataFrame) -> DataFrame:
         F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_client_requests"))
 
 
+def request_rate_peaks(requests: DataFrame, span_seconds: int = 300) -> DataFrame:
+    """Per client, all its requests, and the most within one span of time with its earliest start.
+
+    A span can begin at any request. Requests of one instant are counted first.
+    Then each client's time is cut into slices of a few spans, which are looked
+    through on their own with the next slice's first span at hand. So the
+    busiest client is spread over as many tasks as its time has slices.
+    """
+    span = span_seconds * 1_000_000
+    instants = distinct_requests(requests.where("client_ip IS NOT NULL"), "client_ip", "requested_at") \
+        .groupBy("client_ip", F.unix_micros("requested_at").alias("at")).agg(F.count("*").alias("n"))
+    own, before = cell(F.col("at"), 4 * span), cell(F.col("at") - span, 4 * span)
+    sliced = instants.select("*", own.alias("own"), F.explode(F.array_distinct(F.array(own, before)))
+                             .alias("slice"))
+    ahead = Window.partitionBy("client_ip", "slice").orderBy("at").rangeBetween(0, span - 1)
+    counted = sliced.withColumn("within", F.sum("n").over(ahead)).where("own = slice")
+    peak = F.max(F.struct("within", (-F.col("at")).alias("earlier"))).alias("peak")
+    return counted.groupBy("client_ip").agg(F.sum("n").alias("requests"), peak).select(
+        "client_ip", "requests", F.col("peak.within").alias("peak_requests"),
+        F.timestamp_micros(-F.col("peak.earlier")).alias("peak_start"))
+
+
 # ---------------------------------------------------------------- runs over a data folder
 
 def run_domain_error_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +84,10 @@ def run_domain_client_report(spark: SparkSession, folder: str) -> DataFrame:
     return domain_client_report(load(spark, folder, "edge_requests"))
 
 
+def run_request_rate_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    return request_rate_peaks(load(spark, folder, "edge_requests"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 DOMAIN_ERROR_REPORT_SQL = """
@@ -81,3 +108,12 @@ SELECT domain, CAST(sum(n) AS BIGINT) AS requests, count(client_ip) AS clients,
   max(client_ip) FILTER (WHERE place = 1) AS top_client,
   coalesce(max(n) FILTER (WHERE place = 1 AND client_ip IS NOT NULL), 0) AS top_client_requests
 FROM c GROUP BY domain"""
+
+REQUEST_RATE_PEAKS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, client_ip, timezone('UTC', requested_at) AS t
+           FROM edge_requests WHERE client_ip IS NOT NULL),
+c AS (SELECT client_ip, t, count(*) OVER (PARTITION BY client_ip ORDER BY t
+        RANGE BETWEEN CURRENT ROW AND INTERVAL 299999999 MICROSECOND FOLLOWING) AS n FROM r),
+p AS (SELECT *, row_number() OVER (PARTITION BY client_ip ORDER BY n DESC, t) AS place,
+        count(*) OVER (PARTITION BY client_ip) AS requests FROM c)
+SELECT client_ip, requests, n AS peak_requests, t AS peak_start FROM p WHERE place = 1"""

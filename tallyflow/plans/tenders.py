@@ -80,6 +80,30 @@ def bidding_rings(bids: DataFrame, awards: DataFrame, min_count: int = 2) -> Dat
         "company", "ring", "ring_size", "partners")
 
 
+def cover_bidders(bids: DataFrame, awards: DataFrame) -> DataFrame:
+    """Per company: lots that it bid in, won and lost, and who won most of those it lost.
+
+    A lot counts as lost if only others won it; lots that nobody won are neither.
+    Who often bids, never wins and loses to one company may only give it cover.
+    """
+    bid = bids.where(F.length("company") >= MIN_CODE_LENGTH).select("lot", "company").distinct()
+    won = awards.where(F.length("company") >= MIN_CODE_LENGTH).select(
+        "lot", F.col("company").alias("winner")).distinct()
+    closed = won.groupBy("lot").agg(F.lit(True).alias("closed"))
+    own = won.withColumnRenamed("winner", "company").withColumn("own", F.lit(True))
+    results = bid.join(own, ["lot", "company"], "left").join(closed, "lot", "left")
+    lost = F.col("own").isNull() & F.col("closed")
+    counts = results.groupBy("company").agg(
+        F.count("*").alias("lots_bid"), F.count("own").alias("lots_won"), F.count_if(lost).alias("lots_lost"))
+    losses = results.where("own IS NULL").join(won, "lot").groupBy("company", "winner").agg(
+        F.count("*").alias("n"))
+    # The smallest of (-count, code): most lots first, then the smaller code.
+    main = losses.groupBy("company").agg(F.min(F.struct((-F.col("n")).alias("less"), "winner")).alias("main"))
+    return counts.join(main, "company", "left").select(
+        "company", "lots_bid", "lots_won", "lots_lost", F.col("main.winner").alias("main_winner"),
+        F.coalesce(-F.col("main.less"), F.lit(0)).alias("lots_lost_to_main"))
+
+
 def lot_ring_activity(bids: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per lot, how many different companies of the ``company`` column of ``watchlist`` bid.
 
@@ -157,6 +181,10 @@ def run_bidding_rings(spark: SparkSession, folder: str) -> DataFrame:
     return bidding_rings(*_pairs(spark, folder))
 
 
+def run_cover_bidders(spark: SparkSession, folder: str) -> DataFrame:
+    return cover_bidders(*_pairs(spark, folder))
+
+
 def run_lot_ring_activity(spark: SparkSession, folder: str) -> DataFrame:
     return lot_ring_activity(_pairs(spark, folder)[0], load(spark, folder, "company_watchlist"))
 
@@ -276,3 +304,16 @@ v AS (SELECT lot, CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9
 SELECT lot, count(amount) AS priced_bids, min(amount) AS min_amount, max(amount) AS max_amount,
   CASE WHEN min(amount) > 0 THEN max(amount) / min(amount) END AS spread
 FROM v GROUP BY lot HAVING count(amount) > 0"""
+
+COVER_BIDDERS_SQL = f"""WITH {_BOTH},
+b AS (SELECT DISTINCT lot, company FROM bids WHERE length(company) > 5),
+a AS (SELECT DISTINCT lot, company AS winner FROM awards WHERE length(company) > 5),
+r AS (SELECT b.*, EXISTS (SELECT 1 FROM a WHERE a.lot = b.lot AND a.winner = b.company) AS won,
+        EXISTS (SELECT 1 FROM a WHERE a.lot = b.lot) AS closed FROM b),
+c AS (SELECT company, count(*) AS lots_bid, count(*) FILTER (WHERE won) AS lots_won,
+        count(*) FILTER (WHERE closed AND NOT won) AS lots_lost FROM r GROUP BY company),
+l AS (SELECT company, winner, count(*) AS n, row_number() OVER (
+        PARTITION BY company ORDER BY count(*) DESC, winner) AS place
+      FROM r JOIN a ON r.lot = a.lot WHERE NOT won GROUP BY company, winner)
+SELECT c.*, winner AS main_winner, coalesce(n, 0) AS lots_lost_to_main
+FROM c LEFT JOIN l ON c.company = l.company AND place = 1"""

@@ -15,7 +15,8 @@ from pyspark.storagelevel import StorageLevel
 
 from tallyflow.functions import (
     field, number_or_default, once_if, parse_long, split_fields, strip_brackets)
-from tallyflow.operators.relational import top_k, top_n_per_group, with_global_position
+from tallyflow.operators.relational import (
+    top_k, top_n_per_group, with_global_position, with_running_totals)
 from tallyflow.plans.tables import load
 from tallyflow.session import scratch_dir
 from tallyflow.sinks.files import write_text_lines
@@ -146,6 +147,19 @@ def domain_bandwidth_p95(lines: DataFrame, dropped_percent: int = 5) -> DataFram
         .cast("long").alias("p95_bytes"))
 
 
+def cache_hot_set(lines: DataFrame, percent: int = 80) -> DataFrame:
+    """Per domain, the fewest resources that carry ``percent`` of its bytes, the largest first.
+
+    A resource belongs to them when those before it carry less than that share.
+    Ties go by name. Domains without traffic have no row.
+    """
+    placed = with_running_totals(resource_traffic(lines), "domain", [F.desc("bytes"), F.asc("resource")],
+                                 "bytes")
+    hot = placed.where((F.col("total") > 0) & (F.col("before") * 100 < F.col("total") * percent))
+    return hot.select("domain", "resource", F.col("place").cast("int").alias("rank"), "bytes",
+                      (F.col("before") + F.col("bytes")).cast("long").alias("running_bytes"))
+
+
 def access_line_quality(lines: DataFrame) -> DataFrame:
     """Per domain, how many lines are well-formed and why the others are not.
 
@@ -227,6 +241,10 @@ def run_domain_bandwidth_p95(spark: SparkSession, folder: str) -> DataFrame:
     return domain_bandwidth_p95(load(spark, folder, "access_lines"))
 
 
+def run_cache_hot_set(spark: SparkSession, folder: str) -> DataFrame:
+    return cache_hot_set(load(spark, folder, "access_lines"))
+
+
 def run_access_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     return access_line_quality(load(spark, folder, "access_lines"))
 
@@ -334,3 +352,12 @@ r AS (SELECT domain, month, coalesce(bytes, 0) AS bytes, count(*) OVER (PARTITIO
         AS place FROM every LEFT JOIN s USING (domain, slot))
 SELECT domain, strftime(month, '%Y-%m') AS month, CAST(bytes AS BIGINT) AS p95_bytes
 FROM r WHERE place = slots * 5 // 100 + 1"""
+
+CACHE_HOT_SET_SQL = f"""
+WITH {_FIELDS},
+r AS (SELECT domain, resource, CAST(sum(bytes) AS BIGINT) AS bytes FROM q WHERE n >= 4 GROUP BY ALL),
+w AS (SELECT *, row_number() OVER o AS rank, sum(bytes) OVER o AS running,
+        sum(bytes) OVER (PARTITION BY domain) AS total
+      FROM r WINDOW o AS (PARTITION BY domain ORDER BY bytes DESC, resource ROWS UNBOUNDED PRECEDING))
+SELECT domain, resource, CAST(rank AS INTEGER) AS rank, bytes, CAST(running AS BIGINT) AS running_bytes
+FROM w WHERE total > 0 AND 5 * (running - bytes) < 4 * total"""

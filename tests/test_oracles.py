@@ -92,6 +92,12 @@ CASES = {
     "domain_client_report": (requests.run_domain_client_report, requests.DOMAIN_CLIENT_REPORT_SQL),
     "lot_ring_activity": (tenders.run_lot_ring_activity, tenders.LOT_RING_ACTIVITY_SQL),
     "domain_error_report": (requests.run_domain_error_report, requests.DOMAIN_ERROR_REPORT_SQL),
+    "cache_hot_set": (traffic.run_cache_hot_set, traffic.CACHE_HOT_SET_SQL),
+    "cover_bidders": (tenders.run_cover_bidders, tenders.COVER_BIDDERS_SQL),
+    "user_retention": (clicks.run_user_retention, clicks.USER_RETENTION_SQL),
+    "alert_cascades": (alerts.run_alert_cascades, alerts.ALERT_CASCADES_SQL),
+    "log_message_patterns": (alerts.run_log_message_patterns, alerts.LOG_MESSAGE_PATTERNS_SQL),
+    "request_rate_peaks": (requests.run_request_rate_peaks, requests.REQUEST_RATE_PEAKS_SQL),
     "access_line_quality": (traffic.run_access_line_quality, traffic.ACCESS_LINE_QUALITY_SQL),
 }
 
