@@ -85,6 +85,12 @@ class InterimTables:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.root, self.current = spark, scratch_dir(spark, name), {}
 
+    def path(self, name: str) -> str:
+        """A new path in the folder, for a table that is written in another way than by :meth:`save`."""
+        self.drop(name)
+        self.current[name] = f"{self.root}/{name}-{uuid.uuid4().hex}"
+        return self.current[name]
+
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` and return the written table."""
         path = f"{self.root}/{name}-{uuid.uuid4().hex}"
