@@ -1,12 +1,16 @@
-"""Arrow text columns as bytes, in slices of bounded size."""
+"""Arrow text columns as bytes, in slices of bounded size, and texts laid out by their ids."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from tallyflow.session import InterimTables
 
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 ASCII_LOWER = bytes.maketrans(UPPER, LOWER)
@@ -114,3 +118,23 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: np.ndarray | None
 
 
 LOWER_BYTES = np.frombuffer(ASCII_LOWER, np.uint8)
+
+
+@contextmanager
+def texts_by_id(docs: DataFrame, key: str = "doc_id") -> Iterator[DataFrame]:
+    """The rows of ``docs`` as a table bucketed by ``key``, which goes with the context.
+
+    Joins on the key then leave the texts where they lie, and only the other side travels.
+    """
+    spark = docs.sparkSession
+    tables = InterimTables(spark, "texts")
+    path = tables.path("texts")
+    name, buckets = path.rsplit("/", 1)[1].replace("-", "_"), int(
+        spark.conf.get("spark.sql.shuffle.partitions"))
+    (docs.repartition(buckets, key).write.format("parquet").option("path", path)
+     .option("compression", "zstd").bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+        tables.drop("texts")

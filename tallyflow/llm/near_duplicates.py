@@ -3,40 +3,38 @@
 1. One pass over the texts makes each document's set of word shingles, a digest
    of the set and its signature. Documents with equal sets become one class.
 2. Classes that share a band of their signatures are candidates. A bucket never
-   emits all its pairs: each member meets a few random pivots of its buckets and is
-   compared with the closest one outside its own component, in several rounds that
-   join most of a group into one component.
+   emits all its pairs: each member is compared with a few random pivots of its
+   buckets, which joins most of a group into one component.
 3. Members still outside their bucket's main component are compared with all of
-   that component, whose sets are dealt to tasks in blocks, and with each other.
+   that component, and with the bucket's other outsiders. The sets of both sides are
+   dealt to tasks in blocks, and a task returns links, never pairs to look at.
    Every link is confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.columns import LOWER_BYTES, mix, text_slices, window_hashes, word_hashes
-from tallyflow.llm.components import connected_components
-from tallyflow.session import checkpoint_root, scratch_dir
+from tallyflow.llm.columns import (
+    LOWER_BYTES, mix, text_slices, texts_by_id, window_hashes, word_hashes)
+from tallyflow.operators.graphs import connected_components
+from tallyflow.session import InterimTables
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 #: 32 bands of 4 slots miss a pair at a similarity of 0.75 once in 190,000 times.
 BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
-#: Two signatures keep one bit of each slot; pairs at 0.75 differ in 16 of 128 on average,
-#: and in over 36 once in ten million times.
+#: Signatures keep one bit of each slot. A pair at 0.75 differs in 16 of 128 on average. Pivots
+#: that differ in more than this are left to the comparison of outsiders, which misses none.
 MAX_BITS = 36
-#: Random members of a bucket that the others meet first.
+#: Random members of a bucket that all others are compared with. Buckets of a group mostly share them.
 PIVOTS = 4
-#: Rounds in which each document is compared with the closest pivot not linked to it yet.
-ROUNDS = 4
 #: Members of a component whose sets are compared in one task.
 BLOCK_MEMBERS = 1000
 
@@ -117,35 +115,14 @@ def sketch(docs: DataFrame) -> DataFrame:
                                 "bits2 long, bands array<long>")
 
 
-@contextmanager
-def _texts_by_id(docs: DataFrame, wanted: DataFrame) -> Iterator[DataFrame]:
-    """(doc_id, text) of the ``wanted`` documents as a table bucketed by doc_id.
-
-    Joins on doc_id then leave the texts where they lie. The table's files stay in
-    the scratch folder, its name goes with the context.
-    """
-    spark = docs.sparkSession
-    path = scratch_dir(spark, "texts")
-    name, buckets = path.rsplit("/", 1)[1].replace("-", "_"), int(
-        spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.repartition(buckets, "doc_id").join(wanted, "doc_id", "left_semi")
-     .dropDuplicates(["doc_id"]).write.format("parquet").option("path", path)
-     .option("compression", "zstd").bucketBy(buckets, "doc_id").sortBy("doc_id")
-     .saveAsTable(name))
-    try:
-        yield spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
-
-
 def _sets_in(rows: pa.RecordBatch, column: str) -> list[np.ndarray]:
     """The shingle set of each text in ``column``."""
     return [s for _, data, offsets in text_slices([rows], column)
             for s in shingle_sets(data, offsets)]
 
 
-def similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole sets share ``min_percent`` of their union or more.
+def similar(once: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """The different pairs (a, b) of ``once`` whose whole sets share ``min_percent`` of their union or more.
 
     A text that is b in many pairs is sent once for each block of them.
     """
@@ -160,8 +137,6 @@ def similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
                 keep.append(100 * shared >= min_percent * (len(both) - shared))
             yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    once = pairs.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(
-        F.min(F.struct("a", "b")).alias("pair")).select("pair.*").checkpoint()
     blocks = once.groupBy("b").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
     dealt = once.join(blocks, "b").select(
         "a", "b", F.pmod(F.xxhash64("a"), "blocks").alias("block"))
@@ -173,26 +148,26 @@ def similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    """How many blocks the rows of each component fill."""
-    return rows.groupBy("component").agg(
-        F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias(name))
+    """How many blocks the documents of each place fill."""
+    return rows.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias(name))
 
 
-def _similar_to_any(documents: DataFrame, members: DataFrame, texts: DataFrame, min_percent: int
-                    ) -> DataFrame:
-    """For ``documents`` (doc_id, component), links (a, b) to ``members`` of that component.
+def _similar_in_place(documents: DataFrame, members: DataFrame, texts: DataFrame, min_percent: int
+                      ) -> DataFrame:
+    """Links (a, b) of ``documents`` to ``members`` of the same place and another component.
 
-    Both sides are dealt into blocks, and each two blocks meet in one task, which
-    returns a link for each document at most.
+    Both hold place, doc_id and component. They are dealt into blocks, and each
+    two blocks meet in one task, which returns one link at most for each document
+    and component.
     """
     def run(rows: pa.Table) -> pa.Table:
         asking = rows.column("asks").to_numpy()
-        ids = rows.column("doc_id").to_numpy()
+        ids, groups = rows.column("doc_id").to_numpy(), rows.column("component").to_numpy()
         held = [s for part in rows.to_batches() for s in _sets_in(part, "text")]
         own = [held[i] for i in np.flatnonzero(~asking)]
         a, b = [], []
         if own:
-            sizes, names = np.array([len(s) for s in own]), ids[~asking]
+            sizes, names, parts = np.array([len(s) for s in own]), ids[~asking], groups[~asking]
             owner, shingles = np.repeat(np.arange(len(own)), sizes), np.concatenate(own)
             order = np.argsort(shingles)
             shingles, owner = shingles[order], owner[order]
@@ -201,24 +176,24 @@ def _similar_to_any(documents: DataFrame, members: DataFrame, texts: DataFrame,
                 n = np.searchsorted(shingles, held[i], "right") - first
                 at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
                 shared = np.bincount(owner[at], minlength=len(own))
-                close = np.flatnonzero(
-                    100 * shared >= min_percent * (sizes + len(held[i]) - shared))
-                if len(close):
-                    a.append(ids[i])
-                    b.append(names[close[0]])
+                close = np.flatnonzero((parts != groups[i]) & (
+                    100 * shared >= min_percent * (sizes + len(held[i]) - shared)))
+                one_each = close[np.unique(parts[close], return_index=True)[1]]
+                a += [ids[i]] * len(one_each)
+                b += names[one_each].tolist()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    blocks = _blocks(documents, "asking").join(_blocks(members, "asked"), "component")
+    blocks = _blocks(documents, "asking").join(_blocks(members, "asked"), "place")
 
     def deal(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
-        return rows.join(blocks, "component").select(
-            "doc_id", "component", F.pmod(F.xxhash64("doc_id"), own).cast("int").alias(own),
+        return rows.join(blocks, "place").select(
+            "place", "doc_id", "component", F.pmod(F.xxhash64("doc_id"), own).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
             F.lit(asks).alias("asks"))
 
     both = deal(documents, "asking", "asked", True).unionByName(
         deal(members, "asked", "asking", False))
-    return (both.join(texts, "doc_id").groupBy("component", "asking", "asked")
+    return (both.join(texts, "doc_id").groupBy("place", "asking", "asked")
             .applyInArrow(run, "a long, b long"))
 
 
@@ -228,43 +203,31 @@ def _distance(one: str, two: str) -> Column:
             + F.bit_count(F.col(f"{one}.bits2").bitwiseXOR(F.col(f"{two}.bits2"))))
 
 
-def _links(members: DataFrame, met: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+def _links(members: DataFrame, met: DataFrame, texts: DataFrame, min_percent: int,
+           tables: InterimTables) -> DataFrame:
     """Confirmed links (a, b) that join all similar ``members`` of each band.
 
-    ``met`` (a, b, bits) holds the pivots that each document met.
+    ``met`` (a, b) holds the pivots that each document met.
     """
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    for _ in range(ROUNDS):
-        apart = met.join(groups.select(F.col("node").alias("a"), F.col("component").alias("ca")),
-                         "a", "left").join(
-            groups.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
-        closest = (apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).groupBy("a")
-                   .agg(F.min(F.struct("bits", "b")).alias("best")).select("a", "best.b")
-                   .checkpoint())
-        if closest.isEmpty():
-            break
-        links = links.union(similar(closest, texts, min_percent)).checkpoint()
-        groups = connected_components(links)
-        met = met.join(closest, ["a", "b"], "left_anti")
-
+    links = tables.save("links", similar(met, texts, min_percent))
+    groups = connected_components(links)
     # Members outside their bucket's main component still have to meet the others.
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
+    placed = tables.save("placed", members.select("band", "doc_id").join(
+        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")))
     main = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
             .groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"),
                                  F.count("*").alias("parts")).where("parts > 1"))
-    outside = placed.join(main, "band").where("component != most.component").withColumn(
-        "main", F.col("most.component")).drop("most", "n", "parts").checkpoint()
-    rest = (outside.alias("m").join(outside.alias("p"), "band")
-            .where((F.col("m.doc_id") < F.col("p.doc_id"))
-                   & (F.col("m.component") != F.col("p.component"))
-                   & (_distance("m", "p") <= MAX_BITS))
-            .select(F.col("m.doc_id").alias("a"), F.col("p.doc_id").alias("b")).distinct())
-    against = outside.select("doc_id", F.col("main").alias("component")).distinct()
-    return links.union(similar(rest, texts, min_percent)).union(_similar_to_any(
-        against, placed.select("doc_id", "component").distinct(), texts, min_percent))
+    outside = tables.save("outside", placed.join(main, "band").where("component != most.component")
+                          .select("band", "doc_id", "component", F.col("most.component").alias("place"), "parts"))
+    # Many bands have the same outsiders, who need to meet once.
+    several = outside.where("parts > 2")
+    names = several.groupBy("band").agg(F.bit_xor(F.xxhash64("doc_id")).alias("place"))
+    columns = ["place", "doc_id", "component"]
+    others = several.drop("place").join(names, "band").select(*columns).distinct()
+    asking = outside.select(*columns).distinct().union(others)
+    asked = placed.select(F.col("component").alias("place"), "doc_id", "component").distinct().union(others)
+    return links.union(_similar_in_place(asking, asked, texts, min_percent))
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -276,39 +239,42 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     kept. Rows that share a doc_id are one document: all of them are kept or
     none, and each gives a row. Columns other than doc_id and text play no part.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    tables = InterimTables(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    path = scratch_dir(spark, "signatures")
-    sketch(docs).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    sketches = tables.save("sketches", sketch(docs))
     some = sketches.where("n_shingles > 0")
-    classes = some.groupBy("d1", "d2", "n_shingles").agg(
+    same = ["d1", "d2", "n_shingles"]
+    classes = some.groupBy(*same).agg(
         F.min("doc_id").alias("doc_id"), F.first("bits1").alias("bits1"),
         F.first("bits2").alias("bits2"), F.first("bands").alias("bands"))
-    members = (classes.select("doc_id", "bits1", "bits2", F.explode("bands").alias("band"))
-               .withColumn("n", F.count("*").over(Window.partitionBy("band")))
-               .where("n > 1").drop("n").checkpoint())
-    # Pivots are random, so that over its bands a document meets many others.
+    members = tables.save("members", classes.select(
+        "doc_id", "bits1", "bits2", F.explode("bands").alias("band"))
+        .withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1").drop("n"))
+    # Random by document alone, so that the buckets of one group choose the same ones.
     pivots = members.groupBy("band").agg(F.array(*[
-        F.min_by(F.struct("doc_id", "bits1", "bits2"), F.xxhash64("band", "doc_id", F.lit(k)))
+        F.min_by(F.struct("doc_id", "bits1", "bits2"), F.xxhash64("doc_id", F.lit(k)))
         for k in range(PIVOTS)]).alias("p")).select("band", F.explode(F.array_distinct("p"))
                                                     .alias("p")).select("band", "p.*")
-    met = (members.alias("m").join(pivots.alias("p"), "band")
-           .where((F.col("m.doc_id") != F.col("p.doc_id")) & (_distance("m", "p") <= MAX_BITS))
-           .select(F.col("m.doc_id").alias("a"), F.col("p.doc_id").alias("b"),
-                   _distance("m", "p").alias("bits")).distinct().checkpoint())
-    with _texts_by_id(docs, members.select("doc_id").distinct()) as texts:
-        components = connected_components(_links(members, met, texts, min_percent))
-    components = components.withColumnRenamed("node", "class")
-    same = ["d1", "d2", "n_shingles"]
+    met = tables.save("met", members.alias("m").join(pivots.alias("p"), "band")
+                      .where((F.col("m.doc_id") != F.col("p.doc_id")) & (_distance("m", "p") <= MAX_BITS))
+                      # A pivot met from both sides is one pair; the pivot that most meet is mostly b.
+                      .select(F.col("m.doc_id").alias("a"), F.col("p.doc_id").alias("b")).distinct()
+                      .groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(
+                          F.min(F.struct("a", "b")).alias("pair")).select("pair.*"))
+    wanted = members.select("doc_id").distinct()
+    with texts_by_id(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])) as texts:
+        links = tables.save("all-links", _links(members, met, texts, min_percent, tables))
+    components = connected_components(links).withColumnRenamed("node", "class")
     found = some.select("doc_id", *same).join(
         classes.select(*same, F.col("doc_id").alias("class")), same).join(
         components, "class", "left").select("doc_id", "n_shingles", F.coalesce(
             "component", "class").alias("component_id"))
     alone = sketches.where("n_shingles = 0").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return found.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # Written, so that all tables behind it can go.
+    result = tables.save("result", found.union(alone))
+    tables.drop("sketches", "members", "met", "links", "placed", "outside", "all-links")
+    return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
