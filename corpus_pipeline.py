@@ -40,12 +40,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur earlier; those with nothing left go."""
-    left = repeats.remove_repeats(docs, whole_characters=True).select(
-        F.col("doc_id").alias("left_id"), F.decode("kept", "utf-8").alias("left")).where(
-        F.trim("left") != "").dropDuplicates(["left_id"])
-    return docs.join(left, F.col("doc_id").eqNullSafe(F.col("left_id"))).withColumn(
-        "text", F.col("left")).withColumn("n_chars", F.length("left").cast("long")).drop(
-        "left_id", "left")
+    left = repeats.remove_repeats(docs, whole_characters=True, others=("lang", "source"))
+    text = F.decode("kept", "utf-8")
+    return left.select("doc_id", text.alias("text"), "lang", "source",
+                       F.length(text).cast("long").alias("n_chars")).where(F.trim("text") != "")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

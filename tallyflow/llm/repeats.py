@@ -17,16 +17,18 @@ stretches around equal anchors:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyflow.llm.columns import _BYTE_VALUES, _power_tables, mix, text_slices, texts_of
 from tallyflow.llm.suffix_arrays import MAX_BYTES, common_prefixes, suffix_array
-from tallyflow.session import scratch_dir
+from tallyflow.session import InterimTables
 
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 24
@@ -72,25 +74,49 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = REPEAT_BYTES
     return own[start], start - offsets[own[start]], count, hashes[anchor], whole
 
 
+def _later_copies(anchor: np.ndarray, whole: np.ndarray, id_: np.ndarray, start: np.ndarray
+                  ) -> np.ndarray:
+    """Which stretches equal one of these that starts earlier."""
+    order = np.lexsort((start, id_, whole, anchor))
+    anchor, whole, id_, start = (x[order] for x in (anchor, whole, id_, start))
+    new = np.ones(len(order), bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    later = np.empty(len(order), bool)
+    later[order] = (id_ != id_[first]) | (start != start[first])
+    return later
+
+
 def _stretch_rows(docs: DataFrame, length: int) -> DataFrame:
+    """All stretches; ``later`` marks copies of earlier ones in the same slice of texts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, max_bytes=SLICE_BYTES):
             text, start, count, anchor, whole = stretches(data, offsets, length)
+            ids = rows.column("id").take(pa.array(text))
+            later = _later_copies(anchor, whole, ids.to_numpy(), start)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)),
-                 rows.column("id").take(pa.array(text)), pa.array(start.astype(np.int32)),
-                 pa.array(count.astype(np.int32))], ["anchor", "whole", "id", "start", "count"])
-    return docs.mapInArrow(run, "anchor long, whole long, id long, start int, count int")
+                [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), ids,
+                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(later)],
+                ["anchor", "whole", "id", "start", "count", "later"])
+    return docs.mapInArrow(run, "anchor long, whole long, id long, start int, count int, later boolean")
 
 
 def _collapse(rows: DataFrame) -> DataFrame:
-    """Rows of repeated anchors: later copies of a stretch (``later``), and first ones to compare."""
+    """Rows of repeated anchors: later copies of a stretch (``later``), and first ones to compare.
+
+    Copies already known as later ones are dealt by their place, so a line that
+    half of the corpus repeats sends each slice's first copy to its anchor's task.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(batches)
+        names, parts = ["anchor", "id", "start", "count", "later"], []
+        for batch in batches:
+            known = batch.column("later")
+            yield batch.filter(known).select(names)
+            parts.append(batch.filter(pc.invert(known)))
         if not parts:
             return
-        table = pa.Table.from_batches(parts)
-        anchor, whole, id_, start, count = (c.to_numpy() for c in table.columns)
+        anchor, whole, id_, start, count, _ = (
+            c.to_numpy() for c in pa.Table.from_batches(parts).columns)
         by_anchor = np.sort(anchor)
         twice = np.unique(by_anchor[1:][by_anchor[1:] == by_anchor[:-1]])
         at = np.flatnonzero(np.isin(anchor, twice))
@@ -108,10 +134,9 @@ def _collapse(rows: DataFrame) -> DataFrame:
         for a in range(0, len(out), 50_000):
             k = out[a:a + 50_000]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x[k]) for x in (anchor, id_, start, count, later)],
-                ["anchor", "id", "start", "count", "later"])
-    return rows.repartition("anchor").mapInArrow(
-        run, "anchor long, id long, start int, count int, later boolean")
+                [pa.array(x[k]) for x in (anchor, id_, start, count, later)], names)
+    return rows.repartition(F.when(F.col("later"), F.xxhash64("id", "start")).otherwise(F.col("anchor"))) \
+        .mapInArrow(run, "anchor long, id long, start int, count int, later boolean")
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -242,36 +267,41 @@ def _cut(docs: DataFrame, repeats: DataFrame, whole_characters: bool) -> DataFra
                 removed.append(gone)
                 spans.append(len(merged))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+                [rows.column("id"), rows.column("others"), pa.array(np.diff(offsets)),
+                 pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                schema.names)
+    schema = T.StructType([docs.schema["id"], docs.schema["others"], *(
+        T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")),
+        T.StructField("kept", T.BinaryType())])
     per_doc = repeats.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("repeats"))
-    return docs.join(per_doc, "id", "left").mapInArrow(
-        run, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.join(per_doc, "id", "left").mapInArrow(run, schema)
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters: bool = False
-                   ) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters: bool = False,
+                   others: Sequence[str] = ()) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes that are left.
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     earlier: in a document with a smaller doc_id, or earlier in the same one.
     With ``whole_characters`` the runs shrink so that no character is cut. Null
     texts are empty; a null doc_id counts as the smallest. Rows that share a
-    doc_id are taken for one document and lose the same places. Columns other
-    than doc_id and text play no part.
+    doc_id are taken for one document and lose the same places. The columns
+    named in ``others`` come along; all others play no part.
     """
     least = -(1 << 63)
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(least)).alias("id"), "text")
-    path = scratch_dir(docs.sparkSession, "repeats")
-    _collapse(_stretch_rows(docs, length)).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(least)).alias("id"), "text",
+                       F.struct(F.lit(0).alias("__none"), *others).alias("others"))
+    texts, tables = docs.select("id", "text"), InterimTables(docs.sparkSession, "repeats")
+    found = tables.save("found", _collapse(_stretch_rows(texts, length)))
     copies = found.where("later").select(
         "id", F.col("start").alias("first"), (F.col("start") + F.col("count") + (length - 1))
         .alias("end"))
-    compared = _compare(_fetch(docs, found.where("not later"), length), length)
-    return _cut(docs, copies.union(compared), whole_characters).select(
-        F.nullif("id", F.lit(least)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
+    compared = _compare(_fetch(texts, found.where("not later"), length), length)
+    spans = tables.save("spans", copies.union(compared))
+    tables.drop("found")
+    return _cut(docs, spans, whole_characters).select(
+        F.nullif("id", F.lit(least)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept",
+        *(F.col("others")[c].alias(c) for c in others))
 
 
 def run_remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
