@@ -63,7 +63,7 @@ class WordEncoder:
         stem = word.rstrip(self.TAIL)
         if stem and len(stem) < len(word) and (stem[-1:].isalpha() or stem[-1] >= 128):
             text = stem.decode()
-            if text[-1].isalpha():
+            if text.lower()[-1].isalpha():  # lower case may end in a mark
                 return self._word(stem) + self._full(word[len(stem):])
         text = word.decode().lower()
         if text.isalpha() and max(text) <= "\xff":

@@ -198,3 +198,14 @@ def test_url_rules_and_model(spark):
                                          "example.com/de/", "org/fr/", None]
     assert rows[2]["host"] == "a.net" and rows[7]["path"] == "/en/2"
     assert {r["verdict"] for r in rows} <= {"allow", "block"}
+
+
+def test_ids_equal_the_tokenizers_own_on_odd_characters():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    plain, ours, odd = Tokenizer.from_file(path), packing.WordEncoder(path), random.Random(14)
+    # Made-up strings: letters whose lower case is longer, marks, signs and white space.
+    signs = ["\u0130", "I\u0307", "\u00df", "A", "b", "\u00e9", ".", ",", "!", "'s", " ", "\n", "7", "\u4e2d", "-"]
+    for text in ["\u0130.", "ab\u0130, x"] + ["".join(odd.choices(signs, k=12)) for _ in range(2000)]:
+        assert ours.encode(text.encode()) == b"".join(
+            i.to_bytes(4, "little") for i in plain.encode(text, add_special_tokens=False).ids), repr(text)
