@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -31,14 +32,36 @@ TEMPLATE_PAGES = 10
 #: 1/12) if the texts differ, and are nearly all equal if they are versions of one text.
 TEMPLATE_VARIANCE = 0.02
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
-                 r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A comment, a declaration or a tag. Quotes count only after an equals sign, as browsers read them.
+#: No part gives back what it has taken, so a broken page is read in linear time.
+TAG = re.compile(r"<!--(?:-?>|.*?(?:--!?>|(?P<unclosed>\Z)))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>|"
+                 r"<(?P<slash>/?)(?P<name>[a-zA-Z][^\s/>]*+)"
+                 r"(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S)
+CUT_TAG = re.compile(r"<[a-zA-Z/!?]")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-RAW = frozenset(["script", "style", "textarea", "title"])
-BLOCKS = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol option p pre
-    section summary table tbody td tfoot th thead tr ul""".split())
+#: The end of elements that hold plain characters only.
+RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)|\Z", re.I)
+       for name in ("script", "style", "textarea", "title")}
+BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt
+    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main
+    menu nav ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
 CONTENT = frozenset(["article", "main"])
+#: End tags, and starts that end a paragraph or item, have no effect outside the innermost of these.
+FENCES = frozenset("button caption object table td template th".split())
+ROW_GROUPS = frozenset(["tbody", "tfoot", "thead"])
+ROWS = ROW_GROUPS | {"tr"}
+CELLS = frozenset(["caption", "td", "th"])
+TABLE = frozenset(["table"])
+#: Elements whose start ends others that are still open: (starting, ended, not beyond these).
+IMPLIED_ENDS = [
+    (frozenset(["li"]), frozenset(["li"]), FENCES | CONTENT | {"menu", "ol", "ul"}),
+    (frozenset(["dd", "dt"]), frozenset(["dd", "dt"]), FENCES | CONTENT | {"dl"}),
+    (ROWS | CELLS, CELLS, TABLE),
+    (ROWS, frozenset(["tr"]), TABLE),
+    (ROW_GROUPS, ROW_GROUPS, TABLE),
+    (BLOCKS - ROWS - CELLS - {"body", "head", "html", "option"}, frozenset(["p"]), FENCES)]
+#: In an article a site's words need more than recurrence to go if they stand in one of these.
+PROSE = frozenset("address blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 #: Inside an article these stay or go whole: one item or cell may well recur.
 WHOLES = frozenset(["dl", "ol", "table", "ul"])
 WORD = re.compile(r"<[^>]*>|(\w+)")
@@ -46,9 +69,12 @@ FURNITURE = frozenset("""aside button dialog footer form head header iframe menu
     script select style svg template textarea title""".split())
 #: Whole names in class, id or role that mark furniture.
 FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies footer header menu modal nav navbar navigation newsletter
-    notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar
-    widget""".split())
+    consent cookie cookies footer header menu modal nav navbar navigation newsletter notice popup
+    promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Whole names that mark readers' comments, which are often articles themselves.
+COMMENT_NAMES = frozenset("""comment comment-body comment-list comment-respond comment-section
+    comment-thread commentlist comments comments-area comments-list comments-section disqus_thread
+    respond""".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
@@ -60,79 +86,144 @@ class Element:
     body: int
     end: int = -1
     inside: int = -1  # index of the parent
-    content: int = -1  # index of the innermost article or main element around it
-    in_whole: bool = False  # lies in a list or table of that element
+    content: int = -1  # index of the outermost article or main element around it
+    in_whole: bool = False  # lies in a list or table of an article
     holds_content: bool = False  # is an article or main element, or has one in it
+    holds_first: bool = False  # the same for the page's first such element
+    has_attributes: bool = False  # it, or an element in it
 
     def can_recur(self) -> bool:
         """Whether it may be part of a template; in an article, words in running text may not."""
         if self.holds_content or self.end <= self.body or self.name in ("html", "body"):
             return False
-        return self.content < 0 or not self.in_whole and (self.name in BLOCKS or "-" in self.name)
+        if self.content < 0:
+            return True
+        if self.in_whole or self.name in PROSE and not self.has_attributes:
+            return False
+        return self.name in BLOCKS or "-" in self.name
 
     def is_furniture(self) -> bool:
-        """By its tag or names; names never condemn main content, nor does a form around it."""
+        """By its tag or names.
+
+        Names never condemn main content, nor does a form around it; but articles
+        after the page's first one can be readers' comments.
+        """
         if self.name in FURNITURE and not (self.name == "form" and self.holds_content):
             return True
-        if not self.attributes or self.holds_content or self.name in ("html", "body"):
+        if not self.attributes or self.holds_first or self.name in ("html", "body"):
             return False
-        return any(not FURNITURE_NAMES.isdisjoint(v.strip("\"'").lower().split())
-                   for v in NAMES.findall(self.attributes))
+        names = {n for v in NAMES.findall(self.attributes) for n in v.strip("\"'").lower().split()}
+        return not (names.isdisjoint(COMMENT_NAMES) and (
+            self.holds_content or names.isdisjoint(FURNITURE_NAMES)))
 
 
-def parse(html: str) -> list[Element]:
-    """The page's elements in the order they begin; what is never closed ends with its parent."""
-    elements: list[Element] = []
+@dataclass
+class Page:
+    """Elements in the order they begin, and start, end and name of each piece of markup."""
+
+    html: str
+    elements: list[Element]
+    markup: list[tuple[int, int, str]]
+
+    def hashes(self) -> list[int]:
+        """A 64-bit hash of each element with all that is in it.
+
+        The lowest bit says whether an article is around the element.
+        """
+        digests = [b""] * len(self.elements)
+        children: list[list[int]] = [[] for _ in self.elements]
+        for i in range(len(self.elements) - 1, -1, -1):
+            e = self.elements[i]
+            state, at = hashlib.blake2b(digest_size=8), e.start
+            for child in reversed(children[i]):
+                state.update(_bytes(self.html[at:self.elements[child].start]) + digests[child])
+                at = self.elements[child].end
+            state.update(_bytes(self.html[at:e.end]))
+            digests[i] = state.digest()
+            if e.inside >= 0:
+                children[e.inside].append(i)
+        return [int.from_bytes(d, "big", signed=True) & ~1 | (e.content >= 0)
+                for d, e in zip(digests, self.elements)]
+
+
+def _bytes(text: str) -> bytes:
+    return text.encode("utf-8", "surrogatepass")
+
+
+def parse(html: str) -> Page:
+    """Read a page as browsers do where tags are missing: paragraphs, items and cells end where the
+    next one begins, and what is never closed ends with its parent."""
+    page = Page(html, [], [])
+    elements = page.elements
     stack: list[int] = []
-    at = 0
-    while found := TAG.search(html, at):
-        at = found.end()
-        name = (found[2] or "").lower()
+    depths: dict[str, list[int]] = defaultdict(list)  # where in the stack a name is open
+
+    def innermost(names: Iterable[str]) -> int:
+        return max((depths[n][-1] for n in names if depths.get(n)), default=-1)
+
+    def close(depth: int, end: int) -> None:
+        while len(stack) > depth:
+            e = elements[stack.pop()]
+            depths[e.name].pop()
+            e.end = end
+
+    def mark_around(i: int, sign: str) -> None:
+        while i >= 0 and not getattr(elements[i], sign):
+            setattr(elements[i], sign, True)
+            i = elements[i].inside
+
+    any_content = False
+    at, last = 0, html.rfind(">") + 1  # no tag ends after this
+    while found := TAG.search(html, at, last):
+        start, at = found.span()
+        name = (found["name"] or "").lower()
         if not name:
+            if found["unclosed"] is not None:
+                at = len(html)
+            page.markup.append((start, at, ""))
             continue
-        if found[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if elements[stack[depth]].name == name:
-                    for i in stack[depth + 1:]:
-                        elements[i].end = found.start()
-                    elements[stack[depth]].end = at
-                    del stack[depth:]
-                    break
+        if found["slash"]:
+            page.markup.append((start, at, name))
+            depth = innermost([name])
+            if depth >= max(0, innermost(TABLE if name in TABLE | ROWS | CELLS else FENCES)):
+                close(depth + 1, start)
+                close(depth, at)
             continue
-        e = Element(name, found[3], found.start(), at, at if name in VOID else -1,
-                    stack[-1] if stack else -1)
+        for starting, ended, fences in IMPLIED_ENDS:
+            if name in starting and (depth := innermost(ended)) > innermost(fences):
+                close(depth, start)
+        i = len(elements)
+        e = Element(name, found["attributes"].strip(" \t\r\n\f/"), start, at,
+                    at if name in VOID else -1, stack[-1] if stack else -1)
         if stack:
             parent = elements[e.inside]
-            if parent.name in CONTENT:
+            e.content = parent.content
+            if parent.content < 0 and parent.name in CONTENT:
                 e.content = e.inside
-            else:
-                e.content = parent.content
-                e.in_whole = parent.in_whole or parent.name in WHOLES
+            e.in_whole = e.content >= 0 and parent.name not in CONTENT and (
+                parent.in_whole or parent.name in WHOLES)
         elements.append(e)
+        if e.attributes:
+            mark_around(i, "has_attributes")
         if name in CONTENT:
-            up = len(elements) - 1
-            while up >= 0 and not elements[up].holds_content:
-                elements[up].holds_content = True
-                up = elements[up].inside
+            if not any_content:
+                mark_around(i, "holds_first")
+            any_content = True
+            mark_around(i, "holds_content")
         if name in RAW:
-            close = re.compile(f"</{name}[^>]*>|\\Z", re.I).search(html, at)
-            at = elements[-1].end = close.end()
+            at = e.end = RAW[name].search(html, at).end()
         elif name not in VOID:
-            stack.append(len(elements) - 1)
-    for i in stack:
-        elements[i].end = len(html)
-    return elements
-
-
-def _hash(html: str, element: Element, place: bytes = b"") -> int:
-    source = html[element.start:element.end].encode("utf-8", "surrogatepass")
-    return int.from_bytes(hashlib.blake2b(source, digest_size=8, key=place).digest(), "big",
-                          signed=True)
+            depths[name].append(len(stack))
+            stack.append(i)
+        page.markup.append((start, at, name))
+    close(0, len(html))
+    if cut := CUT_TAG.search(html, max(at, last)):
+        page.markup.append((cut.start(), len(html), ""))
+    return page
 
 
-def subtree_hash(html: str, element: Element) -> int:
-    """A 64-bit hash of an element with all that is in it, and of whether an article is around it."""
-    return _hash(html, element, b"content" if element.content >= 0 else b"")
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(_bytes(text), digest_size=8).digest(), "big", signed=True)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -140,17 +231,16 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def recurring_candidates(html: str) -> dict[int, int]:
+def recurring_candidates(page: Page) -> dict[int, int]:
     """Hash and index of each element that may be part of the site's template."""
-    elements = parse(html)
     gone_until, out = 0, {}
-    for i, e in enumerate(elements):
+    for i, (e, subtree) in enumerate(zip(page.elements, page.hashes())):
         if e.start < gone_until:
             continue
         if e.is_furniture():
             gone_until = e.end
         elif e.can_recur():
-            out.setdefault(subtree_hash(html, e), i)
+            out.setdefault(subtree, i)
     return out
 
 
@@ -160,25 +250,26 @@ def surroundings(html: str) -> list[tuple[int, int, float]]:
     The mark is drawn from the smallest hash of three words in a row outside the
     element, so versions of one text nearly always share it.
     """
-    found = recurring_candidates(html)
+    page = parse(html)
+    elements = page.elements
+    found = recurring_candidates(page)
     if not found:
         return []
-    elements = parse(html)
     words = [(m.start(), m[1]) for m in WORD.finditer(html) if m[1]]
     starts = np.array([at for at, _ in words], np.int64)
     codes = np.zeros(len(words) + 2, np.uint64)
-    codes[:len(words)] = [crc32(w.encode("utf-8", "surrogatepass")) for _, w in words]
+    codes[:len(words)] = [crc32(_bytes(w)) for _, w in words]
     threes = _mix(_mix(_mix(codes[:-2]) + codes[1:-1]) + codes[2:])
-    page = Element("", "", 0, 0, len(html))
+    whole = Element("", "", 0, 0, len(html))
     areas: dict[int, tuple[int, int, np.ndarray, np.ndarray]] = {}
     least, marks = np.full(1, 2**64 - 1, np.uint64), []
     for i in found.values():
         e = elements[i]
         if e.content not in areas:
-            area = elements[e.content] if e.content >= 0 else page
+            area = elements[e.content] if e.content >= 0 else whole
             first, last = np.searchsorted(starts, [area.start, area.end])
             own = threes[first:last]
-            areas[e.content] = (_hash(html, area), int(first),
+            areas[e.content] = (_hash(html[area.start:area.end]), int(first),
                                 np.minimum.accumulate(np.concatenate([least, own])),
                                 np.minimum.accumulate(np.concatenate([least, own[::-1]]))[::-1])
         _, first, before, after = areas[e.content]
@@ -195,18 +286,18 @@ def main_text(html: str, template: frozenset[int] | set[int] = frozenset()) -> s
     Takes what lies in ``article`` or ``main`` elements, or else the whole page,
     without furniture and without elements whose hash is in ``template``.
     """
-    elements = parse(html)
+    page = parse(html)
+    hashes = page.hashes() if template else [0] * len(page.elements)
     content_until = gone_until = 0
     areas: list[tuple[int, int]] = []
-    gaps: list[tuple[int, int]] = []
-    for e in elements:
+    gaps: list[tuple[int, int, str]] = []
+    for e, subtree in zip(page.elements, hashes):
         if e.start < gone_until:
             continue
-        inside = e.start < content_until
-        if e.is_furniture() or template and e.can_recur() and subtree_hash(html, e) in template:
-            gaps.append((e.start, e.end))
+        if e.is_furniture() or template and e.can_recur() and subtree in template:
+            gaps.append((e.start, e.end, e.name))
             gone_until = e.end
-        elif e.name in CONTENT and not inside:
+        elif e.name in CONTENT and e.start >= content_until:
             areas.append((e.body, e.end))
             content_until = e.end
     blocks: list[str] = []
@@ -218,28 +309,21 @@ def main_text(html: str, template: frozenset[int] | set[int] = frozenset()) -> s
             blocks.append(text)
         block.clear()
 
-    next_gap = 0
-    for start, end in areas or [(0, len(html))]:
-        at = start
-        while at < end:
-            while next_gap < len(gaps) and gaps[next_gap][1] <= at:
-                next_gap += 1
-            if next_gap < len(gaps) and gaps[next_gap][0] <= at:
-                close()
-                at = gaps[next_gap][1]
+    # A gap sorts before the markup that lies in it, or begins with it.
+    skipped = iter(sorted(gaps + page.markup, key=lambda m: (m[0], -m[1])))
+    start, end, name = next(skipped, (len(html), len(html), ""))
+    for at, area_end in areas or [(0, len(html))]:
+        while at < area_end:
+            if end <= at:
+                start, end, name = next(skipped, (len(html), len(html) + 1, ""))
                 continue
-            found = TAG.search(html, at, end)
-            block.append(html[at:found.start() if found else end])
-            if not found:
-                break
-            name = (found[2] or "").lower()
-            # A furniture element's own tag is where its gap begins.
-            at = found.start() if next_gap < len(gaps) and gaps[next_gap][0] == found.start() \
-                else found.end()
-            if name in BLOCKS:
-                close()
-            elif name == "br":
-                block.append(" ")
+            block.append(html[at:min(start, area_end)])
+            if start < area_end:
+                if name in BLOCKS:
+                    close()
+                elif name == "br":
+                    block.append(" ")
+            at = max(at, end)
         close()
     return "\n\n".join(blocks)
 
@@ -248,7 +332,7 @@ def site_templates(pages: DataFrame, min_pages: int = TEMPLATE_PAGES) -> DataFra
     """(page_id, template): for each page the hashes of its elements that its host repeats."""
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(recurring_candidates(h or "")) for h in batch.column("html").to_pylist()]
+            found = [list(recurring_candidates(parse(h or ""))) for h in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("host"), pa.array(found, pa.list_(
                     pa.int64()))], ["page_id", "host", "subtrees"])

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -170,6 +171,44 @@ def test_names_do_not_remove_main_content(page):
     assert page_text.main_text(page) == "one"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p class=ad>buy<p>real one<p>real two", "real one|real two"),
+    ("<ul><li class=share>post it<li>salt<li>oil</ul>", "salt|oil"),
+    ("<table><tr><td class=ad>buy<td>one<tr><td><p>two</table>three", "one|two|three"),
+    ("<table><tr><td class=ad>buy</div></p>now</td></table>one", "one"),
+    ("<article><p>one</article><div class=comments><article>me too</article></div>", "one"),
+    ("<main><article class=post>one</article><ol class=comment-list><li><article>me too</article>"
+     "</ol></main>", "one"),
+    ("<article>one<section class=comments-area><article>me</article></section></article>", "one"),
+    ("<article class='post comments'>one</article>", "one"),
+    ("<main><article>one</article><div class=social><article>two</article></div></main>", "one|two"),
+    ("<p>one <script>'</p>'</script> two<!-- > --> three</p>", "one two three"),
+    ("<p title=it's>one</p><p title='a > b'>two</p><a href=\"x>three", "one|two|three"),
+    ("one <!-- <b> two", "one"), ("one</p", "one"), ("<!-->one", "one"), ("1 < 2 > 1", "1 < 2 > 1")])
+def test_pages_are_read_as_browsers_do(page, text):
+    assert page_text.main_text(page) == text.replace("|", "\n\n")
+
+
+@pytest.mark.parametrize("part", ["<a", "<a b=", "<a b='", "<!--", "</script", "<b>", "<i><td>", "</i>",
+                                  "<div><article>", "<script>", "<p class=x>", "<table>", "</"])
+def test_broken_pages_take_linear_time(part):
+    for page in (part * 20_000, part * 20_000 + "</i>" * 20_000 + ">"):
+        start = time.process_time()
+        page_text.surroundings(page)
+        page_text.main_text(page, {0})
+        assert time.process_time() - start < 5
+
+
+def test_plain_paragraphs_that_articles_share_stay(spark):
+    # Made-up pages: twelve articles share a sentence, and a sentence with a link.
+    stories = [" ".join(rng.choices(WORDS, k=40)) for _ in range(12)]
+    rows = spark.createDataFrame(
+        [(i, f"http://a.net/{i}", f"<article><p>{s}</p><p>Salt to taste.</p><p>See <a href='/'>all</a>"
+          "</p></article>") for i, s in enumerate(stories)], "page_id long, url string, html string")
+    assert {r["text"] for r in page_text.extract_text(rows).collect()} == {
+        f"{s}\n\nSalt to taste." for s in stories}
+
+
 def test_elements_that_a_site_repeats_inside_its_articles_go(spark):
     # Made-up pages: twelve articles, then twelve copies and twelve versions of one more.
     box = "<div class='x1'>Read our <b>terms</b></div>"
