@@ -3,8 +3,9 @@
 Writers hide insults behind digits and signs ("1d10t"), spaces ("i d i o t") and
 repetition ("idiooot"). A disguised word is a lattice of characters that could be
 meant; the path that a character model finds likeliest (Viterbi) is the restored
-word. In a row of single characters the path also decides where words end. Words and word beginnings are weighted by how much more often they occur in
-toxic documents, and small boosted trees turn a document's weights into a score.
+word. In a row of single characters the path also decides where words end. Words and word
+beginnings are weighted by how much more often they occur in toxic documents, and small boosted
+trees turn a document's weights into a score.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from math import log
 
@@ -43,22 +44,33 @@ SPACED = 3
 
 STEMS = range(4, 9)
 MIN_DOCS = 4
+#: The character model learns from words that at least this share of all documents has. A text of n
+#: different words has at most n of them, so there are at most n / COMMON_SHARE for an average n.
+COMMON_SHARE = 5e-5
 MODEL_ROWS = 20_000
 FEATURES = {"best": 1, "tokens": 1, "kinds": 1, "sum": 1, "share": 1, "log_words": 0}
 
 
 @dataclass
 class CharacterModel:
-    """Smoothed character trigrams of words; ``^`` begins and ``$`` ends a word.
+    """Smoothed character trigrams of common words; ``^`` begins and ``$`` ends a word.
 
-    ``words`` gives in how many documents each common word occurs.
+    ``words`` gives in how many documents each of them occurs. Each counts once in the trigrams.
     """
 
-    counts: dict[str, int]
-    words: dict[str, int] = field(default_factory=dict)
+    words: dict[str, int]
+    counts: Counter[str] = field(default_factory=Counter)
     _sorted: list[str] = field(default_factory=list)
     _known: dict[str, float] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        for word in filter(LETTERS_ONLY.fullmatch, self.words):
+            padded = f"^^{word}$"
+            for i in range(3, len(padded) + 1):
+                for k in (3, 2, 1):
+                    self.counts[padded[i - k:i]] += 1
+                    self.counts["#" + padded[i - k:i - 1]] += 1
+
     def chance(self, context: str, char: str) -> float:
         """Log-probability of ``char`` after two characters."""
         gram = context + char
@@ -95,11 +107,10 @@ class CharacterModel:
                 for meant, cost in options:
                     reach((context[1] + meant, char),
                           score + cost + self.chance(context, meant), text + meant)
-            paths = dict(sorted(following.items(), key=lambda p: -p[1][0])[:24])
+            paths = following
         return max((score + self.chance(context, "$"), text)
                    for (context, _), (score, text) in paths.items())[1]
 
-
     def split(self, run: str) -> list[str]:
         """The likeliest words behind characters that all stand apart."""
         run = run.lower()
@@ -221,8 +232,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def _key_counts(docs: DataFrame) -> DataFrame:
-    """Per key: in how many toxic and other documents it occurs; per ``~`` n-gram: how often."""
+def _document_counts(docs: DataFrame, keys_of: Callable[[str], list[str]]) -> DataFrame:
+    """Per key of their words: in how many toxic and in how many other documents it occurs."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
             plain: dict[bytes, str] = {}
@@ -234,26 +245,30 @@ def _key_counts(docs: DataFrame) -> DataFrame:
             counts: tuple[Counter, Counter] = (Counter(), Counter())
             for side in (0, 1):
                 for word, n in words[side].items():
-                    for key in word_keys(word):
+                    for key in keys_of(word):
                         counts[side][key] += n
-            for word in filter(LETTERS_ONLY.fullmatch, words[0]):
-                padded = f"^^{word}$"
-                for i in range(3, len(padded) + 1):
-                    for k in (3, 2, 1):
-                        counts[0]["~" + padded[i - k:i]] += 1
-                        counts[0]["~#" + padded[i - k:i - 1]] += 1
             keys = list(counts[0] | counts[1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.string()), *(pa.array([c[k] for k in keys], pa.int64())
                                                 for c in counts)], ["key", "clean", "toxic"])
-    return docs.mapInArrow(run, "key string, clean long, toxic long").groupBy("key").agg(
+    return docs.select("text", "toxic").mapInArrow(
+        run, "key string, clean long, toxic long").groupBy("key").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
+def common_words(docs: DataFrame) -> dict[str, int]:
+    """In how many documents each common word occurs, over all that are not held out."""
+    docs = docs.where(~held_out(F.col("doc_id"))).select("text", F.lit(0).alias("toxic"))
+    least = max(MIN_DOCS, COMMON_SHARE * docs.count())
+    return {r["key"]: r["clean"] for r in _document_counts(docs, lambda w: [w] if w else [])
+            .where(F.col("clean") >= least).orderBy("key").collect()}
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MODEL_ROWS
                        ) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled documents that are not held out.
 
+    The limit is for labels only: how words are spelled is learned from all documents.
     Three fifths of them give the weights of words, the others the trees, so the
     trees see weights as reliable as on new text. Only text is looked at. Without
     both kinds of labels every document scores 0.
@@ -266,18 +281,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MODEL
     for_words = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)) < 3
     sizes = sample.where(for_words).agg(F.count_if(F.col("toxic") > 0),
                                              F.count_if(F.col("toxic") <= 0)).first()
-    counts = _key_counts(known.where(for_words)).where(
-        F.col("key").startswith("~") | (F.col("toxic") >= MIN_DOCS) |
-        (F.col("key").startswith("=") & (F.col("clean") + F.col("toxic") >= MIN_DOCS)))
     ratio = F.log(((F.col("toxic") + 0.1) / (sizes[0] + 1)) / (
         (F.col("clean") + 0.5) / (sizes[1] + 1)))
-    rows = counts.withColumn("ratio", ratio).where(
-        F.col("key").startswith("~") | F.col("key").startswith("=") | (F.col("ratio") > 1)).collect()
-    model = ToxicityModel(
-        CharacterModel({r["key"][1:]: r["clean"] for r in rows if r["key"][0] == "~"},
-                       {r["key"][1:]: r["clean"] + r["toxic"] for r in rows if r["key"][0] == "="}),
-        {r["key"]: r["ratio"] for r in rows
-         if r["key"][0] != "~" and r["toxic"] >= MIN_DOCS and r["ratio"] > 1})
+    weighted = _document_counts(known.where(for_words), word_keys).where(
+        F.col("toxic") >= MIN_DOCS).withColumn("ratio", ratio).where("ratio > 1").collect()
+    words = {r["key"][1:]: r["clean"] + r["toxic"] for r in weighted if r["key"][0] == "="}
+    model = ToxicityModel(CharacterModel(words | common_words(docs)),
+                          {r["key"]: r["ratio"] for r in weighted})
     seen = _features(known.where(~for_words), model, ["toxic"]).orderBy("doc_id", "toxic").toPandas()
     if seen["toxic"].nunique() > 1:
         model.trees = fit_trees(seen[list(FEATURES)].to_numpy(float),

@@ -6,6 +6,7 @@ import random
 import re
 import time
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -121,14 +122,7 @@ def test_shards_have_near_equal_bytes(spark, nothing):
 
 def test_disguised_words_are_restored():
     # Made-up sample words that teach the character model.
-    counts = Counter()
-    for word in ["idiot", "the", "this", "hello", "other"] * 20:
-        padded = f"^^{word}$"
-        for i in range(3, len(padded) + 1):
-            for k in (3, 2, 1):
-                counts[padded[i - k:i]] += 1
-                counts["#" + padded[i - k:i - 1]] += 1
-    model = toxicity.CharacterModel(counts)
+    model = toxicity.CharacterModel(dict.fromkeys(["idiot", "the", "this", "hello", "other"], 20))
     assert [toxicity.plain_word(w, model) for w in ["1d10t", "i.d.i.o.t", "idiooot", "Hello!"]] == [
         "idiot", "idiot", "idiot", "hello"]
     assert [toxicity.plain_word(w, model) for w in ["2idiot", "idio6t", "a²b", "6.a"]] == [
@@ -136,6 +130,35 @@ def test_disguised_words_are_restored():
     assert toxicity.join_spaced(b"an i d i o t".split())[-1] == b"idiot"
 
 
+def test_the_likeliest_word_is_found_among_all_that_signs_can_mean():
+    # Made-up words; each sign below can stand for two letters.
+    model = toxicity.CharacterModel(dict.fromkeys(["illtilt", "little", "tilt", "lilt"], 20))
+
+    def chance(word):
+        padded = f"^^{word}$"
+        return sum(model.chance(padded[i:i + 2], padded[i + 2]) for i in range(len(word) + 1))
+
+    for signs in ["1|17||1", "|1|1|1|1|1", "1+1+"]:
+        meant = ["".join(w) for w in product(*(toxicity.LOOKALIKES[c] for c in signs))]
+        best = max(map(chance, meant))
+        found = model.restore(signs)
+        assert len(found) < len(signs) or chance(found) == pytest.approx(best)
+
+
+def test_toxicity_scores_do_not_depend_on_partitioning(spark):
+    # Made-up documents: half of them hold an insult, some of those in disguise.
+    rows = [(i, " ".join(rng.choices(WORDS[:60], k=12) +
+                         [rng.choice(["idiot", "1d10t"])] * (i % 2)), i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = []
+    for n in (1, 7):
+        parts = docs.repartition(n)
+        model = toxicity.fit_toxicity_model(parts, docs.select("doc_id", "toxic"))
+        scores.append(sorted(toxicity.score_toxicity(parts, model).collect()))
+    assert scores[0] == scores[1]
+    assert len({r["predicted"] for r in scores[0]}) == 2
+
+
 def test_insults_in_spaced_letters_are_found(spark):
     # Made-up documents: the toxic ones hold an insult.
     plain = "you are a good friend and this is the house of an other man".split()
@@ -189,8 +212,9 @@ def test_pages_are_read_as_browsers_do(page, text):
     assert page_text.main_text(page) == text.replace("|", "\n\n")
 
 
-@pytest.mark.parametrize("part", ["<a", "<a b=", "<a b='", "<!--", "</script", "<b>", "<i><td>", "</i>",
-                                  "<div><article>", "<script>", "<p class=x>", "<table>", "</"])
+@pytest.mark.parametrize("part", [
+    "<a", "<a b=", "<a b='", "<!--", "</script", "<b>", "<i><td>", "</i>", "<div><article>",
+    "<script>", "<p class=x>", "<table>", "</"])
 def test_broken_pages_take_linear_time(part):
     for page in (part * 20_000, part * 20_000 + "</i>" * 20_000 + ">"):
         start = time.process_time()
@@ -203,8 +227,9 @@ def test_plain_paragraphs_that_articles_share_stay(spark):
     # Made-up pages: twelve articles share a sentence, and a sentence with a link.
     stories = [" ".join(rng.choices(WORDS, k=40)) for _ in range(12)]
     rows = spark.createDataFrame(
-        [(i, f"http://a.net/{i}", f"<article><p>{s}</p><p>Salt to taste.</p><p>See <a href='/'>all</a>"
-          "</p></article>") for i, s in enumerate(stories)], "page_id long, url string, html string")
+        [(i, f"http://a.net/{i}", f"<article><p>{s}</p><p>Salt to taste.</p>"
+          "<p>See <a href='/'>all</a></p></article>") for i, s in enumerate(stories)],
+        "page_id long, url string, html string")
     assert {r["text"] for r in page_text.extract_text(rows).collect()} == {
         f"{s}\n\nSalt to taste." for s in stories}
 
