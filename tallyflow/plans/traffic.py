@@ -188,7 +188,10 @@ def validate_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Records carry ``domain``, ``bytes`` (null when not an integer), ``time``
     without its brackets and ``resource``.
     """
-    parsed = parse_access_lines(lines)
+    return _split_parsed(parse_access_lines(lines))
+
+
+def _split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     record = F.struct(F.col("domain"), parse_long("bytes_text").alias("bytes"),
                       strip_brackets("time_text").alias("time"), F.col("resource"))
     four = F.col("n_fields") == 4
@@ -204,7 +207,7 @@ def land_access_lines(lines: DataFrame, records_path: str, quarantine_path: str)
     """
     parsed = parse_access_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid, rejected = validate_access_lines(parsed.select("line"))
+        valid, rejected = _split_parsed(parsed)
         valid.write.parquet(records_path)
         write_text_lines(rejected, quarantine_path)
     finally:

@@ -90,8 +90,9 @@ def write_run(df: DataFrame, path: str, by: Sequence[str] | str, run: str,
 
     Only the ``(by..., run)`` partitions that this write touches are replaced:
     a re-run overwrites its own earlier output there, other runs' folders and
-    this run's untouched partitions stay. Each job commits atomically, and
-    parallel runs never write the same folder.
+    this run's untouched partitions stay, and parallel runs never write the
+    same folder. Partitions are replaced one after the other once all rows are
+    written, so a reader may briefly see some of them old and others new.
     """
     cols = [by] if isinstance(by, str) else list(by)
     (df.withColumn(run_col, F.lit(run)).write.mode("overwrite")

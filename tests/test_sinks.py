@@ -3,13 +3,14 @@
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.sinks import (
-    append_jdbc, jvm_statement_executor, read_delimited_files, read_split, split_by_key,
+    append_jdbc, jvm_statement_executor, preview, read_delimited_files, read_split, split_by_key,
     upsert_jdbc, write_delimited, write_run)
 from tallyflow.sources import LENIENT_SCHEMA, parse_staff_lenient, parse_staff_strict, staff_rejects
-from tallyflow.sources.jdbc import read_jdbc
+from tallyflow.sources.jdbc import read_enabled_keywords_jdbc, read_jdbc
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -202,6 +203,34 @@ def test_daily_keyword_counts_append_one_day(spark):
     assert got == want and len(got) > 0
 
 
+def test_a_failed_append_leaves_no_staging_table(spark):
+    url = f"jdbc:derby:memory:fail{uuid.uuid4().hex[:8]};create=true"
+    run = jvm_statement_executor(spark, url, driver=DERBY)
+    run(['CREATE TABLE counts ("n" BIGINT)'])
+    rows = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("no seven")))
+                                  .otherwise(F.col("id")).cast("bigint").alias("n"))
+    with pytest.raises(Exception, match="no seven"):
+        append_jdbc(rows, url, "COUNTS", run, driver=DERBY)
+    names = read_jdbc(spark, url, "SYS.SYSTABLES", driver=DERBY).where("TABLETYPE = 'T'")
+    assert [r["TABLENAME"] for r in names.select("TABLENAME").collect()] == ["COUNTS"]
+    assert read_jdbc(spark, url, "COUNTS", driver=DERBY).count() == 0
+
+
+def test_enabled_keywords_come_from_the_rule_table(spark):
+    url = f"jdbc:derby:memory:rules{uuid.uuid4().hex[:8]};create=true"
+    (spark.createDataFrame([("disk", 1), ("disk", 1), ("cpu", 0), (None, 1), ("net", None)],
+                           "keywords string, isenable int").write.format("jdbc").option("url", url)
+     .option("dbtable", "alert_rules").option("driver", DERBY).save())
+    found = read_enabled_keywords_jdbc(spark, url, "alert_rules", driver=DERBY)
+    assert sorted((r[0] for r in found.collect()), key=str) == [None, "disk", "disk"]
+
+
+def test_preview_prints_schema_and_first_rows(spark, capsys):
+    preview(spark.createDataFrame([("a" * 30,), ("b",)], "word string"), 1)
+    printed = capsys.readouterr().out
+    assert "word: string" in printed and "a" * 30 in printed and "|b" not in printed
+
+
 def test_split_lines_come_back_unchanged(spark):
     path = tempfile.mkdtemp() + "/split"
     rows = [("0081", "a\rb"), ("1981", "c\r")]

@@ -2,11 +2,14 @@
 
 import datetime as dt
 import json
+import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.sources.files import read_table
 from tallyflow.streaming import jobs
 from tallyflow.streaming.batches import drain, per_batch, read_batches, write_batch
 from tallyflow.streaming.sources import TOPIC_SCHEMA, from_stored_positions, read_topic_files
@@ -114,11 +117,24 @@ def test_windowed_counts_drop_rows_later_than_the_watermark(spark):
 def test_archive_days_are_utc_dates(spark):
     root = tempfile.mkdtemp(prefix="tallyflow-archive-")
     land(spark, root, "b0", [msg(0, 0, "{}", seconds=-1), msg(0, 1, None, seconds=5)])
-    drain(jobs.start_archive(read_topic_files(spark, root + "/b*/*.parquet"), f"{root}/t",
-                             f"{root}/ckpt", **NOW))
-    got = sorted((r["logjson"] or "", r["day"]) for r in read_batches(spark, f"{root}/t")
-                 .select("logjson", F.col("day").cast("string")).collect())
-    assert got == [("", "2026-03-01"), ("{}", "2026-02-28")]
+    table = f"archive_{uuid.uuid4().hex}"
+    jobs.create_archive_table(spark, table, f"{root}/t")
+
+    def archive():
+        drain(jobs.start_archive(read_topic_files(spark, root + "/b*/*.parquet"), table,
+                                 f"{root}/ckpt", **NOW))
+        spark.catalog.refreshTable(table)
+        return sorted((r["logjson"] or "", r["day"]) for r in spark.table(table).collect())
+
+    assert archive() == [("", "2026-03-01"), ("{}", "2026-02-28")]
+    land(spark, root, "b1", [msg(0, 2, "[]", seconds=9)])
+    want = [("", "2026-03-01"), ("[]", "2026-03-01"), ("{}", "2026-02-28")]
+    assert archive() == want
+    for name in ("1", ".1.crc"):  # as if the job had stopped before it noted its last batch as done
+        os.remove(f"{root}/ckpt/commits/{name}")
+    assert archive() == want
+    assert [r["logjson"] for r in read_table(spark, table, "2026-02-28").collect()] == ["{}"]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 
 def test_crash_after_sink_write_replays_without_duplicates(spark):
