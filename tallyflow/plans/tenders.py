@@ -25,11 +25,14 @@ MIN_CODE_LENGTH = 6
 
 def clean_tender_pairs(lines: DataFrame, line_col: str = "line", min_length: int = 11,
                        ) -> DataFrame:
-    """(lot, company) from each distinct raw line of at least ``min_length`` characters."""
+    """(lot, company) from each distinct raw line of at least ``min_length`` characters.
+
+    A field that the line does not have is ``""``.
+    """
     distinct = lines.select(F.col(line_col).alias("line")).distinct() \
         .where(F.length("line") >= min_length)
     f = split_fields(F.col("line"), "\t")
-    return distinct.select(field(f, 1).alias("lot"), field_or_empty(f, 2).alias("company"))
+    return distinct.select(field_or_empty(f, 1).alias("lot"), field_or_empty(f, 2).alias("company"))
 
 
 def _pair_counts(bids: DataFrame, awards: DataFrame) -> DataFrame:
@@ -162,7 +165,7 @@ def lot_bid_amounts(lines: DataFrame, line_col: str = "line", min_length: int =
     distinct = lines.select(F.col(line_col).alias("line")).distinct() \
         .where(F.length("line") >= min_length)
     f = split_fields(F.col("line"), "\t")
-    bids = distinct.select(field(f, 1).alias("lot"), parse_double(field(f, 3)).alias("amount"))
+    bids = distinct.select(field_or_empty(f, 1).alias("lot"), parse_double(field(f, 3)).alias("amount"))
     stats = bids.groupBy("lot").agg(
         F.count("amount").alias("priced_bids"), F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"))
@@ -236,9 +239,8 @@ def _clean(table: str, name: str) -> str:
 {name}_l AS (SELECT DISTINCT line FROM {table}),
 {name}_s AS (SELECT line, regexp_replace(line, '\t+$', '') AS s FROM {name}_l
              WHERE length(line) > 10),
-{name} AS (SELECT CASE WHEN s = '' THEN NULL ELSE string_split(s, chr(9))[1] END AS lot,
-           coalesce(CASE WHEN s = '' THEN NULL ELSE string_split(s, chr(9))[2] END, '')
-           AS company FROM {name}_s)"""
+{name} AS (SELECT string_split(s, chr(9))[1] AS lot,
+           coalesce(string_split(s, chr(9))[2], '') AS company FROM {name}_s)"""
 
 
 _BOTH = _clean("tender_bids", "bids") + "," + _clean("tender_awards", "awards")
@@ -297,7 +299,7 @@ SELECT lot, company FROM awards a WHERE NOT EXISTS (SELECT 1 FROM bids b WHERE b
 LOT_BID_AMOUNTS_SQL = r"""
 WITH d AS (SELECT DISTINCT line FROM tender_bids),
 s AS (SELECT line, regexp_replace(line, '\t+$', '') AS s FROM d WHERE length(line) > 10),
-f AS (SELECT CASE WHEN s = '' THEN [] ELSE string_split(s, chr(9)) END AS f FROM s),
+f AS (SELECT string_split(s, chr(9)) AS f FROM s),
 a AS (SELECT f[1] AS lot, regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM f),
 v AS (SELECT lot, CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
         THEN TRY_CAST(t AS DOUBLE) END AS amount FROM a)

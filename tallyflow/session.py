@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints go when no DataFrame of the session needs them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.operators import relational as R
 from tallyflow.operators.extensions import (
     average_udaf, count_with_mapper, mergeable_average, python_mapper, register_partial_mean)
+from tallyflow.plans.tenders import clean_tender_pairs
 from tallyflow.plans.words import word_count
 
 
@@ -245,3 +246,10 @@ def test_area_grid_has_every_pair(spark):
     products = spark.createDataFrame([(7,), (8,)], "product_id long")
     got = {tuple(r) for r in area_product_grid(clicks, cities, products).collect()}
     assert got == {("n", 7, 2), ("n", 8, 0), (None, 7, 0), (None, 8, 1)}
+
+
+def test_fields_that_a_tender_line_lacks_are_empty(spark):
+    lines = spark.createDataFrame([("\t" * 12,), ("lot-12345678",), ("lot-12345678",),
+                                   ("short\tx",), ("lot-1\tcompany-1\t",)], "line string")
+    assert sorted(map(tuple, clean_tender_pairs(lines).collect())) == [
+        ("", ""), ("lot-1", "company-1"), ("lot-12345678", "")]
