@@ -82,6 +82,25 @@ def test_phrases_are_found_in_any_document(spark, docs, nothing):
                    phrase_index.find_contamination(docs, items.limit(0)).collect())
 
 
+def test_words_near_each_other_match_a_plain_search(spark):
+    # Made-up texts over few words; "rare" is the rarest word of the phrase everywhere.
+    texts = [" ".join(rng.choices(["rare", *["salt"] * 3, *["oil"] * 3, *["egg"] * 14], k=60))
+             for _ in range(30)] + [None, "", "rare", "salt oil rare", "oil salt"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    phrase = [b"salt", b"rare", b"oil"]
+    for slack in (1, 2, 5):
+        want = set()
+        for i, text in enumerate(texts):
+            words = (text or "").split()
+            for at in (n for n, w in enumerate(words) if w == "rare"):
+                if {"salt", "oil"} <= set(words[max(0, at - slack):at + slack + 1]):
+                    want.add((i, at))
+        found = phrase_index.search_index(phrase_index.build_index(docs, phrase), [(1, phrase)],
+                                          slack=slack).collect()
+        got = {(r["doc_id"], at) for r in found for at in range(r["first"], r["last"] + 1)}
+        assert got == want and want
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     rows = packing.pack_documents(docs, path).collect()
