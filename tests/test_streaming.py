@@ -52,6 +52,17 @@ def test_per_batch_skips_empty_batches_and_replays_idempotently(spark):
     assert got == [(0, 2, 2), (2, 3, 1)]
 
 
+def test_one_batch_can_take_all_landed_files(spark):
+    root = tempfile.mkdtemp(prefix="tallyflow-files-")
+    for first in (0, 6):
+        rows = [msg(0, n, "{}") for n in range(first, first + 6)]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).repartition(3).write.parquet(f"{root}/b{first}")
+        stream = read_topic_files(spark, root + "/b*/*.parquet", max_files_per_trigger=None)
+        drain(jobs.start_offset_ranges(stream, f"{root}/out", f"{root}/ckpt", **NOW))
+    got = sorted((r["from_offset"], r["until_offset"]) for r in read_batches(spark, f"{root}/out").collect())
+    assert got == [(0, 6), (6, 12)]
+
+
 def test_live_rules_reload_on_interval(spark):
     versions = [[("disk", 1)], [("disk", 1), ("slow", 1)]]
     state = {"v": 0, "now": 0.0}
