@@ -256,21 +256,32 @@ def user_retention(clicks: DataFrame) -> DataFrame:
         "retention", F.col("users") / F.col("cohort_size"))
 
 
-def personal_recommendations(clicks: DataFrame, n: int = 10, similar: int = 50) -> DataFrame:
+def personal_recommendations(clicks: DataFrame, n: int = 10, similar: int = 50,
+                             task_clicks: int = 20_000) -> DataFrame:
     """For each known user, up to ``n`` products not clicked yet, the likeliest first.
 
     A product scores by the products that the user did click: for each one, the
     share of its sessions with any of its ``similar`` closest products that also
     held this one. So products that are clicked with everything don't crowd out
     those that go with this user's.
+
+    The users' products are dealt to tasks by user, about ``task_clicks`` clicks
+    to each. While the table of similar products is small enough to broadcast,
+    all candidates of a user arise and are ranked in that task, and none are shuffled.
     """
     near = also_clicked_products(clicks, similar)
     share = F.col("sessions") / F.sum("sessions").over(Window.partitionBy("product_id"))
-    near = near.select("product_id", "also_product_id", share.alias("share"))
+    near = with_known_size(near.select("product_id", "also_product_id", share.alias("share")))
+    # Each product also leads to itself, which marks the user's own among the candidates.
+    itself = near.select("product_id", F.col("product_id").alias("also_product_id"),
+                         F.lit(None).cast("double").alias("share")).distinct()
+    near = with_known_size(near.unionByName(itself))
+    tasks = max(1, -(-clicks.count() // task_clicks))
     mine = clicks.where("user_id IS NOT NULL AND product_id IS NOT NULL").select(
-        "user_id", "product_id").distinct()
+        "user_id", "product_id").distinct().repartition(tasks, "user_id")
     scores = mine.join(near, "product_id").groupBy("user_id", F.col("also_product_id").alias("product_id")) \
-        .agg(F.round(F.sum("share"), 9).alias("score")).join(mine, ["user_id", "product_id"], "left_anti")
+        .agg(F.round(F.sum("share"), 9).alias("score"),
+             F.max(F.col("also_product_id") == F.col("product_id")).alias("own")).where("NOT own")
     return top_n_per_group(scores, "user_id", [F.desc("score"), F.asc("product_id")], n).select(
         "user_id", "rank", "product_id", "score")
 

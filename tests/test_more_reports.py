@@ -79,6 +79,15 @@ def test_recommended_products_are_new_to_the_user(spark):
     assert best == {(1, 1): 12, (2, 1): 13, (3, 1): 11, (3, 2): 12}
 
 
+def test_recommendation_candidates_are_not_shuffled(spark):
+    rows = [(u, f"s{u}", p) for u in range(20) for p in range(u % 3, 6)]
+    got = clicks.personal_recommendations(spark.createDataFrame(
+        rows, "user_id long, session_id string, product_id long"), task_clicks=10)
+    ranking, similar, _ = got._jdf.queryExecution().executedPlan().toString().partition("BroadcastHashJoin")
+    assert similar and "Exchange" not in ranking
+    assert {(r["user_id"] % 3, r["product_id"]) for r in got.collect()} == {(1, 0), (2, 0), (2, 1)}
+
+
 def test_cover_bidders_lose_to_whoever_won_most(spark):
     a, b, c, d = ("COMPANY-" + x for x in "ABCD")
     bids = [(1, a), (1, b), (1, b), (2, a), (2, b), (3, a), (3, c), (4, b), (5, a), (5, b), (6, "junk")]
