@@ -9,6 +9,7 @@ too many are open the fullest one closes.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -55,7 +56,11 @@ class WordEncoder:
 
     def _full(self, word: bytes) -> bytes:
         ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return self._packed(ids)
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: bytes) -> bytes:
         if b"<|" in word:  # may name a special token
@@ -64,11 +69,14 @@ class WordEncoder:
         if stem and len(stem) < len(word) and (stem[-1:].isalpha() or stem[-1] >= 128):
             text = stem.decode()
             if text.lower()[-1].isalpha():  # lower case may end in a mark
-                return self._word(stem) + self._full(word[len(stem):])
+                tail = word[len(stem):]
+                if tail not in self.known:
+                    self.known[tail] = self._full(tail)
+                return (self.known.get(stem) or self._word(stem)) + self.known[tail]
         text = word.decode().lower()
         if text.isalpha() and max(text) <= "\xff":
             chars = text.encode().decode("latin-1").translate(self.BYTE_CHARS)
-            return np.array([t.id for t in self.tokenizer.model.tokenize(chars)], "<u4").tobytes()
+            return self._packed([t.id for t in self.tokenizer.model.tokenize(chars)])
         return self._full(word)
 
     def encode(self, text: bytes) -> bytes:

@@ -292,3 +292,12 @@ def test_ids_equal_the_tokenizers_own_on_odd_characters():
     for text in ["\u0130.", "ab\u0130, x"] + ["".join(odd.choices(signs, k=12)) for _ in range(2000)]:
         assert ours.encode(text.encode()) == b"".join(
             i.to_bytes(4, "little") for i in plain.encode(text, add_special_tokens=False).ids), repr(text)
+
+
+def test_marks_after_words_are_encoded_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    ours, asked = packing.WordEncoder(path), []
+    full = ours._full
+    monkeypatch.setattr(ours, "_full", lambda word: asked.append(word) or full(word))
+    assert ours.encode(b"one. two. three. four, five,").count(full(b".")) == 3
+    assert sorted(asked) == [b",", b"."]
