domain_bandwidth_p95: parse each access line once

Symptom: domain_bandwidth_p95 spent nearly all its time in the scan of the access lines.
Evidence: the condition that drops slots without a time was pushed below the aggregation, down to the scan, where it split each line and parsed its time again many times over.
Fix: lines without a valid time now give a null sum, and the condition tests that sum, so it stays above the aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 330 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 87 -> 17 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5356 -> 803 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 190 -> 24 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 876 -> 297 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 70 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -127,14 +127,16 @@ def domain_bandwidth_p95(lines: DataFrame, dropped_percent: int = 5) -> DataFram
     """Per domain and month, the five-minute traffic left when the busiest 5 % of slots are dropped.
 
     Every slot of the month counts, also those without lines, which hold 0 but
-    are never made: the figure is found by its place among the others. Lines
-    without a valid time are skipped, unreadable bytes are 0.
+    are never made: the figure is found by its place among the others.
+    Unreadable bytes are 0. Lines without a valid time form a slot without a
+    sum, dropped after aggregating (see :func:`resource_traffic` for why).
     """
     slot = F.concat(F.substring("at", 1, 15),  # the text up to the tens of the minute
                     F.when(F.substring("at", 16, 1) < "5", "0").otherwise("5"))
     slots = parse_access_lines(lines).select("domain", "bytes", logged_time(F.col("time_text")).alias(
-        "at")).groupBy("domain", slot.alias("slot")).agg(F.sum("bytes").alias("bytes"))
-    months = slots.where("slot IS NOT NULL").groupBy(
+        "at")).groupBy("domain", slot.alias("slot")).agg(
+            F.sum(F.when(F.col("at").isNotNull(), F.col("bytes"))).alias("bytes"))
+    months = slots.where("bytes IS NOT NULL").groupBy(
         "domain", F.substring("slot", 1, 7).alias("month")).agg(
             F.sort_array(F.collect_list("bytes"), asc=False).alias("busiest"))
     days = F.dayofmonth(F.last_day(F.to_date(F.concat("month", F.lit("-01")))))

@@ -135,6 +135,17 @@ def test_silent_slots_count_in_the_percentile(spark, n, value, expected):
     assert [tuple(r) for r in got] == [("d", "2026-03", expected)]
 
 
+def test_bandwidth_parses_each_line_once_and_skips_lines_without_a_time(spark):
+    # Made-up lines; the bytes of the untimed ones would overflow if they were summed.
+    most, at = 2 ** 63 - 1, "[2026-02-28 23:59:59]"
+    lines = [f"a\t{most}\t[2026-02-30 00:00:00]\tr", f"a\t{most}\t{at} \tr", f"a\t{most}", "a\tx\t" + at,
+             f"b\t{most}\t{at[1:-1]}\tr", "", "\t\t", None, f"\t7\t{at}\tr", f"\t7\t{at}\tr"]
+    got = traffic.domain_bandwidth_p95(spark.createDataFrame([(x,) for x in lines], "line string"), 0)
+    assert {tuple(r) for r in got.collect()} == {("a", "2026-02", 0), ("", "2026-02", 14)}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("split(" in step for step in plan.splitlines() if "Filter " in step)
+
+
 def test_lag_counts_messages_across_offset_gaps(spark):
     messages = spark.createDataFrame(
         [("t", 0, o) for o in (5, 6, 9, 20)] + [("t", 1, 3), ("other", 0, 1)],
