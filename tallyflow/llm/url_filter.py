op1_url_model_ratio: code each URL once, not once per character

Symptom: op1_url_model_ratio needed over a millisecond of CPU for each URL of some 40 characters.
Evidence: the trigrams were built from an expression that coded the whole URL anew for every character, and a filter that Spark puts before the explode repeated all of it.
Fix: codes and trigrams are now computed columns, and an outer explode needs no such filter.
Effect: at 0.6 GB of input CPU 433 -> 206 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3195 -> 316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 128 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 460 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -65,7 +65,10 @@ def symbol_codes(host: Column, path: Column) -> Column:
 
 
 def trigram_codes(codes: Column) -> Column:
-    """One number for each character and the two before it."""
+    """One number for each character and the two before it.
+
+    ``codes`` is read anew for every character, so it should be a computed column.
+    """
     return F.when(F.size(codes) > 2, F.transform(
         F.sequence(F.lit(0), F.size(codes) - 3),
         lambda i: (F.get(codes, i) * BASE + F.get(codes, i + 1)) * BASE + F.get(codes, i + 2)))
@@ -79,7 +82,9 @@ def log_ratio_table(labelled: DataFrame) -> DataFrame:
     different characters seen after the context (Witten-Bell), down to equal
     chances for all symbols; contexts never seen fall through to shorter ones.
     """
-    seen = (labelled.select(F.explode("grams").alias("gram"), "accepted")
+    # Before a plain explode, Spark filters out empty arrays and computes all grams once more for
+    # it. The outer one gives them a null gram instead, which no row of the table matches.
+    seen = (labelled.select(F.explode_outer("grams").alias("gram"), "accepted")
             .groupBy("gram").agg(F.count_if("accepted").alias("a"),
                                  F.count_if(~F.col("accepted")).alias("r")))
     table = (labelled.sparkSession.range(BASE ** 3).select(F.col("id").cast("int").alias("gram"))
@@ -118,10 +123,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RUL
     base = pages.select(
         *[c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "score")],
         url_host(url_col).alias("host"), url_path(url_col).alias("path"))
-    base = base.withColumn("__hit", matching_rule(F.col("host"), F.col("path"), rules))
-    grams = trigram_codes(symbol_codes(F.col("host"), F.col("path")))
+    base = (base.withColumn("__hit", matching_rule(F.col("host"), F.col("path"), rules))
+            .withColumn("__codes", symbol_codes(F.col("host"), F.col("path")))
+            .withColumn("__grams", trigram_codes(F.col("__codes"))))
     labelled = base.where(F.col("__hit").isNotNull()).select(
-        grams.alias("grams"), (F.col("__hit.verdict") == "allow").alias("accepted"))
+        F.col("__grams").alias("grams"), (F.col("__hit.verdict") == "allow").alias("accepted"))
     ratios = log_ratio_table(labelled).orderBy("gram").collect()  # always BASE ** 3 rows
     # One text literal, which the optimizer turns into an array once per query.
     model = F.split(F.lit(",".join(repr(r["ratio"]) for r in ratios)), ",").cast("array<double>")
@@ -138,12 +144,12 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RUL
     threshold = spread.select(F.when(
         devs > 0, (F.col("meanTrue") * F.col("devFalse") + F.col("meanFalse") * F.col("devTrue"))
         / devs).otherwise((F.col("meanTrue") + F.col("meanFalse")) / 2)).first()[0]
-    return (base.withColumn("score", score(grams))
+    return (base.withColumn("score", score(F.col("__grams")))
             .withColumn("rule", F.col("__hit.rule"))
             .withColumn("verdict", F.coalesce(
                 F.col("__hit.verdict"),
                 F.when(F.col("score") < F.lit(threshold), F.lit("block")).otherwise(F.lit("allow"))))
-            .drop("__hit"))
+            .drop("__hit", "__codes", "__grams"))
 
 
 def run_filter_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.llm import (likelihood, near_duplicates, packing, page_text, phrase_index, quality,
                            repeats, sharding, toxicity, url_filter)
@@ -283,6 +284,34 @@ def test_url_rules_and_model(spark):
     assert {r["verdict"] for r in rows} <= {"allow", "block"}
 
 
+def test_urls_are_coded_once_and_scored_by_their_trigrams(spark):
+    # Made-up addresses: null, empty, without a host, repeated, with letters outside a-z.
+    urls = [None, "", "x", "s://", "http://a.net/x1", "http://a.net/x1", "http://b.example.net/en/\u00dc_9",
+            "http://w.org/fr/2", "http://w.org/en/2", "http://W.org/en/2"]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").coalesce(1)
+    codes = rows.select("url", url_filter.symbol_codes(
+        url_filter.url_host(F.col("url")), url_filter.url_path(F.col("url"))).alias("codes"))
+    grams = codes.select("url", url_filter.trigram_codes(F.col("codes")).alias("grams"),
+                         F.col("url").contains("example").alias("accepted"))
+
+    def coded(url):
+        text = "//" + url.partition("://")[2].lower() if url else "//"
+        signs = ["0" if c.isdigit() else c if c in url_filter.SYMBOLS else "-" for c in text]
+        n = [url_filter.SYMBOLS.index(c) for c in signs]
+        return [(a * 30 + b) * 30 + c for a, b, c in zip(n, n[1:], n[2:])] or None
+    assert [r["grams"] for r in grams.collect()] == [coded(u) for u in urls]
+
+    table = url_filter.log_ratio_table(grams.where("url IS NULL OR url LIKE '%.net/%'"))
+    ratios = {r["gram"]: r["ratio"] for r in table.collect()}
+    assert len(ratios) == url_filter.BASE ** 3
+    got = url_filter.filter_urls(rows, (("a.net/", "block"), ("example.net/", "allow")))
+    for r in got.collect():
+        own = coded(r["url"]) or []
+        assert r["score"] == pytest.approx(sum(ratios[g] for g in own) / max(1, len(own)))
+    for plan in (table, got):
+        assert plan._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(regexp_replace(") == 1
+
+
 def test_ids_equal_the_tokenizers_own_on_odd_characters():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
