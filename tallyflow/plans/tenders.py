@@ -92,19 +92,24 @@ def cover_bidders(bids: DataFrame, awards: DataFrame) -> DataFrame:
     bid = bids.where(F.length("company") >= MIN_CODE_LENGTH).select("lot", "company").distinct()
     won = awards.where(F.length("company") >= MIN_CODE_LENGTH).select(
         "lot", F.col("company").alias("winner")).distinct()
-    closed = won.groupBy("lot").agg(F.lit(True).alias("closed"))
     own = won.withColumnRenamed("winner", "company").withColumn("own", F.lit(True))
-    results = bid.join(own, ["lot", "company"], "left").join(closed, "lot", "left")
-    lost = F.col("own").isNull() & F.col("closed")
-    counts = results.groupBy("company").agg(
-        F.count("*").alias("lots_bid"), F.count("own").alias("lots_won"), F.count_if(lost).alias("lots_lost"))
-    losses = results.where("own IS NULL").join(won, "lot").groupBy("company", "winner").agg(
-        F.count("*").alias("n"))
+    # Besides its winners, a lot has one row without a winner, on which each of its bids counts once.
+    closed = won.select("lot").distinct().withColumn("winner", F.lit(None).cast("string"))
+    awarded = won.unionByName(closed).withColumnRenamed("lot", "closed")
+    # One join by lot serves all counts, so the bids travel by lot only once.
+    results = bid.join(own, ["lot", "company"], "left").join(
+        awarded, (F.col("lot") == F.col("closed")) & (F.col("own").isNull() | F.col("winner").isNull()), "left")
+    lots = results.groupBy("company", "winner").agg(
+        F.count("*").alias("n"), F.count("own").alias("own"), F.count("closed").alias("closed"))
+    each_bid = F.col("winner").isNull()
     # The smallest of (-count, code): most lots first, then the smaller code.
-    main = losses.groupBy("company").agg(F.min(F.struct((-F.col("n")).alias("less"), "winner")).alias("main"))
-    return counts.join(main, "company", "left").select(
-        "company", "lots_bid", "lots_won", "lots_lost", F.col("main.winner").alias("main_winner"),
-        F.coalesce(-F.col("main.less"), F.lit(0)).alias("lots_lost_to_main"))
+    main = F.when(~each_bid, F.struct((-F.col("n")).alias("less"), "winner"))
+    return lots.groupBy("company").agg(
+        F.sum(F.when(each_bid, F.col("n"))).alias("lots_bid"), F.sum("own").alias("lots_won"),
+        F.sum(F.when(each_bid, F.col("closed") - F.col("own"))).alias("lots_lost"),
+        F.min(main).alias("main")).select(
+            "company", "lots_bid", "lots_won", "lots_lost", F.col("main.winner").alias("main_winner"),
+            F.coalesce(-F.col("main.less"), F.lit(0)).alias("lots_lost_to_main"))
 
 
 def lot_ring_activity(bids: DataFrame, watchlist: DataFrame) -> DataFrame:

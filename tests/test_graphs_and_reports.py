@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.operators.graphs import connected_components, tree_positions
 from tallyflow.plans import alerts, clicks, requests, tenders, topics, traffic
@@ -146,6 +147,29 @@ def test_bandwidth_parses_each_line_once_and_skips_lines_without_a_time(spark):
     assert not any("split(" in step for step in plan.splitlines() if "Filter " in step)
 
 
+def test_cover_bidders_match_brute_force_with_two_joins(spark):
+    rng, codes = random.Random(8), [f"company{i}" for i in range(6)] + ["short", None]
+    # Repeated pairs, lots with several winners or none, awards without a bid, null lots and codes.
+    bids = [(rng.choice([*range(25), None]), rng.choice(codes)) for _ in range(150)]
+    awards = [(rng.choice([*range(5, 35), None]), rng.choice(codes)) for _ in range(45)]
+    winners, expected = defaultdict(set), {}
+    for lot, code in awards:
+        if lot is not None and code and len(code) > 5:
+            winners[lot].add(code)
+    for company in codes[:6]:
+        lots = {lot for lot, code in bids if code == company}
+        lost = [winners[lot] for lot in lots if winners[lot] and company not in winners[lot]]
+        main = min(((-n, w) for w, n in Counter(w for each in lost for w in each).items()), default=(0, None))
+        expected[company] = (len(lots), sum(company in winners[lot] for lot in lots), len(lost), main[1], -main[0])
+    got = tenders.cover_bidders(*(spark.createDataFrame(rows, "lot int, company string").select(
+        F.col("lot").cast("string"), "company") for rows in (bids, awards)))
+    assert {r[0]: tuple(r)[1:] for r in got.collect()} == expected
+    alone = tenders.cover_bidders(*(spark.createDataFrame(rows, "lot string, company string")
+                                    for rows in ([("1", "company1")], [])))
+    assert [tuple(r) for r in alone.collect()] == [("company1", 1, 0, 0, None, 0)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
 def test_lag_counts_messages_across_offset_gaps(spark):
     messages = spark.createDataFrame(
         [("t", 0, o) for o in (5, 6, 9, 20)] + [("t", 1, 3), ("other", 0, 1)],
