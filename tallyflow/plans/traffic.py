domain_bandwidth_p95: check logged times with a plain cast

Symptom: after its lines were parsed only once, domain_bandwidth_p95 still spent most of its CPU time in the scan.
Evidence: each time was parsed by a format only to see whether it exists, after a pattern had already fixed its layout; of the single steps timed alone, this was among the dearest.
Fix: a cast to a timestamp without a zone now makes that check; it accepts the same texts. The daily, hourly and line quality reports share it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 330 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 87 -> 17 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5356 -> 803 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 190 -> 24 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 876 -> 297 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 70 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -86,9 +86,9 @@ def logged_time(time_text: Column) -> Column:
     session's time zone.
     """
     inner = strip_brackets(time_text)
-    # Any strict parse rejects impossible dates and times; the zone it parses in does not matter.
-    return F.when(time_text.rlike(_TIME) & F.try_to_timestamp(
-        inner, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(), inner)
+    # The pattern fixes the layout, so the cast only has to reject impossible dates and times. It
+    # costs less than parsing by a format.
+    return F.when(time_text.rlike(_TIME) & inner.try_cast("timestamp_ntz").isNotNull(), inner)
 
 
 def logged_day_and_hour(time_text: Column) -> tuple[Column, Column]:

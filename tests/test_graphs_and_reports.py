@@ -147,6 +147,19 @@ def test_bandwidth_parses_each_line_once_and_skips_lines_without_a_time(spark):
     assert not any("split(" in step for step in plan.splitlines() if "Filter " in step)
 
 
+def test_logged_times_are_real_dates_and_times_in_one_layout(spark):
+    good = ["2024-02-29 00:00:00", "1900-02-28 23:59:59", "0000-01-01 00:00:00", "2026-03-08 02:30:00"]
+    bad = ["2026-02-29 00:00:00", "1900-02-29 00:00:00", "2026-13-01 00:00:00", "2026-00-10 00:00:00",
+           "2026-04-31 00:00:00", "2026-01-01 24:00:00", "2026-01-01 00:60:00", "2026-01-01 00:00:60",
+           "2026-01-01", "2026-01-01T00:00:00", "2026-1-1 0:0:0", "2026-01-01 00:00:00.5", " 2026-01-01 00:00:00", ""]
+    texts = [f"[{x}]" for x in good + bad] + [good[0], None]
+    table = spark.createDataFrame([(x,) for x in texts], "t string")
+    logged = table.select("t", traffic.logged_time(F.col("t")).alias("at"))
+    assert {r["t"]: r["at"] for r in logged.collect()} == {x: x[1:-1] if i < len(good) else None
+                                                           for i, x in enumerate(texts)}
+    assert "gettimestamp" not in logged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_cover_bidders_match_brute_force_with_two_joins(spark):
     rng, codes = random.Random(8), [f"company{i}" for i in range(6)] + ["short", None]
     # Repeated pairs, lots with several winners or none, awards without a bid, null lots and codes.
